@@ -90,6 +90,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                        for f in schema.fields])
 
 
+def _checked_narrowing(src: T.StructType, dst: T.StructType) -> bool:
+    have = {f.name: f.dataType for f in src.fields}
+    return any(isinstance(f.dataType, T.IntegerType) and isinstance(have.get(f.name), (T.LongType, T.DecimalType))
+               for f in dst.fields)
+
+
 def table_schema(spark: SparkSession, database: str, table: str) -> T.StructType:
     return spark.table(qualified(database, table)).schema
 
@@ -101,7 +107,12 @@ def overwrite(spark: SparkSession, df: DataFrame, database: str, table: str, *,
     With ``only_partitions``, only the partitions present in ``df`` are replaced.
     """
     target = table_schema(spark, database, table)
-    writer = conform(df, target).write
+    conformed = conform(df, target)
+    if _checked_narrowing(df.schema, target):
+        # A value that does not fit fails while staging, before the table is touched;
+        # overwriting a table first deletes its files, so it must not fail midway.
+        conformed = _stage(spark, conformed, database, table, "load")
+    writer = conformed.write
     if not only_partitions:
         writer.insertInto(qualified(database, table), overwrite=True)
         return
