@@ -72,3 +72,32 @@ def run_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = runtime.run_folder(spark, "documents")
     consolidate(tbl.read_dumps(spark, tables_dir), out)
     return flat_documents(spark, out)
+
+
+# DuckDB statement of the consolidated documents as flat rows, over the dumps as views.
+# Ties on an id are ordered by the remaining fields, as the arrays are sorted.
+CONSOLIDATE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_customers),
+o AS (SELECT DISTINCT * FROM shop_orders),
+ip AS (SELECT *, row_number() OVER (PARTITION BY order_item_order_id
+                                    ORDER BY order_item_id NULLS FIRST, order_item_product_id NULLS FIRST,
+                                             order_item_product_price NULLS FIRST,
+                                             order_item_quantity NULLS FIRST,
+                                             order_item_subtotal NULLS FIRST) AS pos,
+              count(*) OVER (PARTITION BY order_item_order_id) AS n
+       FROM shop_order_items WHERE order_item_order_id IS NOT NULL),
+op AS (SELECT *, row_number() OVER (PARTITION BY order_customer_id
+                                    ORDER BY order_id NULLS FIRST, order_date NULLS FIRST,
+                                             order_status NULLS FIRST) AS pos,
+              count(*) OVER (PARTITION BY order_customer_id) AS n
+       FROM o WHERE order_customer_id IS NOT NULL)
+SELECT c.customer_id, c.customer_fname, c.customer_lname, c.customer_email, c.customer_password,
+       c.customer_street, c.customer_city, c.customer_state, c.customer_zipcode,
+       coalesce(op.n, 1)::INTEGER AS n_orders, coalesce(op.pos, 1)::INTEGER AS order_pos,
+       op.order_id, op.order_customer_id, op.order_date, op.order_status,
+       coalesce(ip.n, 1)::INTEGER AS n_items, coalesce(ip.pos, 1)::INTEGER AS item_pos,
+       ip.order_item_id, ip.order_item_order_id, ip.order_item_product_id, ip.order_item_product_price,
+       ip.order_item_quantity, ip.order_item_subtotal
+FROM c LEFT JOIN op ON op.order_customer_id = c.customer_id
+LEFT JOIN ip ON ip.order_item_order_id = op.order_id
+"""

@@ -230,3 +230,197 @@ def run_unnest_declared_hierarchy(spark: SparkSession, tables_dir: str) -> DataF
     db = runtime.unique_name("wh_levels")
     return unnest_hierarchy(spark, docs, RETAIL, db, runtime.run_folder(spark, "warehouse-levels"))
 
+
+
+# DuckDB statements of what the queries above return, over the tables as views.
+
+_CUSTOMER_COLS = ("customer_id, customer_fname, customer_lname, customer_email, customer_password, "
+                  "customer_street, customer_city, customer_state, customer_zipcode")
+
+LEFT_JOIN_SQL = """
+SELECT c.*, o.* FROM shop_customers c
+LEFT JOIN shop_orders o ON o.order_customer_id = c.customer_id
+"""
+
+LEFT_JOIN_CHAIN_SQL = """
+SELECT c.*, o.*, i.* FROM shop_customers c
+LEFT JOIN shop_orders o ON o.order_customer_id = c.customer_id
+LEFT JOIN shop_order_items i ON i.order_item_order_id = o.order_id
+"""
+
+NEST_ITEMS_SQL = """
+WITH w AS (""" + LEFT_JOIN_CHAIN_SQL + """)
+SELECT customer_id, customer_fname, customer_lname, customer_email, customer_password,
+       customer_street, customer_city, customer_state, customer_zipcode,
+       order_id, order_customer_id, order_date, order_status,
+       list({'order_item_id': order_item_id, 'order_item_order_id': order_item_order_id,
+             'order_item_product_id': order_item_product_id,
+             'order_item_product_price': order_item_product_price,
+             'order_item_quantity': order_item_quantity, 'order_item_subtotal': order_item_subtotal}
+            ORDER BY order_item_id NULLS FIRST, order_item_order_id NULLS FIRST,
+                     order_item_product_id NULLS FIRST, order_item_product_price NULLS FIRST,
+                     order_item_quantity NULLS FIRST, order_item_subtotal NULLS FIRST) AS order_items
+FROM w
+GROUP BY ALL
+"""
+
+NEST_ORDERS_SQL = """
+WITH w AS (""" + LEFT_JOIN_CHAIN_SQL + """),
+g AS (SELECT customer_id, customer_fname, customer_lname, customer_email, customer_password,
+             customer_street, customer_city, customer_state, customer_zipcode,
+             order_id, order_customer_id, order_date, order_status, count(*) AS n_items
+      FROM w GROUP BY ALL),
+n AS (SELECT g.*,
+             row_number() OVER (PARTITION BY customer_id, customer_fname, customer_lname, customer_email,
+                                 customer_password, customer_street, customer_city, customer_state,
+                                 customer_zipcode
+                                ORDER BY order_id NULLS FIRST, order_customer_id NULLS FIRST,
+                                         order_date NULLS FIRST, order_status NULLS FIRST) AS order_pos,
+             count(*) OVER (PARTITION BY customer_id, customer_fname, customer_lname, customer_email,
+                             customer_password, customer_street, customer_city, customer_state,
+                             customer_zipcode) AS n_orders
+      FROM g),
+i AS (SELECT w.*, row_number() OVER (
+          PARTITION BY customer_id, customer_fname, customer_lname, customer_email, customer_password,
+                       customer_street, customer_city, customer_state, customer_zipcode,
+                       order_id, order_customer_id, order_date, order_status
+          ORDER BY order_item_id NULLS FIRST, order_item_order_id NULLS FIRST,
+                   order_item_product_id NULLS FIRST, order_item_product_price NULLS FIRST,
+                   order_item_quantity NULLS FIRST, order_item_subtotal NULLS FIRST) AS item_pos
+      FROM w)
+SELECT i.customer_id, i.customer_fname, i.customer_lname, i.customer_email, i.customer_password,
+       i.customer_street, i.customer_city, i.customer_state, i.customer_zipcode,
+       n.n_orders::INTEGER AS n_orders, n.order_pos::INTEGER AS order_pos,
+       i.order_id, i.order_customer_id, i.order_date, i.order_status,
+       n.n_items::INTEGER AS n_items, i.item_pos::INTEGER AS item_pos,
+       i.order_item_id, i.order_item_order_id, i.order_item_product_id, i.order_item_product_price,
+       i.order_item_quantity, i.order_item_subtotal
+FROM i JOIN n
+  ON  i.customer_id IS NOT DISTINCT FROM n.customer_id
+  AND i.customer_fname IS NOT DISTINCT FROM n.customer_fname
+  AND i.customer_lname IS NOT DISTINCT FROM n.customer_lname
+  AND i.customer_email IS NOT DISTINCT FROM n.customer_email
+  AND i.customer_password IS NOT DISTINCT FROM n.customer_password
+  AND i.customer_street IS NOT DISTINCT FROM n.customer_street
+  AND i.customer_city IS NOT DISTINCT FROM n.customer_city
+  AND i.customer_state IS NOT DISTINCT FROM n.customer_state
+  AND i.customer_zipcode IS NOT DISTINCT FROM n.customer_zipcode
+  AND i.order_id IS NOT DISTINCT FROM n.order_id
+  AND i.order_customer_id IS NOT DISTINCT FROM n.order_customer_id
+  AND i.order_date IS NOT DISTINCT FROM n.order_date
+  AND i.order_status IS NOT DISTINCT FROM n.order_status
+"""
+
+EXPLODE_CHILDREN_SQL = """
+SELECT customer_id, customer_fname, customer_lname, customer_email, customer_password,
+       customer_street, customer_city, customer_state, customer_zipcode,
+       o.order_id, o.order_customer_id, o.order_date, o.order_status, o.order_items
+FROM (SELECT *, unnest(orders) AS o FROM customer_docs)
+"""
+
+FLATTEN_DOCUMENTS_SQL = """
+WITH o AS (SELECT *, unnest(orders) AS o FROM customer_docs),
+i AS (SELECT *, unnest(o.order_items) AS i FROM o)
+SELECT customer_id, customer_fname, customer_lname, customer_email, customer_password,
+       customer_street, customer_city, customer_state, customer_zipcode,
+       o.order_id, o.order_customer_id, o.order_date, o.order_status,
+       i.order_item_id, i.order_item_order_id, i.order_item_product_id, i.order_item_product_price,
+       i.order_item_quantity, i.order_item_subtotal
+FROM i
+"""
+
+SPLIT_ENTITIES_SQL = """
+WITH f AS (""" + FLATTEN_DOCUMENTS_SQL + """)
+SELECT 'customers' AS entity, customer_id, customer_fname, customer_lname, customer_email,
+       customer_password, customer_street, customer_city, customer_state, customer_zipcode,
+       NULL::BIGINT AS order_id, NULL::BIGINT AS order_customer_id, NULL::VARCHAR AS order_date,
+       NULL::VARCHAR AS order_status, NULL::BIGINT AS order_item_id, NULL::BIGINT AS order_item_order_id,
+       NULL::BIGINT AS order_item_product_id, NULL::DOUBLE AS order_item_product_price,
+       NULL::BIGINT AS order_item_quantity, NULL::DOUBLE AS order_item_subtotal
+FROM (SELECT DISTINCT customer_id, customer_fname, customer_lname, customer_email, customer_password,
+                      customer_street, customer_city, customer_state, customer_zipcode FROM f)
+UNION ALL
+SELECT 'orders', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       order_id, order_customer_id, order_date, order_status, NULL, NULL, NULL, NULL, NULL, NULL
+FROM (SELECT DISTINCT order_id, order_customer_id, order_date, order_status FROM f)
+WHERE order_id IS NOT NULL AND order_customer_id IS NOT NULL AND order_date IS NOT NULL
+  AND order_status IS NOT NULL
+UNION ALL
+SELECT 'order_items', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       order_item_id, order_item_order_id, order_item_product_id, order_item_product_price,
+       order_item_quantity, order_item_subtotal
+FROM (SELECT DISTINCT order_item_id, order_item_order_id, order_item_product_id,
+                      order_item_product_price, order_item_quantity, order_item_subtotal FROM f)
+WHERE order_item_id IS NOT NULL AND order_item_order_id IS NOT NULL AND order_item_product_id IS NOT NULL
+  AND order_item_product_price IS NOT NULL AND NOT isnan(order_item_product_price)
+  AND order_item_quantity IS NOT NULL AND order_item_subtotal IS NOT NULL
+  AND NOT isnan(order_item_subtotal)
+"""
+
+CUSTOMER_HISTORY_DIGEST_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_customers),
+o AS (SELECT DISTINCT * FROM shop_orders),
+pi AS (SELECT order_item_order_id AS oid, count(*) AS n, sum(order_item_quantity) AS q
+       FROM shop_order_items WHERE order_item_order_id IS NOT NULL GROUP BY order_item_order_id),
+oo AS (SELECT o.*, coalesce(pi.n, 0) AS n, pi.q FROM o LEFT JOIN pi ON pi.oid = o.order_id),
+pc AS (SELECT order_customer_id AS cid, count(*) AS n_orders, sum(n) AS n_items, sum(q) AS q,
+              string_agg(CAST(order_id AS VARCHAR), ',' ORDER BY order_id) AS ids
+       FROM oo WHERE order_customer_id IS NOT NULL GROUP BY order_customer_id)
+SELECT c.customer_id, coalesce(pc.n_orders, 0)::INTEGER AS n_orders,
+       coalesce(pc.n_items, 0)::INTEGER AS n_items, coalesce(pc.ids, '~') AS order_ids,
+       coalesce(pc.q, 0)::BIGINT AS total_quantity
+FROM c LEFT JOIN pc ON pc.cid = c.customer_id
+"""
+
+DOCUMENTS_WITH_PRODUCT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM customer_docs),
+o AS (SELECT customer_id, unnest(orders) AS o FROM d),
+i AS (SELECT customer_id, unnest(o.order_items) AS i FROM o)
+SELECT customer_id, count(*)::BIGINT AS n_lines, coalesce(sum(i.order_item_quantity), 0)::BIGINT AS units
+FROM i WHERE i.order_item_product_id = 1365 GROUP BY customer_id
+"""
+
+LARGEST_DOCUMENTS_SQL = """
+WITH r AS (
+  SELECT customer_id,
+         coalesce(len(list_filter(orders, lambda o: NOT (o.order_id IS NULL AND o.order_customer_id IS NULL
+                                                  AND o.order_date IS NULL AND o.order_status IS NULL))), 0)
+           AS n_orders,
+         coalesce(list_sum(list_transform(orders, lambda o: coalesce(len(list_filter(o.order_items,
+           lambda i: NOT (i.order_item_id IS NULL AND i.order_item_order_id IS NULL
+                          AND i.order_item_product_id IS NULL AND i.order_item_product_price IS NULL
+                          AND i.order_item_quantity IS NULL AND i.order_item_subtotal IS NULL))), 0))), 0)
+           AS n_items
+  FROM customer_docs),
+b AS (SELECT customer_id, max({'i': n_items, 'o': n_orders}) AS s FROM r GROUP BY customer_id)
+SELECT row_number() OVER (ORDER BY s.i DESC, customer_id)::INTEGER AS rank, customer_id,
+       s.o::BIGINT AS n_orders, s.i::BIGINT AS n_items
+FROM b ORDER BY rank LIMIT 20
+"""
+
+# Documents as flat rows, keeping documents and orders whose arrays are empty or NULL.
+_FLAT_DOCS_SQL = """
+WITH d AS (SELECT * FROM customer_docs),
+o AS (SELECT d.*, CASE WHEN d.orders IS NULL THEN NULL ELSE len(d.orders) END AS n_orders,
+             x.pos AS order_pos, x.oe
+      FROM d LEFT JOIN LATERAL (SELECT unnest(d.orders) AS oe, generate_subscripts(d.orders, 1) AS pos) x
+      ON true),
+i AS (SELECT o.*, CASE WHEN o.oe.order_items IS NULL THEN NULL ELSE len(o.oe.order_items) END AS n_items,
+             y.pos AS item_pos, y.ie
+      FROM o LEFT JOIN LATERAL (SELECT unnest(o.oe.order_items) AS ie,
+                                       generate_subscripts(o.oe.order_items, 1) AS pos) y ON true)
+SELECT {customer_columns}, n_orders::INTEGER AS n_orders, order_pos::INTEGER AS order_pos,
+       oe.order_id, oe.order_customer_id, oe.order_date, oe.order_status,
+       n_items::INTEGER AS n_items, item_pos::INTEGER AS item_pos,
+       ie.order_item_id, ie.order_item_order_id, ie.order_item_product_id, ie.order_item_product_price,
+       ie.order_item_quantity, ie.order_item_subtotal
+FROM i
+"""
+
+FLAT_DOCUMENTS_SQL = _FLAT_DOCS_SQL.replace("{customer_columns}", _CUSTOMER_COLS)
+
+REDACT_DOCUMENTS_SQL = _FLAT_DOCS_SQL.replace(
+    "{customer_columns}",
+    "customer_id, customer_fname, customer_lname, "
+    "sha256(lower(regexp_replace(customer_email, '^\\s+|\\s+$', '', 'g'))) AS customer_email, "
+    "customer_street, customer_city, customer_state, customer_zipcode")

@@ -336,3 +336,183 @@ def run_accumulate_sender_loads(spark: SparkSession, tables_dir: str) -> DataFra
             for f in all_cols])
         result = part if result is None else result.unionByName(part)
     return result
+
+
+# DuckDB statements of what the jobs above leave in the warehouse, over the tables as views.
+
+# Rows an ingest of customer_docs loads: src_c, src_o and src_i (items narrowed).
+INGEST_ROWS_CTE_SQL = """
+WITH src_c AS (SELECT DISTINCT customer_id, customer_fname, customer_lname, customer_email,
+                      customer_password, customer_street, customer_city, customer_state, customer_zipcode
+               FROM customer_docs),
+doc_o AS (SELECT unnest(orders) AS o FROM customer_docs),
+src_o AS (SELECT DISTINCT o.order_id, o.order_customer_id, o.order_date, o.order_status FROM doc_o
+          WHERE o.order_id IS NOT NULL AND o.order_customer_id IS NOT NULL AND o.order_date IS NOT NULL
+            AND o.order_status IS NOT NULL),
+doc_i AS (SELECT unnest(o.order_items) AS i FROM doc_o),
+raw_i AS (SELECT DISTINCT i.order_item_id, i.order_item_order_id, i.order_item_product_id,
+                 i.order_item_product_price, i.order_item_quantity, i.order_item_subtotal FROM doc_i
+          WHERE i.order_item_id IS NOT NULL AND i.order_item_order_id IS NOT NULL
+            AND i.order_item_product_id IS NOT NULL AND i.order_item_product_price IS NOT NULL
+            AND NOT isnan(i.order_item_product_price) AND i.order_item_quantity IS NOT NULL
+            AND i.order_item_subtotal IS NOT NULL AND NOT isnan(i.order_item_subtotal)),
+src_i AS (SELECT order_item_id, order_item_order_id, order_item_product_id,
+                 CAST(order_item_product_price AS FLOAT) AS order_item_product_price,
+                 CAST(order_item_quantity AS INTEGER) AS order_item_quantity,
+                 CAST(order_item_subtotal AS FLOAT) AS order_item_subtotal FROM raw_i)
+"""
+
+# The three tables t_c, t_o and t_i stacked and tagged by entity.
+TAGGED_TABLES_SQL = """
+SELECT 'customers' AS entity, customer_id, customer_fname, customer_lname, customer_email,
+       customer_password, customer_street, customer_city, customer_state, customer_zipcode,
+       NULL::BIGINT AS order_id, NULL::BIGINT AS order_customer_id, NULL::VARCHAR AS order_date,
+       NULL::VARCHAR AS order_status, NULL::BIGINT AS order_item_id, NULL::BIGINT AS order_item_order_id,
+       NULL::BIGINT AS order_item_product_id, NULL::FLOAT AS order_item_product_price,
+       NULL::INTEGER AS order_item_quantity, NULL::FLOAT AS order_item_subtotal
+FROM t_c
+UNION ALL
+SELECT 'orders', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       order_id, order_customer_id, order_date, order_status, NULL, NULL, NULL, NULL, NULL, NULL
+FROM t_o
+UNION ALL
+SELECT 'order_items', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       order_item_id, order_item_order_id, order_item_product_id, order_item_product_price,
+       order_item_quantity, order_item_subtotal
+FROM t_i
+"""
+
+INGEST_SQL = INGEST_ROWS_CTE_SQL + """,
+t_c AS (SELECT * FROM src_c), t_o AS (SELECT * FROM src_o), t_i AS (SELECT * FROM src_i)
+""" + TAGGED_TABLES_SQL
+
+ROUND_TRIP_SQL = """
+WITH ro AS (SELECT * FROM shop_orders
+            WHERE order_customer_id IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)),
+t_c AS (SELECT DISTINCT * FROM shop_customers),
+t_o AS (SELECT DISTINCT * FROM ro WHERE order_id IS NOT NULL AND order_customer_id IS NOT NULL
+          AND order_date IS NOT NULL AND order_status IS NOT NULL),
+raw_i AS (SELECT DISTINCT * FROM shop_order_items
+          WHERE order_item_order_id IN (SELECT order_id FROM ro WHERE order_id IS NOT NULL)
+            AND order_item_id IS NOT NULL AND order_item_product_id IS NOT NULL
+            AND order_item_product_price IS NOT NULL AND NOT isnan(order_item_product_price)
+            AND order_item_quantity IS NOT NULL AND order_item_subtotal IS NOT NULL
+            AND NOT isnan(order_item_subtotal)),
+t_i AS (SELECT order_item_id, order_item_order_id, order_item_product_id,
+               CAST(order_item_product_price AS FLOAT) AS order_item_product_price,
+               CAST(order_item_quantity AS INTEGER) AS order_item_quantity,
+               CAST(order_item_subtotal AS FLOAT) AS order_item_subtotal FROM raw_i)
+""" + TAGGED_TABLES_SQL
+
+# Upsert of src_x into wh_x on key, refused (table unchanged) when a target row
+# matches several source rows. Placeholders: {t} target table, {s} source, {k} key,
+# {set} the non-key columns taken from the source when matched.
+_UPSERT_TEMPLATE_SQL = """
+{name}_bad AS (SELECT count(*) > 0 AS x FROM
+                 (SELECT {k} FROM {s} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1) d
+               WHERE {k} IN (SELECT {k} FROM {t} WHERE {k} IS NOT NULL)),
+{name}_merged AS (SELECT t.{k}, {set} FROM {t} t LEFT JOIN {s} s ON s.{k} = t.{k}
+                  UNION ALL
+                  SELECT * FROM {s} WHERE {k} IS NULL OR {k} NOT IN (SELECT {k} FROM {t} WHERE {k} IS NOT NULL))
+"""
+
+
+def _upsert_cte(name: str, target: str, source: str, key: str, columns: list[str]) -> str:
+    sets = ", ".join(f"CASE WHEN s.{key} IS NULL THEN t.{c} ELSE s.{c} END AS {c}"
+                     for c in columns if c != key)
+    return (_UPSERT_TEMPLATE_SQL.replace("{name}", name).replace("{t}", target).replace("{s}", source)
+            .replace("{k}", key).replace("{set}", sets))
+
+
+_C_COLS = list(model.CUSTOMERS_SCHEMA.fieldNames())
+_O_COLS = list(model.ORDERS_SCHEMA.fieldNames())
+_I_COLS = list(model.ORDER_ITEMS_SCHEMA.fieldNames())
+
+TABLE_UPSERT_SQL = (INGEST_ROWS_CTE_SQL + "," + _upsert_cte("o", "wh_orders", "src_o", "order_id", _O_COLS)
+                    + """
+SELECT * FROM o_merged WHERE NOT (SELECT x FROM o_bad)
+UNION ALL SELECT * FROM wh_orders WHERE (SELECT x FROM o_bad)
+""")
+
+UPSERT_CUSTOMERS_SQL = (INGEST_ROWS_CTE_SQL + ","
+                        + _upsert_cte("c", "wh_customers", "src_c", "customer_id", _C_COLS) + """
+SELECT * FROM c_merged WHERE NOT (SELECT x FROM c_bad)
+UNION ALL SELECT * FROM wh_customers WHERE (SELECT x FROM c_bad)
+""")
+
+UPSERT_ORDER_ITEMS_SQL = (INGEST_ROWS_CTE_SQL + ","
+                          + _upsert_cte("i", "wh_order_items", "src_i", "order_item_id", _I_COLS) + """
+SELECT * FROM i_merged WHERE NOT (SELECT x FROM i_bad)
+UNION ALL SELECT * FROM wh_order_items WHERE (SELECT x FROM i_bad)
+""")
+
+INGEST_UPSERT_SQL = (INGEST_ROWS_CTE_SQL + ","
+                     + _upsert_cte("c", "wh_customers", "src_c", "customer_id", _C_COLS) + ","
+                     + _upsert_cte("o", "wh_orders", "src_o", "order_id", _O_COLS) + ","
+                     + _upsert_cte("i", "wh_order_items", "src_i", "order_item_id", _I_COLS) + """,
+any_bad AS (SELECT (SELECT x FROM c_bad) OR (SELECT x FROM o_bad) OR (SELECT x FROM i_bad) AS x),
+t_c AS (SELECT * FROM c_merged WHERE NOT (SELECT x FROM any_bad)
+        UNION ALL SELECT * FROM wh_customers WHERE (SELECT x FROM any_bad)),
+t_o AS (SELECT * FROM o_merged WHERE NOT (SELECT x FROM any_bad)
+        UNION ALL SELECT * FROM wh_orders WHERE (SELECT x FROM any_bad)),
+t_i AS (SELECT * FROM i_merged WHERE NOT (SELECT x FROM any_bad)
+        UNION ALL SELECT * FROM wh_order_items WHERE (SELECT x FROM any_bad))
+""" + TAGGED_TABLES_SQL)
+
+APPEND_NEW_ORDERS_SQL = """
+SELECT * FROM wh_orders
+UNION ALL
+SELECT * FROM (SELECT DISTINCT * FROM shop_orders
+               WHERE order_id IS NOT NULL AND order_customer_id IS NOT NULL AND order_date IS NOT NULL
+                 AND order_status IS NOT NULL)
+WHERE order_id NOT IN (SELECT order_id FROM wh_orders WHERE order_id IS NOT NULL)
+"""
+
+
+def _change_cte(name: str, source: str, target: str, key: str, columns: list[str]) -> str:
+    cols = ", ".join(columns)
+    return f"""
+{name}_u AS (SELECT {cols}, 1 AS s, 0 AS t FROM {source}
+             UNION ALL SELECT {cols}, 0, 1 FROM (SELECT DISTINCT {cols} FROM {target})),
+{name}_r AS (SELECT {key} AS k, max(s) AS s, max(t) AS t FROM {name}_u WHERE {key} IS NOT NULL
+             GROUP BY {cols}),
+{name}_k AS (SELECT k, CASE WHEN max(t) = 0 THEN 'insert' WHEN max(s) = 0 THEN 'target_only'
+                            WHEN min(s * t) = 1 THEN 'unchanged' ELSE 'update' END AS change
+             FROM {name}_r GROUP BY k)"""
+
+
+WAREHOUSE_CHANGE_SET_SQL = (INGEST_ROWS_CTE_SQL + ","
+                            + _change_cte("c", "src_c", "wh_customers", "customer_id", _C_COLS) + ","
+                            + _change_cte("o", "src_o", "wh_orders", "order_id", _O_COLS) + ","
+                            + _change_cte("i", "src_i", "wh_order_items", "order_item_id", _I_COLS) + """
+SELECT 'customers' AS entity, k AS key_value, change FROM c_k
+UNION ALL SELECT 'orders', k, change FROM o_k
+UNION ALL SELECT 'order_items', k, change FROM i_k
+""")
+
+STAGE_ROW_COUNTS_SQL = """
+WITH rt AS (""" + ROUND_TRIP_SQL + """),
+split AS (SELECT entity, count(*) AS n FROM rt GROUP BY entity)
+SELECT 'input' AS stage, 'customers' AS entity, count(*)::BIGINT AS n_rows FROM shop_customers
+UNION ALL SELECT 'input', 'orders', count(*) FROM shop_orders
+UNION ALL SELECT 'input', 'order_items', count(*) FROM shop_order_items
+UNION ALL SELECT 'documents', 'customers', count(*) FROM (SELECT DISTINCT * FROM shop_customers)
+UNION ALL SELECT 'split', entity, n FROM split
+UNION ALL SELECT 'loaded', entity, n FROM split
+"""
+
+PROVISION_WAREHOUSE_SQL = """
+SELECT * FROM (VALUES
+  ('customers', 'customer_id', 1, 'bigint', 0), ('customers', 'customer_fname', 2, 'string', 0),
+  ('customers', 'customer_lname', 3, 'string', 0), ('customers', 'customer_email', 4, 'string', 0),
+  ('customers', 'customer_password', 5, 'string', 0), ('customers', 'customer_street', 6, 'string', 0),
+  ('customers', 'customer_city', 7, 'string', 0), ('customers', 'customer_state', 8, 'string', 0),
+  ('customers', 'customer_zipcode', 9, 'string', 0),
+  ('orders', 'order_id', 1, 'bigint', 0), ('orders', 'order_customer_id', 2, 'bigint', 0),
+  ('orders', 'order_date', 3, 'string', 0), ('orders', 'order_status', 4, 'string', 0),
+  ('order_items', 'order_item_id', 1, 'bigint', 0), ('order_items', 'order_item_order_id', 2, 'bigint', 0),
+  ('order_items', 'order_item_product_id', 3, 'bigint', 0),
+  ('order_items', 'order_item_product_price', 4, 'float', 0),
+  ('order_items', 'order_item_quantity', 5, 'int', 0), ('order_items', 'order_item_subtotal', 6, 'float', 0)
+) AS t(table_name, column_name, position, data_type, n_rows)
+"""

@@ -262,3 +262,130 @@ def run_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump order items with exact duplicate rows removed."""
     return tbl.read_dumps(spark, tables_dir)["order_items"].distinct()
 
+
+
+# DuckDB statements of what the reports above return, over the tables as views.
+
+ORPHAN_ORDERS_SQL = """
+SELECT o.*, CASE WHEN o.order_customer_id IS NULL THEN 'null_customer'
+                 ELSE 'unknown_customer' END AS reason
+FROM shop_orders o
+WHERE o.order_customer_id IS NULL
+   OR o.order_customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = """
+SELECT i.*, CASE WHEN i.order_item_order_id IS NULL THEN 'null_order'
+                 ELSE 'unknown_order' END AS reason
+FROM shop_order_items i
+WHERE i.order_item_order_id IS NULL
+   OR i.order_item_order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+"""
+
+CHILDLESS_PARENTS_SQL = """
+SELECT 'customers' AS entity, customer_id AS id
+FROM (SELECT DISTINCT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+WHERE customer_id NOT IN (SELECT order_customer_id FROM shop_orders WHERE order_customer_id IS NOT NULL)
+UNION ALL
+SELECT 'orders', order_id
+FROM (SELECT DISTINCT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+WHERE order_id NOT IN (SELECT order_item_order_id FROM shop_order_items WHERE order_item_order_id IS NOT NULL)
+"""
+
+KEY_CONFLICTS_SQL = """
+WITH c AS (SELECT customer_id AS k, count(*) AS n FROM shop_customers WHERE customer_id IS NOT NULL
+           GROUP BY customer_id, customer_fname, customer_lname, customer_email, customer_password,
+                    customer_street, customer_city, customer_state, customer_zipcode),
+o AS (SELECT order_id AS k, count(*) AS n FROM shop_orders WHERE order_id IS NOT NULL
+      GROUP BY order_id, order_customer_id, order_date, order_status),
+i AS (SELECT order_item_id AS k, count(*) AS n FROM shop_order_items WHERE order_item_id IS NOT NULL
+      GROUP BY order_item_id, order_item_order_id, order_item_product_id, order_item_product_price,
+               order_item_quantity, order_item_subtotal)
+SELECT 'customers' AS entity, k AS key_value, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct
+FROM c GROUP BY k HAVING sum(n) >= 2
+UNION ALL
+SELECT 'orders', k, sum(n)::BIGINT, count(*)::BIGINT FROM o GROUP BY k HAVING sum(n) >= 2
+UNION ALL
+SELECT 'order_items', k, sum(n)::BIGINT, count(*)::BIGINT FROM i GROUP BY k HAVING sum(n) >= 2
+"""
+
+SUBTOTAL_MISMATCH_SQL = """
+SELECT *, order_item_product_price * order_item_quantity AS expected_subtotal
+FROM shop_order_items
+WHERE order_item_product_price IS NOT NULL AND order_item_quantity IS NOT NULL
+  AND order_item_subtotal IS NOT NULL
+  AND NOT isnan(order_item_product_price) AND NOT isnan(order_item_subtotal)
+  AND abs(order_item_product_price * order_item_quantity - order_item_subtotal) > 0.005
+"""
+
+REACHABILITY_REPORT_SQL = """
+WITH ck AS (SELECT DISTINCT customer_id FROM shop_customers WHERE customer_id IS NOT NULL),
+o AS (SELECT order_id, order_customer_id,
+             order_customer_id IN (SELECT customer_id FROM ck) AS reach FROM shop_orders),
+ok AS (SELECT order_id, bool_or(coalesce(reach, false)) AS r FROM o
+       WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT 'customers' AS entity, count(*)::BIGINT AS n_rows, 0::BIGINT AS n_null_parent,
+       0::BIGINT AS n_unknown_parent, count(*)::BIGINT AS n_reachable FROM shop_customers
+UNION ALL
+SELECT 'orders', count(*), count(*) FILTER (WHERE order_customer_id IS NULL),
+       count(*) FILTER (WHERE order_customer_id IS NOT NULL AND NOT reach),
+       count(*) FILTER (WHERE reach) FROM o
+UNION ALL
+SELECT 'order_items', count(*), count(*) FILTER (WHERE i.order_item_order_id IS NULL),
+       count(*) FILTER (WHERE i.order_item_order_id IS NOT NULL AND ok.order_id IS NULL),
+       count(*) FILTER (WHERE ok.r)
+FROM shop_order_items i LEFT JOIN ok ON i.order_item_order_id = ok.order_id
+"""
+
+DOCUMENT_INTEGRITY_SQL = """
+WITH o AS (SELECT customer_id, unnest(orders) AS o FROM customer_docs),
+i AS (SELECT customer_id, o.order_id AS oid, unnest(o.order_items) AS i FROM o)
+SELECT customer_id, NULL::BIGINT AS order_id, NULL::BIGINT AS order_item_id,
+       CASE WHEN orders IS NULL THEN 'null_orders' ELSE 'empty_orders' END AS issue
+FROM customer_docs WHERE orders IS NULL OR len(orders) = 0
+UNION ALL
+SELECT customer_id, o.order_id, NULL::BIGINT,
+       CASE WHEN o.order_id IS NULL AND o.order_customer_id IS NULL AND o.order_date IS NULL
+                 AND o.order_status IS NULL THEN 'placeholder_order'
+            ELSE 'order_customer_mismatch' END
+FROM o
+WHERE (o.order_id IS NULL AND o.order_customer_id IS NULL AND o.order_date IS NULL AND o.order_status IS NULL)
+   OR o.order_customer_id IS NULL OR o.order_customer_id <> customer_id
+UNION ALL
+SELECT customer_id, oid, i.order_item_id,
+       CASE WHEN i.order_item_id IS NULL AND i.order_item_order_id IS NULL AND i.order_item_product_id IS NULL
+                 AND i.order_item_product_price IS NULL AND i.order_item_quantity IS NULL
+                 AND i.order_item_subtotal IS NULL THEN 'placeholder_item'
+            ELSE 'item_order_mismatch' END
+FROM i
+WHERE (i.order_item_id IS NULL AND i.order_item_order_id IS NULL AND i.order_item_product_id IS NULL
+       AND i.order_item_product_price IS NULL AND i.order_item_quantity IS NULL AND i.order_item_subtotal IS NULL)
+   OR i.order_item_order_id IS NULL OR i.order_item_order_id IS DISTINCT FROM oid
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+WITH r AS (SELECT customer_id, count(*) AS n FROM customer_docs WHERE customer_id IS NOT NULL
+           GROUP BY customer_id, customer_fname, customer_lname, customer_email, customer_password,
+                    customer_street, customer_city, customer_state, customer_zipcode, orders)
+SELECT customer_id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct
+FROM r GROUP BY customer_id HAVING sum(n) >= 2
+"""
+
+CUSTOMER_EMAIL_DUPLICATES_SQL = """
+WITH p AS (SELECT DISTINCT lower(regexp_replace(customer_email, '^\\s+|\\s+$', '', 'g')) AS email_norm,
+                  customer_id
+           FROM shop_customers),
+q AS (SELECT * FROM p WHERE email_norm IS NOT NULL AND email_norm <> '' AND customer_id IS NOT NULL),
+c AS (SELECT email_norm, count(*) AS n FROM q GROUP BY email_norm HAVING count(*) >= 2)
+SELECT q.email_norm, q.customer_id, c.n::BIGINT AS n_customers FROM q JOIN c USING (email_norm)
+"""
+
+DROP_NULL_ROWS_SQL = """
+SELECT * FROM shop_orders
+WHERE order_id IS NOT NULL AND order_customer_id IS NOT NULL AND order_date IS NOT NULL
+  AND order_status IS NOT NULL
+"""
+
+DISTINCT_ROWS_SQL = """
+SELECT DISTINCT * FROM shop_order_items
+"""

@@ -382,3 +382,150 @@ def run_approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str)
 def run_frequent_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products on at least one percent of all order lines."""
     return frequent_products(_wh(spark, tables_dir)["order_items"])
+
+
+# DuckDB statements of what the reports above return, over the tables as views.
+
+ORDER_MODEL_CTE_SQL = """
+WITH om AS (SELECT order_id, min(order_customer_id) AS customer_id, min(order_date) AS first_date,
+                   TRY_CAST(substr(min(order_date), 1, 10) AS DATE) AS day
+            FROM wh_orders WHERE order_id IS NOT NULL GROUP BY order_id),
+ol AS (SELECT order_item_order_id AS order_id, count(*) AS n_lines,
+              sum(CAST(order_item_subtotal AS DOUBLE)) AS revenue
+       FROM wh_order_items WHERE order_item_order_id IS NOT NULL GROUP BY order_item_order_id),
+f AS (SELECT om.*, coalesce(ol.n_lines, 0) AS n_lines, coalesce(ol.revenue, 0.0) AS revenue
+      FROM om LEFT JOIN ol USING (order_id)),
+l AS (SELECT i.*, om.customer_id, om.day FROM wh_order_items i JOIN om ON i.order_item_order_id = om.order_id)
+"""
+
+DAILY_ORDER_SUMMARY_SQL = ORDER_MODEL_CTE_SQL + """
+SELECT day AS order_day, count(*)::BIGINT AS n_orders, sum(n_lines)::BIGINT AS n_lines,
+       count(DISTINCT customer_id)::BIGINT AS n_customers, sum(revenue) AS revenue
+FROM f GROUP BY day
+"""
+
+MONTHLY_REVENUE_BY_STATUS_SQL = ORDER_MODEL_CTE_SQL + """,
+s AS (SELECT DISTINCT order_id, order_status FROM wh_orders WHERE order_id IS NOT NULL)
+SELECT substr(CAST(f.day AS VARCHAR), 1, 7) AS month, s.order_status, count(*)::BIGINT AS n_orders,
+       sum(f.revenue) AS revenue
+FROM s JOIN f USING (order_id) GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = ORDER_MODEL_CTE_SQL + """,
+p AS (SELECT customer_id, round(sum(revenue), 2) AS revenue, count(*)::BIGINT AS n_orders
+      FROM f GROUP BY customer_id)
+SELECT row_number() OVER (ORDER BY revenue DESC, customer_id ASC NULLS FIRST)::INTEGER AS rank,
+       customer_id, revenue, n_orders
+FROM p ORDER BY rank LIMIT 100
+"""
+
+TOP_PRODUCTS_BY_UNITS_SQL = ORDER_MODEL_CTE_SQL + """,
+p AS (SELECT order_item_product_id AS product_id, sum(order_item_quantity)::BIGINT AS units,
+             count(DISTINCT order_item_order_id)::BIGINT AS n_orders,
+             round(sum(CAST(order_item_subtotal AS DOUBLE)), 2) AS revenue
+      FROM l GROUP BY order_item_product_id)
+SELECT row_number() OVER (ORDER BY units DESC, product_id ASC NULLS FIRST)::INTEGER AS rank,
+       product_id, units, n_orders, revenue
+FROM p ORDER BY rank LIMIT 100
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = ORDER_MODEL_CTE_SQL + """,
+pc AS (SELECT customer_id, count(*) AS n_orders, sum(n_lines) AS n_lines, sum(revenue) AS revenue,
+              min(day) AS first_order_day, max(day) AS last_order_day
+       FROM f WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, coalesce(pc.n_orders, 0)::BIGINT AS n_orders,
+       coalesce(pc.n_lines, 0)::BIGINT AS n_lines, coalesce(pc.revenue, 0.0) AS revenue,
+       pc.first_order_day, pc.last_order_day
+FROM (SELECT DISTINCT customer_id FROM wh_customers WHERE customer_id IS NOT NULL) c
+LEFT JOIN pc USING (customer_id)
+"""
+
+REVENUE_ROLLUP_BY_STATE_CITY_SQL = ORDER_MODEL_CTE_SQL + """,
+pl AS (SELECT customer_id, min(customer_state) AS customer_state, min(customer_city) AS customer_city
+       FROM wh_customers GROUP BY customer_id),
+g AS (SELECT f.*, pl.customer_state, pl.customer_city FROM f LEFT JOIN pl USING (customer_id))
+SELECT CASE grouping(customer_state, customer_city) WHEN 0 THEN 'city' WHEN 1 THEN 'state'
+            ELSE 'total' END AS level,
+       customer_state, customer_city, count(*)::BIGINT AS n_orders, sum(revenue) AS revenue
+FROM g GROUP BY ROLLUP (customer_state, customer_city)
+"""
+
+BASKET_SIZE_HISTOGRAM_SQL = ORDER_MODEL_CTE_SQL + """
+SELECT n_lines::BIGINT AS n_lines, count(*)::BIGINT AS n_orders FROM f GROUP BY n_lines
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = ORDER_MODEL_CTE_SQL + """,
+act AS (SELECT DISTINCT customer_id, year(day) * 12 + month(day) AS m FROM om
+        WHERE customer_id IS NOT NULL AND day IS NOT NULL),
+coh AS (SELECT customer_id, min(m) AS cm FROM act GROUP BY customer_id),
+sz AS (SELECT cm, count(*) AS cohort_size FROM coh GROUP BY cm)
+SELECT printf('%04d-%02d', (coh.cm - 1) // 12, (coh.cm - 1) % 12 + 1) AS cohort_month,
+       (act.m - coh.cm)::INTEGER AS month_offset, count(*)::BIGINT AS n_active,
+       any_value(sz.cohort_size)::BIGINT AS cohort_size
+FROM act JOIN coh USING (customer_id) JOIN sz ON sz.cm = coh.cm
+GROUP BY coh.cm, act.m - coh.cm
+"""
+
+_TIMED_ORDERS_CTE_SQL = """
+WITH t AS (SELECT order_id, min(order_customer_id) AS customer_id,
+                  coalesce(try_strptime(min(order_date), '%Y-%m-%d %H:%M:%S'),
+                           try_strptime(min(order_date), '%Y-%m-%d')) AS order_ts
+           FROM wh_orders WHERE order_id IS NOT NULL GROUP BY order_id)
+"""
+
+DAYS_BETWEEN_ORDERS_SQL = _TIMED_ORDERS_CTE_SQL + """
+SELECT customer_id, order_id, order_ts,
+       lag(order_id) OVER w AS prev_order_id,
+       (epoch_us(order_ts) - epoch_us(lag(order_ts) OVER w)) / 86400000000.0 AS gap_days
+FROM t
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_ts ASC NULLS FIRST, order_id ASC)
+"""
+
+RUNNING_CUSTOMER_SPEND_SQL = _TIMED_ORDERS_CTE_SQL + """,
+ol AS (SELECT order_item_order_id AS order_id, sum(CAST(order_item_subtotal AS DOUBLE)) AS revenue
+       FROM wh_order_items WHERE order_item_order_id IS NOT NULL GROUP BY order_item_order_id),
+r AS (SELECT t.*, coalesce(ol.revenue, 0.0) AS order_revenue FROM t LEFT JOIN ol USING (order_id))
+SELECT customer_id, order_id, order_ts, order_revenue,
+       sum(order_revenue) OVER (PARTITION BY customer_id ORDER BY order_ts ASC NULLS FIRST, order_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue
+FROM r
+"""
+
+STATUS_BY_MONTH_PIVOT_SQL = """
+WITH om AS (SELECT order_id, substr(min(order_date), 1, 7) AS month FROM wh_orders
+            WHERE order_id IS NOT NULL GROUP BY order_id),
+s AS (SELECT DISTINCT order_id, order_status FROM wh_orders WHERE order_id IS NOT NULL),
+j AS (SELECT * FROM s JOIN om USING (order_id))
+SELECT month,
+       count(*) FILTER (WHERE order_status = 'COMPLETE')::BIGINT AS n_complete,
+       count(*) FILTER (WHERE order_status = 'CLOSED')::BIGINT AS n_closed,
+       count(*) FILTER (WHERE order_status = 'PENDING')::BIGINT AS n_pending,
+       count(*) FILTER (WHERE order_status = 'PROCESSING')::BIGINT AS n_processing,
+       count(*) FILTER (WHERE order_status = 'SHIPPED')::BIGINT AS n_shipped,
+       count(*) FILTER (WHERE order_status = 'ON_HOLD')::BIGINT AS n_on_hold,
+       count(*) FILTER (WHERE order_status = 'CANCELED')::BIGINT AS n_canceled,
+       count(*) FILTER (WHERE order_status = 'RETURNED')::BIGINT AS n_returned,
+       count(*) FILTER (WHERE order_status = 'AWAITING_PAYMENT')::BIGINT AS n_awaiting_payment,
+       count(DISTINCT order_id) FILTER (WHERE order_status IS NULL OR order_status NOT IN
+           ('COMPLETE', 'CLOSED', 'PENDING', 'PROCESSING', 'SHIPPED', 'ON_HOLD', 'CANCELED',
+            'RETURNED', 'AWAITING_PAYMENT'))::BIGINT AS n_other
+FROM j GROUP BY month
+"""
+
+PRODUCT_MONTHLY_PRICE_RANGE_SQL = ORDER_MODEL_CTE_SQL + """
+SELECT order_item_product_id AS product_id, substr(CAST(day AS VARCHAR), 1, 7) AS month,
+       count(*)::BIGINT AS n_lines, min(order_item_product_price) AS min_price,
+       max(order_item_product_price) AS max_price,
+       avg(CAST(order_item_product_price AS DOUBLE)) AS avg_price
+FROM l GROUP BY 1, 2
+"""
+
+PRODUCT_PAIR_COUNTS_SQL = ORDER_MODEL_CTE_SQL + """,
+b AS (SELECT DISTINCT order_item_order_id AS oid, order_item_product_id AS pid FROM l
+      WHERE order_item_product_id IS NOT NULL),
+p AS (SELECT x.pid AS product_a, y.pid AS product_b, count(*) AS n_orders
+      FROM b x JOIN b y ON x.oid = y.oid AND x.pid < y.pid GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY n_orders DESC, product_a, product_b)::INTEGER AS rank,
+       product_a, product_b, n_orders::BIGINT AS n_orders
+FROM p ORDER BY rank LIMIT 100
+"""
