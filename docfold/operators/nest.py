@@ -68,9 +68,8 @@ def nest_tables(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL, *,
         lv = levels[depth]
         rows = tables[lv.name].select(*lv.columns)
         if lv.name in distinct_levels:
-            # Partitioning by the key first lets the de-duplication and the join
-            # with the child arrays share one shuffle.
-            rows = rows.repartition(lv.key).distinct()
+            # Partial aggregation collapses repeated rows before they are shuffled.
+            rows = rows.distinct()
         payload = [F.col(c) for c in lv.columns]
         if children is not None:
             arrays, child_lv = children

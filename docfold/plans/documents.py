@@ -43,7 +43,7 @@ def history_digest(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL)
     per_order = (items.where(F.col(item.parent_key).isNotNull())
                  .groupBy(F.col(item.parent_key).alias("__oid"))
                  .agg(F.count(F.lit(1)).alias("__n"), F.sum("order_item_quantity").alias("__q")))
-    orders = tables[order.name].select(*order.columns).repartition(order.key).distinct()
+    orders = tables[order.name].select(*order.columns).distinct()
     o = orders.join(per_order, orders[order.key] == per_order["__oid"], "left")
     per_cust = (o.where(F.col(order.parent_key).isNotNull())
                 .groupBy(F.col(order.parent_key).alias("__cid"))
@@ -51,7 +51,7 @@ def history_digest(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL)
                      F.sum(F.coalesce("__n", F.lit(0))).alias("n_items"),
                      F.sum("__q").alias("total_quantity"),
                      F.sort_array(F.collect_list(order.key)).alias("__ids")))
-    docs = tables[cust.name].select(*cust.columns).repartition(cust.key).distinct()
+    docs = tables[cust.name].select(*cust.columns).distinct()
     d = docs.join(per_cust, docs[cust.key] == per_cust["__cid"], "left")
     return d.select(
         F.col(cust.key).alias("customer_id"),

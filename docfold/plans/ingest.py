@@ -276,15 +276,16 @@ def change_set(source: dict[str, DataFrame], target: dict[str, DataFrame],
                hierarchy=model.RETAIL) -> DataFrame:
     """Classify each key per entity: insert, update, unchanged or target_only.
 
-    Rows are compared as sets per key (NULL equals NULL). The rows are hash
-    partitioned by key once; both aggregations then run without another shuffle.
+    Rows are compared as sets per key (NULL equals NULL). Both steps are grouped
+    aggregations with map-side partial aggregation, so repeated rows collapse before
+    they are shuffled and a key with many rows never lands in one task whole.
     """
     out = None
     for lv in hierarchy.levels:
         cols = target[lv.name].columns
         s = source[lv.name].select(*cols).withColumn("__s", F.lit(1)).withColumn("__t", F.lit(0))
         t = target[lv.name].select(*cols).withColumn("__s", F.lit(0)).withColumn("__t", F.lit(1))
-        both = s.unionByName(t).where(F.col(lv.key).isNotNull()).repartition(lv.key)
+        both = s.unionByName(t).where(F.col(lv.key).isNotNull())
         per_row = both.groupBy(*cols).agg(F.max("__s").alias("s"), F.max("__t").alias("t"))
         per_key = per_row.groupBy(lv.key).agg(
             F.max("s").alias("in_s"), F.max("t").alias("in_t"), F.min(F.col("s") * F.col("t")).alias("all_both"))

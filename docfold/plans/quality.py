@@ -58,12 +58,12 @@ def childless_parents(customers: DataFrame, orders: DataFrame, items: DataFrame)
 def key_conflicts(frames: dict[str, DataFrame], hierarchy=model.RETAIL) -> DataFrame:
     """Keys occurring in several rows: row count and count of distinct rows.
 
-    Rows are hash partitioned by key once; counting distinct rows and then rows
-    per key reuse that partitioning.
+    Distinct rows are counted first (repeats collapse map-side), then rows per key,
+    again pre-aggregated, so a key or a row repeated very often stays cheap.
     """
     out = None
     for lv in hierarchy.levels:
-        df = frames[lv.name].select(*lv.columns).where(F.col(lv.key).isNotNull()).repartition(lv.key)
+        df = frames[lv.name].select(*lv.columns).where(F.col(lv.key).isNotNull())
         per_row = df.groupBy(*lv.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = (per_row.groupBy(lv.key)
                    .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
@@ -179,7 +179,7 @@ def document_integrity(docs: DataFrame, hierarchy=model.RETAIL) -> DataFrame:
 
 def duplicate_documents(docs: DataFrame, key: str = "customer_id") -> DataFrame:
     """Keys held by several documents: row count and distinct whole documents."""
-    df = docs.where(F.col(key).isNotNull()).repartition(key)
+    df = docs.where(F.col(key).isNotNull())
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return (per_row.groupBy(key)
             .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct"))

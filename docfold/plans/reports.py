@@ -9,8 +9,8 @@ join moves one row per order instead of one per line.
 
 Per-customer ordered computations (previous order, running spend) must survive one
 customer owning a large share of all orders. They are computed in two levels: within
-(customer, day) buckets, and across the buckets of a customer, whose count is bounded
-by the calendar rather than by the data.
+(customer, hour) buckets, and across the bucket summaries of a customer, whose count
+is bounded by the calendar rather than by the data.
 """
 
 from __future__ import annotations
@@ -156,16 +156,17 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def _timed_orders(orders: DataFrame) -> DataFrame:
+    """Orders with their timestamp and an hour bucket that splits a customer's history."""
     o = order_model(orders)
     ts = order_timestamp(F.col("first_date"))
     return o.select("customer_id", "order_id", ts.alias("order_ts"),
-                    F.to_date(ts).alias("__bucket"))
+                    F.date_trunc("hour", ts).alias("__bucket"))
 
 
 def days_between_orders(orders: DataFrame) -> DataFrame:
     """Each order's previous order by the same customer and the days since it.
 
-    Bucketed by (customer, day): the previous order within a bucket comes from a
+    Bucketed by (customer, hour): the previous order within a bucket comes from a
     window over that bucket; the first order of a bucket takes the last order of
     the customer's closest earlier bucket, found in a window over bucket summaries.
     """
@@ -187,7 +188,7 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
 def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order's revenue and the customer's cumulative revenue through it.
 
-    Two-level prefix sum: a running sum within each (customer, day) bucket plus the
+    Two-level prefix sum: a running sum within each (customer, hour) bucket plus the
     total of the customer's earlier buckets.
     """
     o = _timed_orders(orders).join(order_lines(items).select("order_id", "revenue"), "order_id", "left") \
