@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, used to check the Spark jobs on small tables."""
+"""Plain-Python oracles: straightforward implementations used to check the Spark jobs."""
 
 from __future__ import annotations
 
