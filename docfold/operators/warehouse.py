@@ -5,10 +5,15 @@ shared storage. Loads bind columns by name, then narrow values to the declared t
 (double to float, bigint to int); an integer that does not fit fails the load before
 anything is written.
 
-Parquet tables have no MERGE, so an upsert computes the merged table as a join,
-stages it as files under the run's folder, and then overwrites the table from the
-staged copy (a table cannot be overwritten while the same job reads it). The staged
-copy also makes the overwrite restartable.
+A full replacement never deletes the table's files first: the new rows are written
+to a fresh version folder beside the current one, and only when that write has
+succeeded is the table pointed at it (``ALTER TABLE ... SET LOCATION``), a single
+catalog update. A load that fails (an int overflow, a lost job) leaves the table as it
+was, and readers never see a half-written table. Earlier version folders are left for
+the operator's retention policy.
+
+Parquet tables have no MERGE, so an upsert computes the merged table as a join and
+replaces the table with it the same way, reading the old version while writing the new.
 """
 
 from __future__ import annotations
@@ -90,10 +95,27 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                        for f in schema.fields])
 
 
-def _checked_narrowing(src: T.StructType, dst: T.StructType) -> bool:
-    have = {f.name: f.dataType for f in src.fields}
-    return any(isinstance(f.dataType, T.IntegerType) and isinstance(have.get(f.name), (T.LongType, T.DecimalType))
-               for f in dst.fields)
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder holding a table's current data."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}") \
+        .where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
+def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
+    """Write ``rows`` (already in the table's schema) as the table's new version.
+
+    Returns the new version folder; the table points at it only if the write succeeded.
+    """
+    import uuid
+    current = table_location(spark, database, table).rstrip("/")
+    parent, name = current.rsplit("/", 1)
+    base = name.split("__v", 1)[0]
+    version = f"{parent}/{base}__v{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(version)
+    spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(qualified(database, table))
+    return version
 
 
 def table_schema(spark: SparkSession, database: str, table: str) -> T.StructType:
@@ -108,14 +130,10 @@ def overwrite(spark: SparkSession, df: DataFrame, database: str, table: str, *,
     """
     target = table_schema(spark, database, table)
     conformed = conform(df, target)
-    if _checked_narrowing(df.schema, target):
-        # A value that does not fit fails while staging, before the table is touched;
-        # overwriting a table first deletes its files, so it must not fail midway.
-        conformed = _stage(spark, conformed, database, table, "load")
-    writer = conformed.write
     if not only_partitions:
-        writer.insertInto(qualified(database, table), overwrite=True)
+        replace_table_data(spark, conformed, database, table)
         return
+    writer = conformed.write
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -163,12 +181,29 @@ def merge_conflicts(target: DataFrame, source: DataFrame, key: str) -> DataFrame
     return multi.join(tkeys, multi["__k"] == tkeys["__t"], "left_semi")
 
 
+def merge_stats(target: DataFrame, source: DataFrame, key: str):
+    """One pass: target rows matched several times, source rows to insert and to update.
+
+    Source rows are counted per key (map-side) before they meet the distinct target
+    keys, so a source key repeated very often costs one row in the join.
+    """
+    per_key = source.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    tkeys = target.select(F.col(key).alias("__t")).where(F.col("__t").isNotNull()).distinct()
+    hit = per_key.join(tkeys, per_key["__k"] == tkeys["__t"], "left") \
+        .select("__n", F.col("__t").isNotNull().alias("__hit"))
+    return hit.agg(
+        F.count(F.when(F.col("__hit") & (F.col("__n") > 1), 1)).alias("conflicts"),
+        F.coalesce(F.sum(F.when(~F.col("__hit"), F.col("__n"))), F.lit(0)).alias("inserted"),
+        F.coalesce(F.sum(F.when(F.col("__hit"), F.col("__n"))), F.lit(0)).alias("updated"),
+    ).collect()[0]
+
+
 def merged_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """The table after an upsert of ``source`` into ``target`` on ``key``.
 
     Matched target rows take every non-key value of their source row, NULLs
     included; unmatched source rows are added whole; other target rows stay.
-    Assumes no target row is matched by several source rows (see ``merge_conflicts``).
+    Assumes no target row is matched by several source rows (see ``merge_stats``).
     """
     cols = target.columns
     src = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols]) \
@@ -185,26 +220,23 @@ def merged_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, df: DataFrame, database: str, table: str, key: str, *,
-           checked: bool = False) -> MergeCounts:
+           stats=None) -> MergeCounts:
     """Merge ``df`` into a table on ``key``: update matches, insert the rest.
 
     Raises ``MergeConflict`` without touching the table when a target row is
-    matched by several source rows. ``checked`` skips that test when the caller
-    has already run it.
+    matched by several source rows. ``stats`` (from ``merge_stats``) skips the
+    check when the caller has already run it.
     """
     schema = table_schema(spark, database, table)
     source = conform(df, schema)
     target = spark.table(qualified(database, table))
-    if not checked and merge_conflicts(target, source, key).take(1):
+    if stats is None:
+        stats = merge_stats(target, source, key)
+    if stats["conflicts"]:
         raise MergeConflict(f"{table}: a target row matches several source rows on {key}")
-    tkeys = target.select(F.col(key).alias("__t")).where(F.col("__t").isNotNull()).distinct()
-    stats = (source.join(tkeys, source[key] == tkeys["__t"], "left")
-             .agg(F.count(F.when(F.col("__t").isNull(), 1)).alias("ins"),
-                  F.count(F.when(F.col("__t").isNotNull(), 1)).alias("upd")))
-    row = stats.collect()[0]
-    staged = _stage(spark, merged_rows(target, source, key), database, table, "merge")
-    staged.write.insertInto(qualified(database, table), overwrite=True)
-    return MergeCounts(inserted=row["ins"], updated=row["upd"])
+    replace_table_data(spark, merged_rows(target, source, key).select(*schema.fieldNames()),
+                       database, table)
+    return MergeCounts(inserted=int(stats["inserted"]), updated=int(stats["updated"]))
 
 
 def tagged_union(frames: dict[str, DataFrame], schemas: dict[str, T.StructType]) -> DataFrame:

@@ -123,13 +123,15 @@ def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.
             result.counts[("split", entity)] = obs.get["n"]
     elif mode == "upsert":
         conformed = {e: wh.conform(df, targets[e]) for e, df in split.items()}
+        stats = {}
         for entity, rows in conformed.items():
             target = spark.table(wh.qualified(database, entity))
-            if wh.merge_conflicts(target, rows, keys[entity]).take(1):
+            stats[entity] = wh.merge_stats(target, rows, keys[entity])
+            if stats[entity]["conflicts"]:
                 raise wh.MergeConflict(
                     f"{entity}: a target row matches several source rows on {keys[entity]}")
         for entity, rows in conformed.items():
-            counts = wh.upsert(spark, rows, database, entity, keys[entity], checked=True)
+            counts = wh.upsert(spark, rows, database, entity, keys[entity], stats=stats[entity])
             result.counts[("inserted", entity)] = counts.inserted
             result.counts[("updated", entity)] = counts.updated
     else:
