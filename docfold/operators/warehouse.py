@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,7 +70,7 @@ def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> Da
         "table_name", "column_name", "position", "data_type", "n_rows")
 
 
-def narrow(col: F.Column, src: T.DataType, dst: T.DataType, name: str) -> F.Column:
+def narrow(col: Column, src: T.DataType, dst: T.DataType, name: str) -> Column:
     """Cast to the table type; integers out of range raise instead of wrapping."""
     if isinstance(dst, T.IntegerType) and isinstance(src, (T.LongType, T.DecimalType)):
         ok = col.isNull() | col.between(INT_MIN, INT_MAX)
@@ -95,6 +95,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                        for f in schema.fields])
 
 
+def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table, database) if c.isPartition]
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     """The folder holding a table's current data."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}") \
@@ -130,10 +134,14 @@ def overwrite(spark: SparkSession, df: DataFrame, database: str, table: str, *,
     """
     target = table_schema(spark, database, table)
     conformed = conform(df, target)
-    if not only_partitions:
+    if not only_partitions and not partition_columns(spark, database, table):
         replace_table_data(spark, conformed, database, table)
         return
     writer = conformed.write
+    if not only_partitions:
+        # Partitioned tables keep their layout: Spark replaces their partitions.
+        writer.insertInto(qualified(database, table), overwrite=True)
+        return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
