@@ -96,7 +96,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table, database) if c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
