@@ -7,7 +7,8 @@ components of these links.
 The links are never expanded into pairs of ids (a popular e-mail would make that
 quadratic). Instead every id is a member of its link groups, and components are
 found by min-label propagation over that bipartite graph: each round, a group takes
-the smallest label of its members and each id the smallest label of its groups.
+the smallest label of its members, each id the smallest label of its groups, and then
+the label of its label (pointer jumping), so long chains converge in few rounds.
 Every round is one pair of grouped aggregations whose partial aggregation absorbs
 hot groups. Labels are checkpointed to the shared checkpoint folder each round, so
 the lineage stays short and a lost executor never forces a replay of earlier rounds.
@@ -49,10 +50,16 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, *, max_rounds
                      .groupBy("link").agg(F.min("label").alias("glabel")))
         offered = (members.join(group_min, "link")
                    .groupBy("customer_id").agg(F.min("glabel").alias("offer")))
-        step = labels.join(offered, "customer_id", "left").select(
+        proposed = labels.join(offered, "customer_id", "left").select(
+            "customer_id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"))
+        # Pointer jumping: a node also takes the label of its label, which halves
+        # the remaining distance each round instead of moving one hop.
+        hop = proposed.select(F.col("customer_id").alias("__via"), F.col("label").alias("__far"))
+        step = proposed.join(hop, proposed["label"] == hop["__via"], "left").select(
             "customer_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
+            F.least("label", F.coalesce("__far", "label")).alias("label"),
+            (F.least("label", F.coalesce("__far", "label")) < F.col("old")).alias("changed"))
         step = cut_lineage(step)
         moved = step.where("changed").limit(1).count()
         labels = step.select("customer_id", "label")

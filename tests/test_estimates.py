@@ -115,3 +115,16 @@ def test_null_profile_matches_python(spark, folder):
             nulls = sum(r[col] is None for r in rows)
             nans = sum(isinstance(r[col], float) and math.isnan(r[col]) for r in rows)
             assert got[(table, col)] == (len(rows), nulls, nans), (table, col)
+
+
+def test_identity_chain_collapses_to_its_smallest_id(spark):
+    # Made-up customers for the test, linked into one chain: 1-2 and 3-4 share an
+    # e-mail, 2-3 and 4-5 share street and zip code, and so on.
+    n = 40
+    rows = [(i, "x", "y", f"e{(i + 1) // 2}@example.com", "p", f"{i // 2} Road", "c", "s",
+             f"{i // 2:05d}") for i in range(1, n + 1)]
+    schema = ("customer_id bigint, customer_fname string, customer_lname string, customer_email string, "
+              "customer_password string, customer_street string, customer_city string, "
+              "customer_state string, customer_zipcode string")
+    got = identity.identity_clusters(spark.createDataFrame(rows, schema)).collect()
+    assert {(r[1], r[2]) for r in got} == {(1, n)}
