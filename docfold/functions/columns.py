@@ -37,10 +37,6 @@ def all_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, [c.isNull() for c in cols])
 
 
-def any_null(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
-
-
 def is_nan_safe(c: Column, dtype: T.DataType) -> Column:
     """True for a floating NaN, False otherwise (NULL counts as not NaN)."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -62,9 +58,14 @@ def size_or_null(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.size(c))
 
 
+def trim_space(c: Column) -> Column:
+    """Remove surrounding white space of any kind (not only the space character)."""
+    return F.regexp_replace(c, _EDGE_SPACE, "")
+
+
 def normalize_text(c: Column) -> Column:
     """Trim surrounding white space and lower-case; empty results become NULL."""
-    v = F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
+    v = F.lower(trim_space(c))
     return F.when(v == "", F.lit(None)).otherwise(v)
 
 

@@ -13,11 +13,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfold.functions.columns import no_null_or_nan, size_or_null
+from docfold.functions.columns import is_nan_safe, no_null_or_nan, size_or_null
 from docfold.model import Hierarchy, RETAIL
 
 DROP_MODES = ("any", "all", "none")
@@ -95,13 +97,9 @@ def drop_rows(df: DataFrame, how: str = "any") -> DataFrame:
     if how == "any":
         return df.where(no_null_or_nan(df.schema))
     if how == "all":
-        from docfold.functions.columns import is_nan_safe
-        conds = [F.col(f.name).isNotNull() & ~is_nan_safe(F.col(f.name), f.dataType)
-                 for f in df.schema.fields]
-        keep = conds[0]
-        for c in conds[1:]:
-            keep = keep | c
-        return df.where(keep)
+        has_value = [F.col(f.name).isNotNull() & ~is_nan_safe(F.col(f.name), f.dataType)
+                     for f in df.schema.fields]
+        return df.where(reduce(lambda a, b: a | b, has_value))
     raise ValueError(f"how must be one of {DROP_MODES}")
 
 

@@ -23,14 +23,17 @@ from docfold.operators.nest import nest_tables
 from docfold.operators.unnest import document_rows
 from docfold.sources import parquet_files, tables as tbl
 
-# Output types of the flat document rows.
-FLAT_TYPES = {"n_orders": "int", "order_pos": "int", "n_items": "int", "item_pos": "int"}
+# Types of the flat document rows: sizes and positions int, fields as declared.
+FLAT_TYPES = {
+    **{f.name: f.dataType for s in model.RETAIL.schemas.values() for f in s.fields},
+    "n_orders": "int", "order_pos": "int", "n_items": "int", "item_pos": "int",
+}
 
 
 @dataclass
 class ConsolidateResult:
     path: str
-    counts: dict[str, int]
+    counts: dict[tuple[str, str], int]
 
     def counts_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(stage, entity, n) for (stage, entity), n in self.counts.items()]

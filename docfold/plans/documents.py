@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold import runtime
-from docfold.functions.columns import all_null, sha256_hex
+from docfold.functions.columns import all_null, sha256_hex, trim_space
 from docfold.model import Hierarchy, Level, RETAIL
 from docfold.operators import warehouse as wh
 from docfold.operators.joins import left_join, left_join_chain
@@ -26,9 +26,6 @@ from docfold.operators.unnest import (document_rows, explode_children, flatten_d
 from docfold.plans.consolidate import FLAT_TYPES
 from docfold.sources import tables as tbl
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-
 def history_digest(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL) -> DataFrame:
     """Per consolidated document: order and item counts, ordered ids, total quantity.
 
@@ -116,7 +113,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     """
     email = F.col("customer_email")
     pseudo = F.when(email.isNull(), F.lit(None).cast("string")).otherwise(
-        sha256_hex(F.lower(F.regexp_replace(email, _EDGE_SPACE, ""))))
+        sha256_hex(F.lower(trim_space(email))))
     return docs.drop("customer_password").withColumn("customer_email", pseudo)
 
 

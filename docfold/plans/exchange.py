@@ -12,16 +12,10 @@ from pyspark.sql import functions as F
 
 from docfold import model, runtime
 from docfold.operators.unnest import document_rows
+from docfold.plans.consolidate import FLAT_TYPES
 from docfold.sources import json_files, parquet_files
 from docfold.sources import tables as tbl
 
-# Types of the flat document rows: sizes and positions int, fields as declared.
-DOC_ROW_TYPES = {
-    **{f.name: f.dataType for s in model.RETAIL.schemas.values() for f in s.fields},
-    "n_orders": "int", "order_pos": "int", "n_items": "int", "item_pos": "int",
-}
-
-
 def json_lines_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as JSON lines over ``path`` and read it back with inference.
 
@@ -36,14 +30,14 @@ def json_array_round_trip(spark: SparkSession, docs: DataFrame, path: str) -> Da
     """Write documents as multi-line JSON array files and read them back, flat."""
     json_files.write_json_arrays(docs, path)
     back = json_files.read_json_arrays(spark, path)
-    return document_rows(back, model.RETAIL, outer=True, types=DOC_ROW_TYPES)
+    return document_rows(back, model.RETAIL, outer=True, types=FLAT_TYPES)
 
 
 def parquet_round_trip(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Write documents as Parquet over ``path`` (replacing it) and read them back, flat."""
     parquet_files.write_documents(docs, path)
     back = parquet_files.read_documents(spark, path)
-    return document_rows(back, model.RETAIL, outer=True, types=DOC_ROW_TYPES)
+    return document_rows(back, model.RETAIL, outer=True, types=FLAT_TYPES)
 
 
 def run_json_multiline_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

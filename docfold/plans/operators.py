@@ -15,7 +15,7 @@ from docfold.operators import warehouse as wh
 from docfold.operators.joins import left_join_chain
 from docfold.operators.nest import nest_tables, pack
 from docfold.operators.unnest import document_rows, flatten_documents
-from docfold.plans.exchange import DOC_ROW_TYPES
+from docfold.plans.consolidate import FLAT_TYPES
 from docfold.sources import parquet_files
 from docfold.sources import tables as tbl
 
@@ -23,7 +23,7 @@ from docfold.sources import tables as tbl
 def run_parquet_nested_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The received documents read as Parquet, rendered as flat rows."""
     docs = parquet_files.read_documents(spark, f"{tables_dir.rstrip('/')}/{model.DOCUMENTS_TABLE}.parquet")
-    return document_rows(docs, model.RETAIL, outer=True, types=DOC_ROW_TYPES)
+    return document_rows(docs, model.RETAIL, outer=True, types=FLAT_TYPES)
 
 
 def run_parquet_overwrite_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def run_parquet_overwrite_sink(spark: SparkSession, tables_dir: str) -> DataFram
     parquet_files.write_documents(docs, folder)
     parquet_files.write_documents(docs, folder)
     return document_rows(parquet_files.read_documents(spark, folder), model.RETAIL, outer=True,
-                         types=DOC_ROW_TYPES)
+                         types=FLAT_TYPES)
 
 
 def run_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

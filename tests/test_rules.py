@@ -12,7 +12,7 @@ from docfold.model import Hierarchy, Level
 from docfold.operators import warehouse as wh
 from docfold.operators.joins import left_join_chain, parent_child_join
 from docfold.operators.nest import nest_items, nest_orders, nest_tables
-from docfold.operators.unnest import (document_rows, drop_rows, flatten_documents, split_documents,
+from docfold.operators.unnest import (document_rows, flatten_documents, split_documents,
                                       split_entities)
 from docfold.plans import ingest as ing
 from docfold.sources import json_files
