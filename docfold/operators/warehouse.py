@@ -39,18 +39,25 @@ def qualified(database: str, table: str) -> str:
 
 def provision(spark: SparkSession, database: str, location: str,
               schemas: dict[str, T.StructType] = WAREHOUSE_SCHEMAS, *,
-              partition_by: tuple[str, ...] = ()) -> None:
+              partition_by: tuple[str, ...] = (), bucket_by: dict[str, str] | None = None,
+              buckets: int | None = None) -> None:
     """Drop ``database`` with all its tables if present, then create it empty.
 
-    Each table is created from its schema (and optional partition columns) as a
-    Parquet table under ``location``.
+    Each table is created from its schema as a Parquet table under ``location``,
+    optionally partitioned, or bucketed and sorted by its key (``bucket_by`` maps a
+    table to its key column). A bucketed table is read already hash-partitioned by
+    its key, so merges and anti joins on the key shuffle only the other side.
     """
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     spark.sql(f"CREATE DATABASE `{database}` LOCATION '{location}'")
     for table, schema in schemas.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {qualified(database, table)} ({cols}) USING parquet{parts}")
+        layout = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        key = (bucket_by or {}).get(table)
+        if key:
+            n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            layout += f" CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n} BUCKETS"
+        spark.sql(f"CREATE TABLE {qualified(database, table)} ({cols}) USING parquet{layout}")
 
 
 def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
@@ -99,11 +106,23 @@ def partition_columns(spark: SparkSession, database: str, table: str) -> list[st
     return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
 
+def _table_details(spark: SparkSession, database: str, table: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}") \
+        .where(F.col("col_name").isin("Location", "Num Buckets", "Bucket Columns", "Sort Columns")) \
+        .collect()
+    return {r["col_name"]: r["data_type"] for r in rows}
+
+
+def _column_list(text: str | None) -> list[str]:
+    """Column names from a catalog listing such as "[`a`, `b`]"."""
+    if not text:
+        return []
+    return [c.strip().strip("`") for c in text.strip("[]").split(",") if c.strip()]
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     """The folder holding a table's current data."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}") \
-        .where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
+    return _table_details(spark, database, table)["Location"]
 
 
 def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
@@ -112,11 +131,24 @@ def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, tabl
     Returns the new version folder; the table points at it only if the write succeeded.
     """
     import uuid
-    current = table_location(spark, database, table).rstrip("/")
+    details = _table_details(spark, database, table)
+    current = details["Location"].rstrip("/")
     parent, name = current.rsplit("/", 1)
     base = name.split("__v", 1)[0]
-    version = f"{parent}/{base}__v{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(version)
+    tag = uuid.uuid4().hex[:12]
+    version = f"{parent}/{base}__v{tag}"
+    bucket_cols = _column_list(details.get("Bucket Columns"))
+    if bucket_cols:
+        # Bucketed files are written through a catalog entry of the same layout;
+        # the entry is dropped afterwards (the files stay, it is external).
+        stage = qualified(database, f"{base}__stage_{tag}")
+        (rows.write.format("parquet").option("path", version)
+         .bucketBy(int(details["Num Buckets"]), *bucket_cols)
+         .sortBy(*_column_list(details.get("Sort Columns")) or bucket_cols)
+         .saveAsTable(stage))
+        spark.sql(f"DROP TABLE {stage}")
+    else:
+        rows.write.mode("errorifexists").parquet(version)
     spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{version}'")
     spark.catalog.refreshTable(qualified(database, table))
     return version

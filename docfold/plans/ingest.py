@@ -149,10 +149,15 @@ def warehouse_contents(spark: SparkSession, database: str,
     return wh.tagged_union(frames, schemas)
 
 
-def new_warehouse(spark: SparkSession, purpose: str) -> str:
-    """Provision an empty warehouse database in a fresh shared folder."""
+def new_warehouse(spark: SparkSession, purpose: str, *, buckets: int | None = None) -> str:
+    """Provision an empty warehouse database in a fresh shared folder.
+
+    Each table is bucketed by its key (as many buckets as shuffle partitions unless
+    ``buckets`` says otherwise), so upserts and key lookups read it co-partitioned.
+    """
     db = runtime.unique_name(f"wh_{purpose}")
-    wh.provision(spark, db, runtime.run_folder(spark, f"warehouse-{purpose}"))
+    wh.provision(spark, db, runtime.run_folder(spark, f"warehouse-{purpose}"),
+                 bucket_by={lv.name: lv.key for lv in model.RETAIL.levels}, buckets=buckets)
     return db
 
 

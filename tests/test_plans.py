@@ -54,3 +54,20 @@ def test_digest_shuffles_no_item_payload(spark, data_root):
     plan = _formatted(documents.run_customer_history_digest(spark, str(data_root / "sf0.01")))
     item_reads = [p.split("\n")[0] for p in plan.split("ReadSchema:")[1:] if "order_item" in p.split("\n")[0]]
     assert item_reads and all("order_item_product_price" not in r for r in item_reads)
+
+
+def test_merge_reads_the_bucketed_table_without_shuffling_it(spark, data_root):
+    from docfold.operators import warehouse as wh
+    from docfold.plans import ingest
+    folder = str(data_root / "sf0.01")
+    db = ingest.new_warehouse(spark, "plan")
+    wh.overwrite(spark, tbl.read_warehouse_snapshot(spark, folder)["orders"], db, "orders")
+    source = ingest.load_rows(tbl.read_documents_table(spark, folder))["orders"]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _formatted(wh.merged_rows(spark.table(wh.qualified(db, "orders")), source, "order_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    scans = [p for p in plan.split("\n(") if p.split(")", 1)[1].strip().startswith("Scan parquet spark_catalog")]
+    assert scans and all("Bucketed: true" in p for p in scans)
