@@ -140,10 +140,13 @@ def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, tabl
     bucket_cols = _column_list(details.get("Bucket Columns"))
     if bucket_cols:
         # Bucketed files are written through a catalog entry of the same layout;
-        # the entry is dropped afterwards (the files stay, it is external).
+        # the entry is dropped afterwards (the files stay, it is external). Rows
+        # hash-partitioned like the buckets give one file per bucket; for rows that
+        # already are (a merge joined on the key), Spark drops the repartition.
+        n = int(details["Num Buckets"])
         stage = qualified(database, f"{base}__stage_{tag}")
-        (rows.write.format("parquet").option("path", version)
-         .bucketBy(int(details["Num Buckets"]), *bucket_cols)
+        (rows.repartition(n, *bucket_cols).write.format("parquet").option("path", version)
+         .bucketBy(n, *bucket_cols)
          .sortBy(*_column_list(details.get("Sort Columns")) or bucket_cols)
          .saveAsTable(stage))
         spark.sql(f"DROP TABLE {stage}")

@@ -149,15 +149,20 @@ def warehouse_contents(spark: SparkSession, database: str,
     return wh.tagged_union(frames, schemas)
 
 
-def new_warehouse(spark: SparkSession, purpose: str, *, buckets: int | None = None) -> str:
+def new_warehouse(spark: SparkSession, purpose: str, *, bucketed: bool = False,
+                  buckets: int | None = None) -> str:
     """Provision an empty warehouse database in a fresh shared folder.
 
-    Each table is bucketed by its key (as many buckets as shuffle partitions unless
-    ``buckets`` says otherwise), so upserts and key lookups read it co-partitioned.
+    With ``bucketed``, each table is bucketed and sorted by its key (as many buckets
+    as shuffle partitions unless ``buckets`` says otherwise): merges and anti joins on
+    the key then read the table co-partitioned instead of shuffling it, at the price
+    of hash-partitioning each full load by key. Tables that are only ever replaced
+    whole gain nothing from it.
     """
     db = runtime.unique_name(f"wh_{purpose}")
+    bucket_by = {lv.name: lv.key for lv in model.RETAIL.levels} if bucketed else None
     wh.provision(spark, db, runtime.run_folder(spark, f"warehouse-{purpose}"),
-                 bucket_by={lv.name: lv.key for lv in model.RETAIL.levels}, buckets=buckets)
+                 bucket_by=bucket_by, buckets=buckets)
     return db
 
 
@@ -180,7 +185,7 @@ def run_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     When a target row matches several source rows the merge is refused and the
     tables keep their current rows.
     """
-    db = new_warehouse(spark, "upsert")
+    db = new_warehouse(spark, "upsert", bucketed=True)
     seed_warehouse(spark, db, tbl.read_warehouse_snapshot(spark, tables_dir))
     try:
         ingest(spark, tbl.read_documents_table(spark, tables_dir), db, mode="upsert")
@@ -190,7 +195,7 @@ def run_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert_one(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    db = new_warehouse(spark, f"upsert_{entity}")
+    db = new_warehouse(spark, f"upsert_{entity}", bucketed=True)
     current = tbl.read_warehouse_snapshot(spark, tables_dir)
     wh.overwrite(spark, current[entity], db, entity)
     source = load_rows(tbl.read_documents_table(spark, tables_dir))[entity]
@@ -222,7 +227,7 @@ def run_append_new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     The append runs twice; the second run adds nothing, as a rerun must not.
     """
     from docfold.operators.unnest import drop_rows
-    db = new_warehouse(spark, "append")
+    db = new_warehouse(spark, "append", bucketed=True)
     wh.overwrite(spark, tbl.read_warehouse_snapshot(spark, tables_dir)["orders"], db, "orders")
     source = drop_rows(tbl.read_dumps(spark, tables_dir)["orders"], "any").distinct()
     for _ in range(2):

@@ -60,7 +60,7 @@ def test_merge_reads_the_bucketed_table_without_shuffling_it(spark, data_root):
     from docfold.operators import warehouse as wh
     from docfold.plans import ingest
     folder = str(data_root / "sf0.01")
-    db = ingest.new_warehouse(spark, "plan")
+    db = ingest.new_warehouse(spark, "plan", bucketed=True)
     wh.overwrite(spark, tbl.read_warehouse_snapshot(spark, folder)["orders"], db, "orders")
     source = ingest.load_rows(tbl.read_documents_table(spark, folder))["orders"]
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
