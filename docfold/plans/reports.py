@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold.functions.columns import month_of, order_day, order_timestamp
+from docfold.runtime import cut_lineage
 from docfold.sources import tables as tbl
 
 # Order statuses with their own pivot column, in column order.
@@ -236,9 +237,11 @@ def product_pair_counts(orders: DataFrame, items: DataFrame, top: int = 100) ->
     to such products before pairs are formed.
     """
     lines = known_lines(orders, items)
-    basket = lines.select(F.col("order_item_order_id").alias("oid"),
-                          F.col("order_item_product_id").alias("pid")) \
-        .where(F.col("pid").isNotNull()).distinct()
+    # The baskets feed three steps; checkpointing them to the shared folder computes
+    # the join and de-duplication once and cuts the lineage.
+    basket = cut_lineage(lines.select(F.col("order_item_order_id").alias("oid"),
+                                      F.col("order_item_product_id").alias("pid"))
+                         .where(F.col("pid").isNotNull()).distinct())
     freq = basket.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
     # A small candidate set: the most frequent products; the pairs among them
     # bound the top-th count from below.
