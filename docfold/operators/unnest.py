@@ -131,6 +131,20 @@ def level_rows(docs: DataFrame, hierarchy: Hierarchy, depth: int) -> DataFrame:
     return cur.select(F.inline(zipped)).select(*lv.columns)
 
 
+def level_schema(docs_schema: T.StructType, hierarchy, depth: int) -> T.StructType | None:
+    """The struct type of level ``depth``'s elements inside the documents."""
+    st = docs_schema
+    for d in range(1, depth + 1):
+        name = hierarchy.levels[d].array
+        if name not in st.fieldNames():
+            return None
+        dt = st[name].dataType
+        if not isinstance(dt, T.ArrayType) or not isinstance(dt.elementType, T.StructType):
+            return None
+        st = dt.elementType
+    return st
+
+
 def split_documents(docs: DataFrame, hierarchy: Hierarchy = RETAIL, *,
                     drop: str = "any") -> dict[str, DataFrame]:
     """Distinct rows per level, read level by level from the documents.

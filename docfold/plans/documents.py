@@ -21,11 +21,13 @@ from docfold.model import Hierarchy, Level, RETAIL
 from docfold.operators import warehouse as wh
 from docfold.operators.joins import left_join, left_join_chain
 from docfold.operators.nest import nest_items, nest_orders, nest_tables
+from docfold.operators.ranking import top_k
 from docfold.operators.unnest import (document_rows, explode_children, flatten_documents,
-                                      split_documents, split_entities)
+                                      level_schema, split_documents, split_entities)
 from docfold.plans.consolidate import FLAT_TYPES
 from docfold.sources import tables as tbl
 
+
 def history_digest(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL) -> DataFrame:
     """Per consolidated document: order and item counts, ordered ids, total quantity.
 
@@ -78,15 +80,8 @@ def largest_documents(docs: DataFrame, top: int = 20, hierarchy: Hierarchy = RET
                                    n_orders.cast("bigint").alias("n_orders")).alias("s"))
     best = per_row.groupBy("customer_id").agg(F.max("s").alias("s")) \
         .select("customer_id", "s.n_items", "s.n_orders")
-    top_rows = best.orderBy(F.col("n_items").desc(), F.col("customer_id").asc()).limit(top)
-    # ``top_rows`` holds at most ``top`` rows, so one window partition is fine here.
-    rank = F.row_number().over(_window_all(F.col("n_items").desc(), F.col("customer_id").asc()))
-    return top_rows.select(rank.cast("int").alias("rank"), "customer_id", "n_orders", "n_items")
-
-
-def _window_all(*order):
-    from pyspark.sql import Window
-    return Window.orderBy(*order)
+    return top_k(best, [F.col("n_items").desc(), F.col("customer_id").asc()], top,
+                 ["customer_id", "n_orders", "n_items"])
 
 
 def documents_with_product(docs: DataFrame, product_id: int = 1365,
@@ -130,7 +125,6 @@ def unnest_hierarchy(spark: SparkSession, docs: DataFrame, hierarchy: Hierarchy,
     Each level's table is created from the field types found in the documents,
     loaded by overwrite, and returned stacked and tagged by level name.
     """
-    from docfold.plans.ingest import level_schema
     schemas = {}
     for depth, lv in enumerate(hierarchy.levels):
         st = level_schema(docs.schema, hierarchy, depth)

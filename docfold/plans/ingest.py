@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from docfold import model, runtime
 from docfold.operators import warehouse as wh
-from docfold.operators.unnest import split_documents
+from docfold.operators.unnest import level_schema, split_documents
 from docfold.sources import tables as tbl
 
 # Implicit narrowing a load accepts: (document type, table type).
@@ -30,20 +30,6 @@ NARROWING = {("bigint", "int"), ("double", "float")}
 ENTITY_TABLES = ("customers", "orders", "order_items")
 
 
-def level_schema(docs_schema: T.StructType, hierarchy, depth: int) -> T.StructType | None:
-    """The struct type of level ``depth``'s elements inside the documents."""
-    st = docs_schema
-    for d in range(1, depth + 1):
-        name = hierarchy.levels[d].array
-        if name not in st.fieldNames():
-            return None
-        dt = st[name].dataType
-        if not isinstance(dt, T.ArrayType) or not isinstance(dt.elementType, T.StructType):
-            return None
-        st = dt.elementType
-    return st
-
-
 def schema_check(docs_schema: T.StructType, hierarchy=model.RETAIL,
                  targets: dict[str, T.StructType] = model.WAREHOUSE_SCHEMAS) -> list[tuple]:
     """(table, column, expected, found, status) for every target column.

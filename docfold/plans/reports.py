@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold.functions.columns import month_of, order_day, order_timestamp
+from docfold.operators.ranking import top_k
 from docfold.runtime import cut_lineage
 from docfold.sources import tables as tbl
 
@@ -80,8 +81,8 @@ def top_customers_by_revenue(orders: DataFrame, items: DataFrame, top: int = 100
     f = order_facts(orders, items)
     per = f.groupBy("customer_id").agg(F.round(F.sum("revenue"), 2).alias("revenue"),
                                        F.count(F.lit(1)).alias("n_orders"))
-    return _ranked(per, [F.col("revenue").desc(), F.col("customer_id").asc_nulls_first()], top,
-                   ["customer_id", "revenue", "n_orders"])
+    return top_k(per, [F.col("revenue").desc(), F.col("customer_id").asc_nulls_first()], top,
+                 ["customer_id", "revenue", "n_orders"])
 
 
 def top_products_by_units(orders: DataFrame, items: DataFrame, top: int = 100) -> DataFrame:
@@ -90,18 +91,8 @@ def top_products_by_units(orders: DataFrame, items: DataFrame, top: int = 100) -
         F.sum("order_item_quantity").cast("bigint").alias("units"),
         F.countDistinct("order_item_order_id").alias("n_orders"),
         F.round(F.sum(F.col("order_item_subtotal").cast("double")), 2).alias("revenue"))
-    return _ranked(per, [F.col("units").desc(), F.col("product_id").asc_nulls_first()], top,
-                   ["product_id", "units", "n_orders", "revenue"])
-
-
-def _ranked(df: DataFrame, order, top: int, cols) -> DataFrame:
-    """The first ``top`` rows in ``order`` with a 1-based rank.
-
-    ``limit`` after ``orderBy`` is a per-partition top-k; only the few surviving
-    rows reach the single window partition that numbers them.
-    """
-    head = df.orderBy(*order).limit(top)
-    return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
+    return top_k(per, [F.col("units").desc(), F.col("product_id").asc_nulls_first()], top,
+                 ["product_id", "units", "n_orders", "revenue"])
 
 
 def customer_order_summary(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -254,7 +245,7 @@ def product_pair_counts(orders: DataFrame, items: DataFrame, top: int = 100) ->
     keep = freq.where(F.col("n") >= bound).select("pid")
     pairs = _pairs(basket.join(keep, "pid"))
     order = [F.col("n_orders").desc(), F.col("product_a").asc(), F.col("product_b").asc()]
-    return _ranked(pairs, order, top, ["product_a", "product_b", "n_orders"])
+    return top_k(pairs, order, top, ["product_a", "product_b", "n_orders"])
 
 
 def _pairs(basket: DataFrame) -> DataFrame:
