@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict:
+    """Run one command; returns the counts it printed, keyed by (stage, entity)."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"docfold-{args.command}").getOrCreate()
     from docfold import model

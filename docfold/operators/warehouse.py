@@ -34,6 +34,7 @@ class MergeConflict(RuntimeError):
 
 
 def qualified(database: str, table: str) -> str:
+    """A quoted database.table name for SQL and the catalog."""
     return f"`{database}`.`{table}`"
 
 
@@ -103,6 +104,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
+    """Names of the table's partition columns (empty when unpartitioned)."""
     return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
 
@@ -158,6 +160,7 @@ def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, tabl
 
 
 def table_schema(spark: SparkSession, database: str, table: str) -> T.StructType:
+    """The declared columns and types of a table."""
     return spark.table(qualified(database, table)).schema
 
 
@@ -205,6 +208,8 @@ def append_new(spark: SparkSession, df: DataFrame, database: str, table: str,
 
 @dataclass
 class MergeCounts:
+    """Source rows an upsert inserted and source rows that updated a target row."""
+
     inserted: int
     updated: int
 

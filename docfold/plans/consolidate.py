@@ -32,6 +32,8 @@ FLAT_TYPES = {
 
 @dataclass
 class ConsolidateResult:
+    """Where the documents went and the row counts observed while writing them."""
+
     path: str
     counts: dict[tuple[str, str], int]
 

@@ -78,6 +78,8 @@ def load_rows(docs: DataFrame, hierarchy=model.RETAIL,
 
 @dataclass
 class IngestResult:
+    """The loaded database and row counts per (stage, entity)."""
+
     database: str
     counts: dict = field(default_factory=dict)
 

@@ -63,6 +63,7 @@ def known_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def daily_order_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order day: orders, lines, distinct customers and revenue."""
     f = order_facts(orders, items)
     return f.groupBy(F.col("day").alias("order_day")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("n_lines").cast("bigint").alias("n_lines"),
@@ -78,6 +79,7 @@ def monthly_revenue_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def top_customers_by_revenue(orders: DataFrame, items: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` customers by revenue (rounded to cents), ties by customer id."""
     f = order_facts(orders, items)
     per = f.groupBy("customer_id").agg(F.round(F.sum("revenue"), 2).alias("revenue"),
                                        F.count(F.lit(1)).alias("n_orders"))
@@ -86,6 +88,7 @@ def top_customers_by_revenue(orders: DataFrame, items: DataFrame, top: int = 100
 
 
 def top_products_by_units(orders: DataFrame, items: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` products by units sold, with distinct orders and revenue."""
     lines = known_lines(orders, items)
     per = lines.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
         F.sum("order_item_quantity").cast("bigint").alias("units"),
@@ -96,6 +99,7 @@ def top_products_by_units(orders: DataFrame, items: DataFrame, top: int = 100) -
 
 
 def customer_order_summary(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per warehouse customer: orders, lines, revenue, first and last order day."""
     f = order_facts(orders, items)
     per = f.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("n_lines").cast("bigint").alias("n_lines"),
@@ -122,6 +126,7 @@ def revenue_rollup_by_state_city(customers: DataFrame, orders: DataFrame, items:
 
 
 def basket_size_histogram(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders counted by their number of lines (0 for orders without lines)."""
     f = order_facts(orders, items)
     return f.groupBy("n_lines").agg(F.count(F.lit(1)).alias("n_orders"))
 
@@ -212,6 +217,7 @@ def status_by_month_pivot(orders: DataFrame) -> DataFrame:
 
 
 def product_monthly_price_range(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per product and month: lines, lowest, highest and mean unit price."""
     lines = known_lines(orders, items).withColumn("month", month_of(F.col("day").cast("string")))
     price = F.col("order_item_product_price")
     return lines.groupBy(F.col("order_item_product_id").alias("product_id"), "month").agg(
