@@ -32,6 +32,17 @@ def placeholder(dtype: T.StructType) -> Column:
     return F.struct(*fields)
 
 
+def has_map(dtype: T.DataType) -> bool:
+    """True when a type holds a map anywhere; maps cannot be sorted or set-compared."""
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.StructType):
+        return any(has_map(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return has_map(dtype.elementType)
+    return False
+
+
 def all_null(cols: list[Column]) -> Column:
     """True when every column is NULL."""
     return reduce(lambda a, b: a & b, [c.isNull() for c in cols])

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfold.functions.columns import placeholder
+from docfold.functions.columns import has_map, placeholder
 from docfold.model import Hierarchy, RETAIL
+from docfold.operators.unnest import distinct_rows
 
 CHILDLESS_MODES = ("placeholder", "empty", "null")
 
@@ -32,13 +33,24 @@ def pack(columns, name: str) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns]).alias(name)
 
 
-def sorted_collect(element: Column, sort_key: Column) -> Column:
+def sorted_collect(element: Column, sort_key: Column, element_type: T.DataType | None = None) -> Column:
     """Collect ``element`` values into an array ordered by ``sort_key`` (NULL first).
 
-    Ties on the key fall back to comparing the whole element.
+    Ties on the key fall back to comparing the whole element. Elements holding maps
+    are not orderable; they are sorted with a comparator on the key and then on the
+    element's JSON text.
     """
-    tagged = F.collect_list(F.struct(sort_key.alias("k"), element.alias("v")))
-    return F.transform(F.sort_array(tagged), lambda x: x["v"])
+    if element_type is None or not has_map(element_type):
+        tagged = F.collect_list(F.struct(sort_key.alias("k"), element.alias("v")))
+        return F.transform(F.sort_array(tagged), lambda x: x["v"])
+    tagged = F.collect_list(F.struct(sort_key.alias("k"), F.to_json(element).alias("t"), element.alias("v")))
+
+    def before(a, b):
+        return F.when(a["k"].isNull() & b["k"].isNotNull(), -1) \
+            .when(a["k"].isNotNull() & b["k"].isNull(), 1) \
+            .when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1) \
+            .when(a["t"] < b["t"], -1).when(a["t"] > b["t"], 1).otherwise(0)
+    return F.transform(F.array_sort(tagged, before), lambda x: x["v"])
 
 
 def fill_childless(arr: Column, element_type: T.StructType, childless: str) -> Column:
@@ -69,7 +81,7 @@ def nest_tables(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL, *,
         rows = tables[lv.name].select(*lv.columns)
         if lv.name in distinct_levels:
             # Partial aggregation collapses repeated rows before they are shuffled.
-            rows = rows.distinct()
+            rows = distinct_rows(rows)
         payload = [F.col(c) for c in lv.columns]
         if children is not None:
             arrays, child_lv = children
@@ -81,9 +93,10 @@ def nest_tables(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL, *,
         if depth == 0:
             return rows
         element = F.struct(*payload)
+        element_type = rows.select(element.alias("e")).schema["e"].dataType
         arrays = (rows.where(F.col(lv.parent_key).isNotNull())
                   .groupBy(F.col(lv.parent_key).alias("__pk"))
-                  .agg(sorted_collect(element, F.col(lv.key)).alias("__arr")))
+                  .agg(sorted_collect(element, F.col(lv.key), element_type).alias("__arr")))
         children = (arrays, lv)
     raise AssertionError("unreachable")
 
@@ -97,8 +110,9 @@ def nest_wide(wide: DataFrame, group_columns: list[str], element_columns: list[s
     columns are all NULL (a parent without children) contributes one all-NULL element.
     """
     element = F.struct(*[F.col(c) for c in element_columns])
+    element_type = wide.select(element.alias("e")).schema["e"].dataType
     return (wide.groupBy(*group_columns)
-            .agg(sorted_collect(element, F.col(sort_key)).alias(array_name)))
+            .agg(sorted_collect(element, F.col(sort_key), element_type).alias(array_name)))
 
 
 def nest_items(wide: DataFrame, hierarchy: Hierarchy = RETAIL) -> DataFrame:

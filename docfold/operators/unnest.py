@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfold.functions.columns import is_nan_safe, no_null_or_nan, size_or_null
+from docfold.functions.columns import has_map, is_nan_safe, no_null_or_nan, size_or_null
 from docfold.model import Hierarchy, RETAIL
 
 DROP_MODES = ("any", "all", "none")
@@ -90,6 +90,18 @@ def document_rows(docs: DataFrame, hierarchy: Hierarchy = RETAIL, *, outer: bool
     return cur
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row de-duplication (NULL equals NULL, NaN equals NaN).
+
+    Rows holding maps cannot go through ``distinct``; they are grouped instead,
+    which compares maps regardless of entry order. Both run as a partial
+    aggregation on each partition before the shuffle.
+    """
+    if not has_map(df.schema):
+        return df.distinct()
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).drop("__n")
+
+
 def drop_rows(df: DataFrame, how: str = "any") -> DataFrame:
     """Drop rows holding NULL or NaN in any column (``any``) or in all (``all``)."""
     if how == "none":
@@ -108,7 +120,7 @@ def split_entities(wide: DataFrame, hierarchy: Hierarchy = RETAIL, *,
     """Distinct rows per level from wide rows; NULL/NaN rows dropped below the root."""
     out = {}
     for depth, lv in enumerate(hierarchy.levels):
-        rows = wide.select(*lv.columns).distinct()
+        rows = distinct_rows(wide.select(*lv.columns))
         out[lv.name] = rows if depth == 0 else drop_rows(rows, drop)
     return out
 
@@ -154,6 +166,6 @@ def split_documents(docs: DataFrame, hierarchy: Hierarchy = RETAIL, *,
     """
     out = {}
     for depth, lv in enumerate(hierarchy.levels):
-        rows = level_rows(docs, hierarchy, depth).distinct()
+        rows = distinct_rows(level_rows(docs, hierarchy, depth))
         out[lv.name] = rows if depth == 0 else drop_rows(rows, drop)
     return out

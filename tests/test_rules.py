@@ -252,3 +252,17 @@ def test_json_arrays_round_trip_keeps_nan_and_null_arrays(spark, tables, tmp_pat
 
 def test_run_folders_are_unique(spark):
     assert runtime.run_folder(spark, "x") != runtime.run_folder(spark, "x")
+
+
+def test_map_payloads_nest_and_split(spark):
+    parents = spark.createDataFrame([(1, {"a": "x", "b": "y"}), (1, {"b": "y", "a": "x"}), (2, {"c": "z"})],
+                                    "pid bigint, attrs map<string,string>")
+    children = spark.createDataFrame([(11, 1, {"k": "w"}), (10, 1, {"k": "v"}), (10, 1, {"k": "v"})],
+                                     "cid bigint, parent bigint, tags map<string,string>")
+    h = Hierarchy(levels=(Level("p", "pid", ("pid", "attrs")),
+                          Level("c", "cid", ("cid", "parent", "tags"), parent_key="parent", array="cs")))
+    docs = {r["pid"]: r for r in nest_tables({"p": parents, "c": children}, h).collect()}
+    assert set(docs) == {1, 2}
+    assert [c["cid"] for c in docs[1]["cs"]] == [10, 10, 11]
+    split = split_documents(nest_tables({"p": parents, "c": children}, h), h)
+    assert split["c"].count() == 2 and split["p"].count() == 2
