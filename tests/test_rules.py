@@ -26,6 +26,7 @@ ITEM = "order_item_id bigint, order_item_order_id bigint, order_item_product_id
 
 
 def cust(i, name="Ann"):
+    # A made-up customer for the test; the e-mail and password are placeholders.
     return (i, name, "Lee", f"c{i}@example.com", "redacted", "1 Main St", "Town", "ST", "00001")
 
 
