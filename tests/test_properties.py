@@ -14,6 +14,7 @@ CUST = "customer_id bigint, customer_fname string, customer_lname string, custom
        "customer_password string, customer_street string, customer_city string, customer_state string, " \
        "customer_zipcode string"
 ORD = "order_id bigint, order_customer_id bigint, order_date string, order_status string"
+ORD_SCHEMA = "order_id bigint, order_customer_id bigint, order_date string, order_status string"
 ITEM = "order_item_id bigint, order_item_order_id bigint, order_item_product_id bigint, " \
        "order_item_product_price double, order_item_quantity bigint, order_item_subtotal double"
 
@@ -70,3 +71,43 @@ def test_results_do_not_depend_on_partitioning(spark, c, o, i):
     one = nest_tables(_frames(spark, c, o, i, partitions=1))
     many = nest_tables(_frames(spark, c, o, i, partitions=4))
     assert _rows(one) == _rows(many)
+
+
+keys = st.one_of(st.none(), st.integers(min_value=1, max_value=5))
+order_rows = st.lists(st.tuples(keys, st.integers(1, 3), st.sampled_from(["d1", "d2"]),
+                                maybe(st.sampled_from(["NEW", "OLD"]))), max_size=6)
+
+
+def _merge_model(target, source):
+    """Plain-Python upsert on the first field: update matches, insert the rest."""
+    by_key = {}
+    for row in source:
+        if row[0] is not None:
+            by_key[row[0]] = row
+    out = [by_key.get(t[0], t) if t[0] is not None else t for t in target]
+    target_keys = {t[0] for t in target if t[0] is not None}
+    out += [s for s in source if s[0] is None or s[0] not in target_keys]
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(order_rows, order_rows)
+def test_upsert_matches_a_model_and_is_idempotent(spark, target, source):
+    from docfold.operators import warehouse as wh
+    from docfold.plans import ingest
+    # Unique non-NULL keys in the source, as an idempotent upsert needs.
+    seen, unique = set(), []
+    for row in source:
+        if row[0] is None or row[0] not in seen:
+            unique.append(row)
+            seen.add(row[0])
+    source = [r for r in unique if r[0] is not None]
+    db = ingest.new_warehouse(spark, "prop")
+    wh.overwrite(spark, spark.createDataFrame(target, ORD_SCHEMA), db, "orders")
+    src = spark.createDataFrame(source, ORD_SCHEMA)
+    wh.upsert(spark, src, db, "orders", "order_id")
+    once = sorted((tuple(r) for r in spark.table(wh.qualified(db, "orders")).collect()), key=repr)
+    assert once == _merge_model(target, source)
+    wh.upsert(spark, src, db, "orders", "order_id")
+    twice = sorted((tuple(r) for r in spark.table(wh.qualified(db, "orders")).collect()), key=repr)
+    assert twice == once
