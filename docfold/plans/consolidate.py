@@ -59,7 +59,9 @@ def consolidate(tables: dict[str, DataFrame], out_path: str, hierarchy=model.RET
         observed[("input", lv.name)] = obs
     docs = build_documents(counted, hierarchy, childless=childless)
     doc_obs = Observation("documents")
-    docs = docs.observe(doc_obs, F.count(F.lit(1)).alias("n"))
+    # Sorting each file by the root key (no shuffle) gives tight min/max statistics,
+    # so a receiver filtering on that key skips most row groups.
+    docs = docs.observe(doc_obs, F.count(F.lit(1)).alias("n")).sortWithinPartitions(hierarchy.root.key)
     parquet_files.write_documents(docs, out_path)
     counts = {k: int(o.get["n"]) for k, o in observed.items()}
     counts[("documents", hierarchy.root.name)] = int(doc_obs.get["n"])
