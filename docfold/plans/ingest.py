@@ -42,7 +42,8 @@ def schema_check(docs_schema: T.StructType, hierarchy=model.RETAIL,
         st = level_schema(docs_schema, hierarchy, depth)
         for f in targets[lv.name].fields:
             expected = f.dataType.simpleString()
-            found = st[f.name].dataType.simpleString() if st is not None and f.name in st.fieldNames() else None
+            present = st is not None and f.name in st.fieldNames()
+            found = st[f.name].dataType.simpleString() if present else None
             if found is None:
                 status = "missing"
             elif found == expected or (found, expected) in NARROWING:
@@ -285,7 +286,8 @@ def change_set(source: dict[str, DataFrame], target: dict[str, DataFrame],
         both = s.unionByName(t).where(F.col(lv.key).isNotNull())
         per_row = both.groupBy(*cols).agg(F.max("__s").alias("s"), F.max("__t").alias("t"))
         per_key = per_row.groupBy(lv.key).agg(
-            F.max("s").alias("in_s"), F.max("t").alias("in_t"), F.min(F.col("s") * F.col("t")).alias("all_both"))
+            F.max("s").alias("in_s"), F.max("t").alias("in_t"),
+            F.min(F.col("s") * F.col("t")).alias("all_both"))
         change = (F.when(F.col("in_t") == 0, "insert")
                   .when(F.col("in_s") == 0, "target_only")
                   .when(F.col("all_both") == 1, "unchanged")

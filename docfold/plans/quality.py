@@ -123,7 +123,8 @@ def reachability_report(customers: DataFrame, orders: DataFrame, items: DataFram
                   .agg(F.max(F.coalesce(F.col("reach"), F.lit(False))).alias("__r")))
     i_has = items.where(F.col("order_item_order_id").isNotNull())
     i_flag = i_has.join(order_keys, i_has["order_item_order_id"] == order_keys["__o"], "left") \
-        .select(F.col("__o").isNotNull().alias("known"), F.coalesce(F.col("__r"), F.lit(False)).alias("reach"))
+        .select(F.col("__o").isNotNull().alias("known"),
+                F.coalesce(F.col("__r"), F.lit(False)).alias("reach"))
     i_null = items.where(F.col("order_item_order_id").isNull()).select(
         F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("boolean").alias("reach"))
     i_stats = i_flag.unionByName(i_null).agg(
@@ -132,8 +133,10 @@ def reachability_report(customers: DataFrame, orders: DataFrame, items: DataFram
         F.count(F.when(~F.col("known"), 1)).alias("n_unknown_parent"),
         F.count(F.when(F.col("reach"), 1)).alias("n_reachable"))
     c_stats = customers.agg(F.count(F.lit(1)).alias("n_rows"))
-    c_row = c_stats.select(F.lit("customers").alias("entity"), "n_rows", F.lit(0).cast("bigint").alias("n_null_parent"),
-                           F.lit(0).cast("bigint").alias("n_unknown_parent"), F.col("n_rows").alias("n_reachable"))
+    c_row = c_stats.select(F.lit("customers").alias("entity"), "n_rows",
+                           F.lit(0).cast("bigint").alias("n_null_parent"),
+                           F.lit(0).cast("bigint").alias("n_unknown_parent"),
+                           F.col("n_rows").alias("n_reachable"))
     o_row = o_stats.select(F.lit("orders").alias("entity"), "*")
     i_row = i_stats.select(F.lit("order_items").alias("entity"), "*")
     cols = ["entity", "n_rows", "n_null_parent", "n_unknown_parent", "n_reachable"]
@@ -182,7 +185,8 @@ def duplicate_documents(docs: DataFrame, key: str = "customer_id") -> DataFrame:
     df = docs.where(F.col(key).isNotNull())
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return (per_row.groupBy(key)
-            .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
+            .agg(F.sum("n").cast("bigint").alias("n_rows"),
+                 F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
             .where("n_rows >= 2").select(key, "n_rows", "n_distinct"))
 
 

@@ -72,7 +72,8 @@ def daily_order_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def monthly_revenue_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     """An order counts under each distinct status among its rows."""
-    f = order_facts(orders, items).select("order_id", month_of(F.col("day").cast("string")).alias("month"), "revenue")
+    f = order_facts(orders, items).select(
+        "order_id", month_of(F.col("day").cast("string")).alias("month"), "revenue")
     statuses = orders.where(F.col("order_id").isNotNull()).select("order_id", "order_status").distinct()
     return (statuses.join(f, "order_id").groupBy("month", "order_status")
             .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("revenue").alias("revenue")))
@@ -197,7 +198,8 @@ def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
     totals = o.groupBy("customer_id", "__bucket").agg(F.sum("order_revenue").alias("__t"))
     wb = (Window.partitionBy("customer_id").orderBy("__bucket")
           .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select("customer_id", "__bucket", F.coalesce(F.sum("__t").over(wb), F.lit(0.0)).alias("__before"))
+    carry = totals.select("customer_id", "__bucket",
+                          F.coalesce(F.sum("__t").over(wb), F.lit(0.0)).alias("__before"))
     j = inner.join(carry, ["customer_id", "__bucket"], "left")
     return j.select("customer_id", "order_id", "order_ts", "order_revenue",
                     (F.col("__before") + F.col("__run")).alias("cumulative_revenue"))
