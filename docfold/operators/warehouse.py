@@ -13,14 +13,15 @@ was, and readers never see a half-written table. Earlier version folders are lef
 the operator's retention policy.
 
 Parquet tables have no MERGE, so an upsert computes the merged table as a join and
-replaces the table with it the same way, reading the old version while writing the new.
+writes it as a new version in one pass, counting updates, inserts and conflicting
+matches as it goes; only a merge without conflicts is switched to.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,10 +128,10 @@ def table_location(spark: SparkSession, database: str, table: str) -> str:
     return _table_details(spark, database, table)["Location"]
 
 
-def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
-    """Write ``rows`` (already in the table's schema) as the table's new version.
+def write_table_version(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
+    """Write ``rows`` (already in the table's schema) into a new version folder.
 
-    Returns the new version folder; the table points at it only if the write succeeded.
+    The table is not touched; ``point_table_at`` switches it over. Returns the folder.
     """
     import uuid
     details = _table_details(spark, database, table)
@@ -154,8 +155,22 @@ def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, tabl
         spark.sql(f"DROP TABLE {stage}")
     else:
         rows.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def point_table_at(spark: SparkSession, database: str, table: str, version: str) -> None:
+    """Make a written version folder the table's data (one catalog update)."""
     spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{version}'")
     spark.catalog.refreshTable(qualified(database, table))
+
+
+def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
+    """Write ``rows`` as the table's new version and switch the table to it.
+
+    The table points at the new folder only if the write succeeded.
+    """
+    version = write_table_version(spark, rows, database, table)
+    point_table_at(spark, database, table, version)
     return version
 
 
@@ -229,21 +244,29 @@ def merge_conflicts(target: DataFrame, source: DataFrame, key: str) -> DataFrame
     return multi.join(tkeys, multi["__k"] == tkeys["__t"], "left_semi")
 
 
-def merge_stats(target: DataFrame, source: DataFrame, key: str):
-    """One pass: target rows matched several times, source rows to insert and to update.
+def _merge(target: DataFrame, source: DataFrame, key: str):
+    """The merged rows, plus observations filled when they are computed.
 
-    Source rows are counted per key (map-side) before they meet the distinct target
-    keys, so a source key repeated very often costs one row in the join.
+    ``matches`` counts target rows matched by a source row (``updated``) and those
+    matched by several (``conflicts``); ``inserts`` counts source rows that match no
+    target row. Source rows are counted per key map-side before they are joined back.
     """
-    per_key = source.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    cols = target.columns
+    src = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols]).where(F.col(f"__s_{key}").isNotNull())
+    mult = src.groupBy(F.col(f"__s_{key}").alias("__mk")).agg(F.count(F.lit(1)).alias("__m"))
+    src = src.join(mult, src[f"__s_{key}"] == mult["__mk"]).drop("__mk")
+    matches, inserts = Observation(), Observation()
+    joined = target.join(src, target[key] == src[f"__s_{key}"], "left")
+    hit = F.col(f"__s_{key}").isNotNull()
+    joined = joined.observe(matches, F.count(F.when(hit, 1)).alias("updated"),
+                            F.count(F.when(hit & (F.col("__m") > 1), 1)).alias("conflicts"))
+    updated = joined.select(*[
+        (F.col(c) if c == key else F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(c))).alias(c)
+        for c in cols])
     tkeys = target.select(F.col(key).alias("__t")).where(F.col("__t").isNotNull()).distinct()
-    hit = per_key.join(tkeys, per_key["__k"] == tkeys["__t"], "left") \
-        .select("__n", F.col("__t").isNotNull().alias("__hit"))
-    return hit.agg(
-        F.count(F.when(F.col("__hit") & (F.col("__n") > 1), 1)).alias("conflicts"),
-        F.coalesce(F.sum(F.when(~F.col("__hit"), F.col("__n"))), F.lit(0)).alias("inserted"),
-        F.coalesce(F.sum(F.when(F.col("__hit"), F.col("__n"))), F.lit(0)).alias("updated"),
-    ).collect()[0]
+    inserted = (source.join(tkeys, source[key] == tkeys["__t"], "left_anti").select(*cols)
+                .observe(inserts, F.count(F.lit(1)).alias("inserted")))
+    return updated.unionByName(inserted), matches, inserts
 
 
 def merged_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -251,40 +274,48 @@ def merged_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
     Matched target rows take every non-key value of their source row, NULLs
     included; unmatched source rows are added whole; other target rows stay.
-    Assumes no target row is matched by several source rows (see ``merge_stats``).
+    Assumes no target row is matched by several source rows.
     """
-    cols = target.columns
-    src = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols]) \
-        .withColumn("__hit", F.lit(True))
-    src_keyed = src.where(F.col(f"__s_{key}").isNotNull())
-    joined = target.join(src_keyed, target[key] == src_keyed[f"__s_{key}"], "left")
-    hit = F.coalesce(F.col("__hit"), F.lit(False))
-    updated = joined.select(*[
-        (F.col(c) if c == key else F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(c))).alias(c)
-        for c in cols])
-    tkeys = target.select(F.col(key).alias("__t")).where(F.col("__t").isNotNull()).distinct()
-    inserted = source.join(tkeys, source[key] == tkeys["__t"], "left_anti").select(*cols)
-    return updated.unionByName(inserted)
+    return _merge(target, source, key)[0]
 
 
-def upsert(spark: SparkSession, df: DataFrame, database: str, table: str, key: str, *,
-           stats=None) -> MergeCounts:
-    """Merge ``df`` into a table on ``key``: update matches, insert the rest.
+@dataclass
+class PreparedMerge:
+    """A merged table written as a new version, not yet switched to."""
+    table: str
+    version: str
+    conflicts: int
+    counts: MergeCounts
+
 
-    Raises ``MergeConflict`` without touching the table when a target row is
-    matched by several source rows. ``stats`` (from ``merge_stats``) skips the
-    check when the caller has already run it.
+def prepare_upsert(spark: SparkSession, df: DataFrame, database: str, table: str,
+                   key: str) -> PreparedMerge:
+    """Write the table as it would be after merging ``df`` on ``key``, in one pass.
+
+    The merged rows go to a new version folder while observations count updated and
+    inserted rows and target rows matched more than once. The table is untouched.
     """
     schema = table_schema(spark, database, table)
     source = conform(df, schema)
     target = spark.table(qualified(database, table))
-    if stats is None:
-        stats = merge_stats(target, source, key)
-    if stats["conflicts"]:
+    merged, matches, inserts = _merge(target, source, key)
+    version = write_table_version(spark, merged.select(*schema.fieldNames()), database, table)
+    m, i = matches.get, inserts.get
+    return PreparedMerge(table, version, int(m["conflicts"]),
+                         MergeCounts(inserted=int(i["inserted"]), updated=int(m["updated"])))
+
+
+def upsert(spark: SparkSession, df: DataFrame, database: str, table: str, key: str) -> MergeCounts:
+    """Merge ``df`` into a table on ``key``: update matches, insert the rest.
+
+    Raises ``MergeConflict`` and leaves the table as it was when a target row is
+    matched by several source rows: the merged version is written but never used.
+    """
+    prepared = prepare_upsert(spark, df, database, table, key)
+    if prepared.conflicts:
         raise MergeConflict(f"{table}: a target row matches several source rows on {key}")
-    replace_table_data(spark, merged_rows(target, source, key).select(*schema.fieldNames()),
-                       database, table)
-    return MergeCounts(inserted=int(stats["inserted"]), updated=int(stats["updated"]))
+    point_table_at(spark, database, table, prepared.version)
+    return prepared.counts
 
 
 def tagged_union(frames: dict[str, DataFrame], schemas: dict[str, T.StructType]) -> DataFrame:

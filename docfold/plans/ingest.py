@@ -111,18 +111,16 @@ def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.
             wh.overwrite(spark, rows.observe(obs, F.count(F.lit(1)).alias("n")), database, entity)
             result.counts[("split", entity)] = obs.get["n"]
     elif mode == "upsert":
-        conformed = {e: wh.conform(df, targets[e]) for e, df in split.items()}
-        stats = {}
-        for entity, rows in conformed.items():
-            target = spark.table(wh.qualified(database, entity))
-            stats[entity] = wh.merge_stats(target, rows, keys[entity])
-            if stats[entity]["conflicts"]:
-                raise wh.MergeConflict(
-                    f"{entity}: a target row matches several source rows on {keys[entity]}")
-        for entity, rows in conformed.items():
-            counts = wh.upsert(spark, rows, database, entity, keys[entity], stats=stats[entity])
-            result.counts[("inserted", entity)] = counts.inserted
-            result.counts[("updated", entity)] = counts.updated
+        # Every table's merged version is written first; the tables are switched over
+        # only if no table has a conflict, so the load is all or nothing.
+        prepared = {e: wh.prepare_upsert(spark, rows, database, e, keys[e]) for e, rows in split.items()}
+        clashes = [e for e, p in prepared.items() if p.conflicts]
+        if clashes:
+            raise wh.MergeConflict(f"{', '.join(clashes)}: a target row matches several source rows")
+        for entity, p in prepared.items():
+            wh.point_table_at(spark, database, entity, p.version)
+            result.counts[("inserted", entity)] = p.counts.inserted
+            result.counts[("updated", entity)] = p.counts.updated
     else:
         raise ValueError("mode must be 'overwrite' or 'upsert'")
     result.counts[("documents", hierarchy.root.name)] = doc_obs.get["n"]
