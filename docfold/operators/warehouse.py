@@ -216,9 +216,9 @@ def append_new(spark: SparkSession, df: DataFrame, database: str, table: str,
     current = spark.table(qualified(database, table)).select(F.col(key).alias("__k")) \
         .where(F.col("__k").isNotNull()).distinct()
     new_rows = df.join(current, df[key] == current["__k"], "left_anti")
-    # The anti join reads the table it appends to, so stage the rows first.
-    staged = _stage(spark, new_rows, database, table, "append")
-    append(spark, staged, database, table)
+    # Reading and appending to the same table in one job is safe: the table's files
+    # are listed when the job is planned, and new files appear only at its commit.
+    append(spark, new_rows, database, table)
 
 
 @dataclass
@@ -229,13 +229,6 @@ class MergeCounts:
     updated: int
 
 
-def _stage(spark: SparkSession, df: DataFrame, database: str, table: str, purpose: str) -> DataFrame:
-    from docfold.runtime import run_folder
-    path = run_folder(spark, f"stage-{purpose}-{database}-{table}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_conflicts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Target keys matched by two or more source rows (NULL keys never match)."""
     multi = (source.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k"))
