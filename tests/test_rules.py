@@ -267,3 +267,21 @@ def test_map_payloads_nest_and_split(spark):
     assert [c["cid"] for c in docs[1]["cs"]] == [10, 10, 11]
     split = split_documents(nest_tables({"p": parents, "c": children}, h), h)
     assert split["c"].count() == 2 and split["p"].count() == 2
+
+
+def test_three_table_upsert_is_all_or_nothing(spark, tables):
+    db = ing.new_warehouse(spark, "all_or_nothing", bucketed=True)
+    docs = nest_tables(tables)
+    ing.ingest(spark, docs, db)
+    before = {e: sorted(map(tuple, spark.table(wh.qualified(db, e)).collect()), key=repr)
+              for e in ("customers", "orders", "order_items")}
+    # Two versions of order 11 in the new documents clash on one target row; the
+    # customers' new e-mail must not be applied either.
+    changed = dict(tables,
+                   customers=tables["customers"].withColumn("customer_email", F.lit("new@example.com")),
+                   orders=tables["orders"].unionByName(
+                       spark.createDataFrame([(11, 1, "2024-03-01 10:00:00", "RETURNED")], ORD)))
+    with pytest.raises(wh.MergeConflict):
+        ing.ingest(spark, nest_tables(changed), db, mode="upsert")
+    after = {e: sorted(map(tuple, spark.table(wh.qualified(db, e)).collect()), key=repr) for e in before}
+    assert after == before
