@@ -84,6 +84,29 @@ def largest_documents(docs: DataFrame, top: int = 20, hierarchy: Hierarchy = RET
                  ["customer_id", "n_orders", "n_items"])
 
 
+def document_sizes(docs: DataFrame, hierarchy: Hierarchy = RETAIL, accuracy: int = 10000) -> DataFrame:
+    """How large documents are: real orders and items per document, as percentiles.
+
+    One row per measure ('orders', 'items'): documents, median, 90th and 99th
+    percentile (rank error 1/accuracy) and the exact maximum. The maximum tells
+    whether the largest document still fits one task comfortably.
+    """
+    cust, order, item = hierarchy.levels
+    real_order = lambda o: ~all_null([o[c] for c in order.columns])
+    real_item = lambda i: ~all_null([i[c] for c in item.columns])
+    orders = F.coalesce(F.col(order.array), F.array())
+    sizes = docs.select(
+        F.size(F.filter(orders, real_order)).cast("bigint").alias("orders"),
+        F.aggregate(orders, F.lit(0).cast("bigint"), lambda acc, o: acc + F.size(
+            F.filter(F.coalesce(o[item.array], F.array()), real_item)).cast("bigint")).alias("items"))
+    long = sizes.select(F.expr("stack(2, 'orders', orders, 'items', items) AS (measure, n)"))
+    q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
+    return long.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("n_documents"), q.alias("q"), F.max("n").alias("max")).select(
+        "measure", "n_documents", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+        F.col("q")[2].alias("p99"), "max")
+
+
 def documents_with_product(docs: DataFrame, product_id: int = 1365,
                            hierarchy: Hierarchy = RETAIL) -> DataFrame:
     """Customers whose (distinct) documents hold a product: its lines and units."""
@@ -193,6 +216,11 @@ def run_customer_history_digest(spark: SparkSession, tables_dir: str) -> DataFra
     return history_digest(tbl.read_dumps(spark, tables_dir))
 
 
+def run_document_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles and maximum of orders and items per received document."""
+    return document_sizes(tbl.read_documents_table(spark, tables_dir))
+
+
 def run_largest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty customers whose received documents carry the most items."""
     return largest_documents(tbl.read_documents_table(spark, tables_dir))

@@ -128,3 +128,25 @@ def test_identity_chain_collapses_to_its_smallest_id(spark):
               "customer_state string, customer_zipcode string")
     got = identity.identity_clusters(spark.createDataFrame(rows, schema)).collect()
     assert {(r[1], r[2]) for r in got} == {(1, n)}
+
+
+def test_document_sizes_match_python(spark, folder):
+    from docfold.plans import documents
+    docs = brute.read_rows(f"{folder}/customer_docs.parquet")
+
+    def real(d):
+        return d is not None and any(v is not None for k, v in d.items() if not isinstance(v, list))
+    sizes = {"orders": [], "items": []}
+    for d in docs:
+        orders = d["orders"] or []
+        sizes["orders"].append(sum(1 for o in orders if real(o)))
+        sizes["items"].append(sum(1 for o in orders if o for i in (o["order_items"] or []) if real(i)))
+    got = {r["measure"]: r for r in documents.run_document_sizes(spark, folder).collect()}
+    for measure, values in sizes.items():
+        values = sorted(values)
+        row = got[measure]
+        assert row["n_documents"] == len(values) and row["max"] == values[-1]
+        for p, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            rank = next(k for k in range(1, len(values) + 1) if k >= p * len(values))
+            ranks = [k + 1 for k, v in enumerate(values) if v == row[col]]
+            assert ranks and min(abs(r - rank) for r in ranks) <= max(1, 0.01 * len(values))
