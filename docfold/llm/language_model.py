@@ -30,11 +30,15 @@ from docfold import runtime
 from docfold.llm import common
 from docfold.llm.words import WordTable
 
-START, END = np.uint64(1), xxhash.xxh3_64_intdigest(b"\n")
+#: Two strings that are never words stand for the start and the end of a text. They are
+#: the first words of every table, so these are their row numbers too.
+START, END, MARKS = 0, 1, (b"", b"\n")
+#: Words are told apart by 48 bits of their hash, pairs by 64.
+WORD_BYTES = 6
 #: Bytes of training text for one shard of pairs.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Words that a task counts or scores at once.
-BLOCK_WORDS = 1 << 20
+COUNT_WORDS, SCORE_WORDS = 3 << 20, 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 WORD_FIELDS = ("count", "before", "follow", "one", "two", "more")
@@ -47,69 +51,83 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(hashes: np.ndarray, shards: int, bits: int = 64) -> np.ndarray:
     """Shards hold ranges of hashes, so a sorted array is cut where they end."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    return ((hashes >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def tokens(text: bytes, table: WordTable) -> np.ndarray:
-    """The hashes of a text's words in lower case, and of the end."""
-    return np.append(table.look_up(text.lower().split()), np.uint64(END))
+def word_hash(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word) >> 64 - 8 * WORD_BYTES
 
 
-def word_table() -> WordTable:
-    return WordTable(xxhash.xxh3_64_intdigest, np.uint64)
+def _pack(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """(ids, token arrays) of consecutive texts with about ``size`` tokens together."""
-    table, ids, texts, held = word_table(), [], [], 0
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // WORD_BYTES, 8), np.uint8)
+    wide[:, :WORD_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, WORD_BYTES)
+    return wide.view("<u8").ravel()
+
+
+class Block:
+    """Consecutive texts as one array of word numbers, each text closed by its end."""
+
+    def __init__(self, ids: list, texts: list[np.ndarray], table: WordTable):
+        self.ids, self.table = ids, table
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words = np.concatenate(texts)
+        self.before = np.empty_like(self.words)
+        self.before[1:] = self.words[:-1]
+        self.before[self.starts] = START
+
+
+def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Block]:
+    """The texts of (id, text) batches in blocks of about ``size`` words; A-Z are lower-cased."""
+    table, ids, texts, held = WordTable(word_hash, np.uint64), [], [], 0
+    table.numbers(MARKS)
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1)):
+            words = text.as_py().lower().split()
+            words.append(MARKS[END])
             ids.append(key.as_py())
-            texts.append(tokens(text.as_py(), table))
-            held += len(texts[-1])
+            texts.append(table.numbers(words).astype(np.int32))
+            held += len(words)
             if held >= size:
-                yield ids, texts
+                yield Block(ids, texts, table)
                 ids, texts, held = [], [], 0
+                if len(table) > table.limit:
+                    table.clear()
+                    table.numbers(MARKS)
     if ids:
-        yield ids, texts
-
-
-def _contexts(texts: list[np.ndarray], words: np.ndarray) -> np.ndarray:
-    """The word before each of ``words``, which are the texts one after another."""
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    before[np.cumsum([0] + [len(t) for t in texts[:-1]])] = START
-    return before
+        yield Block(ids, texts, table)
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted different keys and the column sums of their values."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    if not len(starts):
-        return keys, values[:0]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return keys[starts], np.add.reduceat(values[order], starts, axis=0)
 
 
 def _count_pairs(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _blocks(batches, 4 * BLOCK_WORDS):
-            words = np.concatenate(texts)
-            pairs = np.stack([_contexts(texts, words), words], axis=1)
-            hashes, first, counts = np.unique(pair_hash(pairs[:, 0], pairs[:, 1]), return_index=True, return_counts=True)
-            pairs, counts = pairs[first], counts.astype("<u4")
-            ends = np.searchsorted(shard_of(hashes, shards), np.arange(shards + 1))
-            out = []
-            for shard in range(shards):
-                part, n = pairs[ends[shard]:ends[shard + 1]], counts[ends[shard]:ends[shard + 1]]
-                # Sorted by the first word and stored by column, the pieces compress best.
-                order = np.argsort(part[:, 0])
-                out.append((shard, part[order].T.tobytes(), n[order].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary()))],
-                                             ["shard", "words", "values"])
+        for block in blocks(batches, COUNT_WORDS):
+            # Sorted by number, the pairs with one first word lie together, which packs best.
+            pairs, counts = np.unique(block.before.astype(np.int64) << 32 | block.words, return_counts=True)
+            first, second = block.table.rows[pairs >> 32], block.table.rows[pairs & 0xFFFFFFFF]
+            shard = shard_of(pair_hash(first, second), shards).astype(np.uint16 if shards < 1 << 16 else np.int64)
+            order = np.argsort(shard, kind="stable")
+            ends = np.searchsorted(shard[order], np.arange(shards + 1))
+            for s in range(shards):
+                part = order[ends[s]:ends[s + 1]]
+                if len(part):
+                    row = (s, _pack(first[part]) + _pack(second[part]), counts[part].astype("<u4").tobytes())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.binary()))],
+                        ["shard", "words", "values"])
     return run
 
 
@@ -125,18 +143,22 @@ def _write(folder: str, name: str, shard: int, array: np.ndarray) -> None:
 def _store_pairs(folder: str, word_shards: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         shard = int(frame["shard"].iloc[0])
-        pairs = np.concatenate([np.frombuffer(b, "<u8").reshape(2, -1) for b in frame["words"]], axis=1)
-        counts = np.concatenate([np.frombuffer(b, "<u4") for b in frame["values"]]).astype(np.int64)
-        hashes, first, where = np.unique(pair_hash(*pairs), return_index=True, return_inverse=True)
-        counts = np.bincount(where, counts, len(hashes)).astype(np.int64)
-        first, second = pairs[:, first]
+        pairs = np.concatenate([_unpack(b).reshape(2, -1) for b in frame["words"]], axis=1)
+        counts = np.concatenate([np.frombuffer(b, "<u4") for b in frame["values"]])
+        hashes = pair_hash(*pairs)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        counts = np.add.reduceat(counts[order].astype(np.int64), starts)
+        hashes, (first, second) = hashes[starts], pairs[:, order[starts]]
         _write(folder, "pairs", shard, hashes)
         _write(folder, "pair-counts", shard, counts.astype("<u4"))
         one = np.ones_like(counts)
-        left = _sum_by(first, np.stack([0 * one, 0 * one, counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64))
-        right = _sum_by(second, np.stack([counts, one, 0 * one, 0 * one, 0 * one, 0 * one], axis=1))
+        none = 0 * one
+        left = _sum_by(first, np.stack([none, none, counts, counts == 1, counts == 2, counts > 2], axis=1))
+        right = _sum_by(second, np.stack([counts, one, none, none, none, none], axis=1))
         keys, values = _sum_by(np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]]))
-        ends = np.searchsorted(shard_of(keys, word_shards), np.arange(word_shards + 1))
+        ends = np.searchsorted(shard_of(keys, word_shards, 8 * WORD_BYTES), np.arange(word_shards + 1))
         levels = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
         rows = [(s, keys[a:b].tobytes(), values[a:b].T.astype("<i8").tobytes(), *([0] * 6))
                 for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
@@ -213,37 +235,40 @@ class Model:
         return [tuple(np.load(p, mmap_mode="r") for p in both) if os.path.exists(both[0]) else None for both in paths]
 
     @staticmethod
-    def _find(stored: list, keys: np.ndarray, columns: tuple) -> np.ndarray:
-        """The stored values of sorted ``keys``; zeros for unknown ones."""
+    def _find(stored: list, keys: np.ndarray, bits: int, columns: tuple) -> np.ndarray:
+        """The stored values of ``keys``; zeros for unknown ones."""
+        # In sorted order the searches go through the mapped pages from front to back.
+        order = np.argsort(keys)
+        keys = keys[order]
         found = np.zeros((len(keys), *columns), np.int64)
-        ends = np.searchsorted(shard_of(keys, len(stored)), np.arange(len(stored) + 1))
+        ends = np.searchsorted(shard_of(keys, len(stored), bits), np.arange(len(stored) + 1))
         for arrays, a, b in zip(stored, ends, ends[1:]):
             if arrays is None or a == b:
                 continue
             at = np.minimum(np.searchsorted(arrays[0], keys[a:b]), len(arrays[0]) - 1)
             known = arrays[0][at] == keys[a:b]
-            found[a:b][known] = arrays[1][at[known]]
+            found[order[a:b][known]] = arrays[1][at[known]]
         return found
 
-    def log10(self, before: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def log10(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each word's probability after the one before it, and its training count."""
         t = self.trained
-        known, where = np.unique(np.concatenate([before, words]), return_inverse=True)
-        facts = self._find(self.words, known, (len(WORD_FIELDS),))
+        used = np.flatnonzero(np.bincount(block.words, minlength=len(block.table)))
+        used = np.union1d(used, [START])
+        facts = np.zeros((len(block.table), len(WORD_FIELDS)), np.int64)
+        facts[used] = self._find(self.words, block.table.rows[used], 8 * WORD_BYTES, (len(WORD_FIELDS),))
         d, e = t["pair_discounts"], t["word_discounts"]
-        # How often a word follows different ones, with the discounted rest spread evenly
+        # How many different words come before a word, with the discounted rest spread evenly
         # over the vocabulary and one unknown word.
-        types = max(t["pair_types"], 1)
-        preceded = facts[:, 1]
-        rest = (np.array([0, *t["word_levels"]]) * e).sum() / types if t["pair_types"] else 1.0
+        types, preceded = max(t["pair_types"], 1), facts[:, 1]
+        rest = (np.array(t["word_levels"]) * e[1:]).sum() / types if t["pair_types"] else 1.0
         low = (preceded - e[np.minimum(preceded, 3)]) / types + rest / (t["word_types"] + 1)
-        context, word = where[:len(before)], where[len(before):]
-        pairs, back = np.unique(pair_hash(before, words), return_inverse=True)
-        counts = self._find(self.pairs, pairs, ())[back]
-        follow = facts[context, 2]
-        spread = facts[context, 3:] @ d[1:]
-        high = (counts - d[np.minimum(counts, 3)] + spread * low[word]) / np.maximum(follow, 1)
-        return np.log10(np.where(follow > 0, high, low[word])), facts[word, 0]
+        follow, spread = facts[:, 2], facts[:, 3:] @ d[1:]
+        hashes = pair_hash(block.table.rows[block.before], block.table.rows[block.words])
+        counts = self._find(self.pairs, hashes, 64, ())
+        before, lower = follow[block.before], low[block.words]
+        high = (counts - d[np.minimum(counts, 3)] + spread[block.before] * lower) / np.maximum(before, 1)
+        return np.log10(np.where(before > 0, high, lower)), facts[block.words, 0]
 
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -258,17 +283,13 @@ def score(docs: DataFrame, trained: dict, *, id_col: str = "doc_id", text_col: s
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, n, v = Model(trained), trained["tokens"], trained["word_types"]
-        for ids, texts in _blocks(batches, BLOCK_WORDS):
-            words = np.concatenate(texts)
-            logs, counts = model.log10(_contexts(texts, words), words)
+        for block in blocks(batches, SCORE_WORDS):
+            logs, counts = model.log10(block)
             base = np.log10((counts + 0.1) / (n + 0.1 * (v + 1)))
-            sizes = np.array([len(t) for t in texts])
-            starts = np.cumsum(sizes) - sizes
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)), pa.array(np.full(len(ids), n), pa.int64()),
-                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs, starts))],
-                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            columns = (np.array(block.ids, np.int64), block.sizes, np.add.reduceat((counts > 0).astype(np.int64), block.starts),
+                       np.full(len(block.ids), n), np.add.reduceat(base, block.starts), np.add.reduceat(logs, block.starts))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [
+                "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), common.utf8(text_col).alias("text")).mapInArrow(run, SCORES)
 

@@ -27,10 +27,14 @@ class WordTable(dict):
         self[word] = at
         return at
 
+    def numbers(self, words: Sequence) -> np.ndarray:
+        """The row number of each of ``words``."""
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
     def look_up(self, words: Sequence) -> np.ndarray:
         """The rows of ``words``, in order."""
         if len(self) > self.limit:
             self.clear()
         # The numbers are complete before the rows are read, as new words may replace ``rows``.
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        at = self.numbers(words)
         return self.rows[at]
