@@ -43,6 +43,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 WORD_FIELDS = ("count", "before", "follow", "one", "two", "more")
 PIECES = "shard int, words binary, values binary"
+#: The shard number of rows that carry totals over pairs.
+TOTALS = -1
+#: Tokens, different items, and items counted once to four times.
+SUMMARY_FIELDS = ["kind", "tokens", "types", "n1", "n2", "n3", "n4"]
 SUMMARY = "kind string, tokens bigint, types bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
 
 
@@ -140,7 +144,7 @@ def _write(folder: str, name: str, shard: int, array: np.ndarray) -> None:
     os.replace(part, path)
 
 
-def _store_pairs(folder: str, word_shards: int):
+def _store_pairs(folder: str, shards: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         shard = int(frame["shard"].iloc[0])
         pairs = np.concatenate([_unpack(b).reshape(2, -1) for b in frame["words"]], axis=1)
@@ -158,28 +162,28 @@ def _store_pairs(folder: str, word_shards: int):
         left = _sum_by(first, np.stack([none, none, counts, counts == 1, counts == 2, counts > 2], axis=1))
         right = _sum_by(second, np.stack([counts, one, none, none, none, none], axis=1))
         keys, values = _sum_by(np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]]))
-        ends = np.searchsorted(shard_of(keys, word_shards, 8 * WORD_BYTES), np.arange(word_shards + 1))
-        levels = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        rows = [(s, keys[a:b].tobytes(), values[a:b].T.astype("<i8").tobytes(), *([0] * 6))
-                for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-        rows.append((-1, b"", b"", int(counts.sum()), len(counts), *levels))
-        return pd.DataFrame(rows, columns=["shard", "words", "values", "tokens", "types", "n1", "n2", "n3", "n4"])
+        ends = np.searchsorted(shard_of(keys, shards, 8 * WORD_BYTES), np.arange(shards + 1))
+        rows = [(s, _pack(keys[a:b]), values[a:b].T.astype("<u4").tobytes()) for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        totals = np.array([counts.sum(), len(counts), *((counts == k).sum() for k in (1, 2, 3, 4))], "<i8")
+        return pd.DataFrame([*rows, (TOTALS, b"", totals.tobytes())], columns=["shard", "words", "values"])
     return run
 
 
 def _store_words(folder: str):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         shard = int(frame["shard"].iloc[0])
+        if shard == TOTALS:
+            totals = sum(np.frombuffer(b, "<i8") for b in frame["values"])
+            return pd.DataFrame([("pairs", *map(int, totals))], columns=SUMMARY_FIELDS)
         keys, values = _sum_by(
-            np.concatenate([np.frombuffer(b, "<u8") for b in frame["words"]]),
-            np.concatenate([np.frombuffer(b, "<i8").reshape(len(WORD_FIELDS), -1) for b in frame["values"]], axis=1).T)
+            np.concatenate([_unpack(b) for b in frame["words"]]),
+            np.concatenate([np.frombuffer(b, "<u4").reshape(len(WORD_FIELDS), -1) for b in frame["values"]], axis=1).T.astype(np.int64))
         _write(folder, "words", shard, keys)
         _write(folder, "word-counts", shard, values)
-        before = values[:, 1]
         # The start of a text is no word: nothing comes before it.
+        before = values[:, 1]
         levels = [int((before == k).sum()) for k in (1, 2, 3, 4)]
-        return pd.DataFrame([("words", int(values[:, 0].sum()), int((before > 0).sum()), *levels)],
-                            columns=["kind", "tokens", "types", "n1", "n2", "n3", "n4"])
+        return pd.DataFrame([("words", int(values[:, 0].sum()), int((before > 0).sum()), *levels)], columns=SUMMARY_FIELDS)
     return run
 
 
@@ -205,49 +209,39 @@ def train(docs: DataFrame, *, text_col: str = "text") -> dict:
     texts = docs.select(F.lit(0).alias("id"), common.utf8(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    word_shards = 1 + shards // 4
     pieces = texts.mapInArrow(_count_pairs(shards), PIECES)
-    totals = "tokens bigint, types bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
-    by_pair = common.store(pieces.groupBy("shard").applyInPandas(_store_pairs(folder, word_shards), f"{PIECES}, {totals}"),
-                           "word-pieces")
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "n1", "n2", "n3", "n4")]
-    pairs = by_pair.where("shard < 0").agg(*sums).first()
-    words = (by_pair.where("shard >= 0").select("shard", "words", "values").groupBy("shard")
-             .applyInPandas(_store_words(folder), SUMMARY).agg(*sums).first())
-    return {"folder": folder, "shards": shards, "word_shards": word_shards, "tokens": pairs["tokens"],
-            "pair_types": pairs["types"], "word_types": words["types"],
-            "word_levels": [words["n1"], words["n2"], words["types"] - words["n1"] - words["n2"]],
-            "pair_discounts": discounts(*pairs[2:]), "word_discounts": discounts(*words[2:])}
+    by_word = pieces.groupBy("shard").applyInPandas(_store_pairs(folder, shards), PIECES)
+    found = by_word.groupBy("shard").applyInPandas(_store_words(folder), SUMMARY)
+    sums = {r["kind"]: r[1:] for r in found.groupBy("kind").agg(*(F.sum(c) for c in SUMMARY_FIELDS[1:])).collect()}
+    (n_tokens, pair_types, *pair_levels), (_, word_types, *word_levels) = (sums.get(k, (0,) * 6) for k in ("pairs", "words"))
+    return {"folder": folder, "shards": shards, "tokens": n_tokens, "pair_types": pair_types, "word_types": word_types,
+            "word_levels": [*word_levels[:2], word_types - sum(word_levels[:2])],
+            "pair_discounts": discounts(*pair_levels), "word_discounts": discounts(*word_levels)}
 
 
 class Model:
-    """The mapped arrays of a trained model."""
+    """Looks words and pairs up in the arrays of a trained model."""
 
     def __init__(self, trained: dict):
         self.trained = trained
-        self.pairs = self._open("pairs", "pair-counts", trained["shards"])
-        self.words = self._open("words", "word-counts", trained["word_shards"])
-
-    def _open(self, keys: str, values: str, shards: int) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Shards without any key have no file."""
-        folder = self.trained["folder"]
-        paths = [(f"{folder}/{keys}-{s}.npy", f"{folder}/{values}-{s}.npy") for s in range(shards)]
-        return [tuple(np.load(p, mmap_mode="r") for p in both) if os.path.exists(both[0]) else None for both in paths]
 
-    @staticmethod
-    def _find(stored: list, keys: np.ndarray, bits: int, columns: tuple) -> np.ndarray:
+    def _find(self, name: str, keys: np.ndarray, bits: int, columns: tuple) -> np.ndarray:
         """The stored values of ``keys``; zeros for unknown ones."""
         # In sorted order the searches go through the mapped pages from front to back.
         order = np.argsort(keys)
         keys = keys[order]
         found = np.zeros((len(keys), *columns), np.int64)
-        ends = np.searchsorted(shard_of(keys, len(stored), bits), np.arange(len(stored) + 1))
-        for arrays, a, b in zip(stored, ends, ends[1:]):
-            if arrays is None or a == b:
+        shards = self.trained["shards"]
+        ends = np.searchsorted(shard_of(keys, shards, bits), np.arange(shards + 1))
+        for shard in np.flatnonzero(np.diff(ends)):
+            path = f"{self.trained['folder']}/{{}}-{shard}.npy"
+            if not os.path.exists(path.format(f"{name}s")):  # nothing was counted in this range
                 continue
-            at = np.minimum(np.searchsorted(arrays[0], keys[a:b]), len(arrays[0]) - 1)
-            known = arrays[0][at] == keys[a:b]
-            found[order[a:b][known]] = arrays[1][at[known]]
+            stored, values = (np.load(path.format(n), mmap_mode="r") for n in (f"{name}s", f"{name}-counts"))
+            a, b = ends[shard], ends[shard + 1]
+            at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
+            known = stored[at] == keys[a:b]
+            found[order[a:b][known]] = values[at[known]]
         return found
 
     def log10(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -256,7 +250,7 @@ class Model:
         used = np.flatnonzero(np.bincount(block.words, minlength=len(block.table)))
         used = np.union1d(used, [START])
         facts = np.zeros((len(block.table), len(WORD_FIELDS)), np.int64)
-        facts[used] = self._find(self.words, block.table.rows[used], 8 * WORD_BYTES, (len(WORD_FIELDS),))
+        facts[used] = self._find("word", block.table.rows[used], 8 * WORD_BYTES, (len(WORD_FIELDS),))
         d, e = t["pair_discounts"], t["word_discounts"]
         # How many different words come before a word, with the discounted rest spread evenly
         # over the vocabulary and one unknown word.
@@ -265,7 +259,7 @@ class Model:
         low = (preceded - e[np.minimum(preceded, 3)]) / types + rest / (t["word_types"] + 1)
         follow, spread = facts[:, 2], facts[:, 3:] @ d[1:]
         hashes = pair_hash(block.table.rows[block.before], block.table.rows[block.words])
-        counts = self._find(self.pairs, hashes, 64, ())
+        counts = self._find("pair", hashes, 64, ())
         before, lower = follow[block.before], low[block.words]
         high = (counts - d[np.minimum(counts, 3)] + spread[block.before] * lower) / np.maximum(before, 1)
         return np.log10(np.where(before > 0, high, lower)), facts[block.words, 0]
