@@ -48,9 +48,9 @@ WORD_ROW = np.dtype([("plain", "u8"), ("template", "u8"), ("kind", "u1"), ("ends
 def describe(word: str) -> tuple:
     """Hash of the word, hash of its template form, kind, whether it ends a sentence, whether
     nothing is left of it without punctuation."""
-    core = EDGE.sub("", word)
+    core = word if word.isalpha() else EDGE.sub("", word)
     low = core.lower()
-    kind = (NUMBER if NUMERAL.match(core) or low in NUMBER_WORDS else UNIT if low in UNITS
+    kind = (NUMBER if low in NUMBER_WORDS or not low.isalpha() and NUMERAL.match(core) else UNIT if low in UNITS
             else NAME if core[:1].isupper() and not core.isupper() else WORD)
     plain = xxhash.xxh3_64_intdigest(low)
     return plain, kind if kind else plain, kind, word[-1] in ".!?:", not core
@@ -64,10 +64,10 @@ def windows(text: str, size: int, table: WordTable) -> tuple[np.ndarray, list[st
     """
     words = text.split()
     rows = table.look_up(words)
-    start = np.ones(len(rows), bool)
-    start[1:] = rows["ends"][:-1]
-    kinds = np.where((rows["kind"] == NAME) & start, WORD, rows["kind"])
-    hashes = np.where(kinds == WORD, rows["plain"], rows["template"])
+    kinds, hashes = rows["kind"].copy(), rows["template"].copy()
+    names = np.flatnonzero(kinds == NAME)
+    first = names[(names == 0) | rows["ends"][names - 1]]
+    kinds[first], hashes[first] = WORD, rows["plain"][first]
     if rows["blank"].any():
         full = ~rows["blank"]
         hashes, kinds, words = hashes[full], kinds[full], [w for w, keep in zip(words, full) if keep]
