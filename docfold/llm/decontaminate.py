@@ -42,18 +42,19 @@ EDGE = re.compile(r"^[^\w$€£+-]+|[^\w%]+$")
 FILTER_LIMIT = 2_000_000
 SPREAD = 0x9E3779B97F4A7C15
 
-WORD_ROW = np.dtype([("plain", "u8"), ("template", "u8"), ("kind", "u1"), ("ends", "?"), ("blank", "?")])
+#: Of a word's row, the low bits tell its kind, whether it ends a sentence and whether
+#: nothing is left of it without punctuation; the others are the word's hash.
+KIND, ENDS, BLANK = 3, 4, 8
 
 
-def describe(word: str) -> tuple:
-    """Hash of the word, hash of its template form, kind, whether it ends a sentence, whether
-    nothing is left of it without punctuation."""
+def describe(word: str) -> int:
     core = word if word.isalpha() else EDGE.sub("", word)
     low = core.lower()
-    kind = (NUMBER if low in NUMBER_WORDS or not low.isalpha() and NUMERAL.match(core) else UNIT if low in UNITS
-            else NAME if core[:1].isupper() and not core.isupper() else WORD)
-    plain = xxhash.xxh3_64_intdigest(low)
-    return plain, kind if kind else plain, kind, word[-1] in ".!?:", not core
+    if low.isalpha():
+        kind = NUMBER if low in NUMBER_WORDS else UNIT if low in UNITS else NAME if core.istitle() else WORD
+    else:
+        kind = NUMBER if NUMERAL.match(core) else NAME if core[:1].isupper() and not core.isupper() else WORD
+    return xxhash.xxh3_64_intdigest(low) & ~15 | kind | ENDS * (word[-1] in ".!?:") | BLANK * (not core)
 
 
 def windows(text: str, size: int, table: WordTable) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -64,12 +65,12 @@ def windows(text: str, size: int, table: WordTable) -> tuple[np.ndarray, list[st
     """
     words = text.split()
     rows = table.look_up(words)
-    kinds, hashes = rows["kind"].copy(), rows["template"].copy()
+    kinds = rows & KIND
     names = np.flatnonzero(kinds == NAME)
-    first = names[(names == 0) | rows["ends"][names - 1]]
-    kinds[first], hashes[first] = WORD, rows["plain"][first]
-    if rows["blank"].any():
-        full = ~rows["blank"]
+    kinds[names[(names == 0) | (rows[names - 1] & ENDS > 0)]] = WORD
+    hashes = np.where(kinds == WORD, rows >> 4, kinds)
+    if (rows & BLANK).any():
+        full = rows & BLANK == 0
         hashes, kinds, words = hashes[full], kinds[full], [w for w, keep in zip(words, full) if keep]
     n = len(words) - size + 1
     if n < 1:
@@ -94,7 +95,7 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
     sent = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, only = WordTable(describe, WORD_ROW), None if sent is None else sent.value
+        table, only = WordTable(describe, np.uint64), None if sent is None else sent.value
         if only is not None:
             # Most windows are told apart by a table of 2^22 flags, before the exact search.
             flags = np.zeros(1 << 22, bool)
