@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ def describe(word: str) -> int:
     return xxhash.xxh3_64_intdigest(low) & ~15 | kind | ENDS * (word[-1] in ".!?:") | BLANK * (not core)
 
 
+@cache
+def word_table() -> WordTable:
+    """One table for all the tasks that a worker process runs."""
+    return WordTable(describe, np.uint64, limit=1_000_000)
+
+
 def windows(text: str, size: int, table: WordTable) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Window hashes by start, the text's words and their kinds; words of mere punctuation are left out.
 
@@ -95,7 +102,7 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
     sent = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, only = WordTable(describe, np.uint64), None if sent is None else sent.value
+        table, only = word_table(), None if sent is None else sent.value
         if only is not None:
             # Most windows are told apart by a table of 2^22 flags, before the exact search.
             flags = np.zeros(1 << 22, bool)
