@@ -111,7 +111,7 @@ def partition_columns(spark: SparkSession, database: str, table: str) -> list[st
 
 def _table_details(spark: SparkSession, database: str, table: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}") \
-        .where(F.col("col_name").isin("Location", "Num Buckets", "Bucket Columns", "Sort Columns")) \
+        .where(F.col("col_name").isin("Location", "Provider", "Num Buckets", "Bucket Columns", "Sort Columns")) \
         .collect()
     return {r["col_name"]: r["data_type"] for r in rows}
 
@@ -128,6 +128,15 @@ def table_location(spark: SparkSession, database: str, table: str) -> str:
     return _table_details(spark, database, table)["Location"]
 
 
+def is_versioned(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether loads write a new version folder: unpartitioned Parquet tables only.
+
+    Spark itself replaces the rows of other tables, in their own format and layout.
+    """
+    return (_table_details(spark, database, table).get("Provider", "").lower() == "parquet"
+            and not partition_columns(spark, database, table))
+
+
 def write_table_version(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
     """Write ``rows`` (already in the table's schema) into a new version folder.
 
@@ -187,12 +196,11 @@ def overwrite(spark: SparkSession, df: DataFrame, database: str, table: str, *,
     """
     target = table_schema(spark, database, table)
     conformed = conform(df, target)
-    if not only_partitions and not partition_columns(spark, database, table):
+    if not only_partitions and is_versioned(spark, database, table):
         replace_table_data(spark, conformed, database, table)
         return
     writer = conformed.write
     if not only_partitions:
-        # Partitioned tables keep their layout: Spark replaces their partitions.
         writer.insertInto(qualified(database, table), overwrite=True)
         return
     key = "spark.sql.sources.partitionOverwriteMode"
@@ -288,6 +296,8 @@ def prepare_upsert(spark: SparkSession, df: DataFrame, database: str, table: str
     The merged rows go to a new version folder while observations count updated and
     inserted rows and target rows matched more than once. The table is untouched.
     """
+    if not is_versioned(spark, database, table):
+        raise ValueError(f"{table}: only unpartitioned Parquet tables can be merged into")
     schema = table_schema(spark, database, table)
     source = conform(df, schema)
     target = spark.table(qualified(database, table))

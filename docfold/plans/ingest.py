@@ -101,15 +101,29 @@ def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.
     targets = {lv.name: wh.table_schema(spark, database, lv.name) for lv in hierarchy.levels}
     check_targets(docs, hierarchy, targets)
     doc_obs = Observation("documents_read")
-    docs = docs.observe(doc_obs, F.count(F.lit(1)).alias("n"))
+    # Documents are counted in the pass over their own columns only: an observation
+    # below the other splits would make them read every nested field.
     split = split_for_load(docs, hierarchy, drop=drop)
+    root = hierarchy.root.name
+    split[root] = split_for_load(docs.observe(doc_obs, F.count(F.lit(1)).alias("n")), hierarchy, drop=drop)[root]
     result = IngestResult(database)
     keys = keys or {lv.name: lv.key for lv in hierarchy.levels}
     if mode == "overwrite":
+        # New versions of all tables are written before any table is switched to its own,
+        # so a load that fails leaves them as they were. Tables in other formats follow.
+        versions, others = {}, {}
+        observed = {e: Observation(f"split_{e}") for e in split}
         for entity, rows in split.items():
-            obs = Observation(f"split_{entity}")
-            wh.overwrite(spark, rows.observe(obs, F.count(F.lit(1)).alias("n")), database, entity)
-            result.counts[("split", entity)] = obs.get["n"]
+            rows = rows.observe(observed[entity], F.count(F.lit(1)).alias("n"))
+            if wh.is_versioned(spark, database, entity):
+                versions[entity] = wh.write_table_version(spark, wh.conform(rows, targets[entity]), database, entity)
+            else:
+                others[entity] = rows
+        for entity, version in versions.items():
+            wh.point_table_at(spark, database, entity, version)
+        for entity, rows in others.items():
+            wh.overwrite(spark, rows, database, entity)
+        result.counts |= {("split", e): obs.get["n"] for e, obs in observed.items()}
     elif mode == "upsert":
         # Every table's merged version is written first; the tables are switched over
         # only if no table has a conflict, so the load is all or nothing.

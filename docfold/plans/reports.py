@@ -200,7 +200,9 @@ def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select("customer_id", "__bucket",
                           F.coalesce(F.sum("__t").over(wb), F.lit(0.0)).alias("__before"))
-    j = inner.join(carry, ["customer_id", "__bucket"], "left")
+    # Orders without a readable date have a NULL bucket, which sorts first.
+    carry = carry.select(F.col("customer_id").alias("__c"), F.col("__bucket").alias("__b"), "__before")
+    j = inner.join(carry, F.col("customer_id").eqNullSafe(F.col("__c")) & F.col("__bucket").eqNullSafe(F.col("__b")), "left")
     return j.select("customer_id", "order_id", "order_ts", "order_revenue",
                     (F.col("__before") + F.col("__run")).alias("cumulative_revenue"))
 
@@ -230,28 +232,14 @@ def product_monthly_price_range(orders: DataFrame, items: DataFrame) -> DataFram
 def product_pair_counts(orders: DataFrame, items: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` product pairs bought together in the most orders.
 
-    Exact, with pruning: the pair counts among the most frequent products give a
-    lower bound on the ``top``-th best count; a pair can only beat that bound if
-    both its products occur in at least that many orders, so baskets are reduced
-    to such products before pairs are formed.
+    Every pair within an order is counted; counts are summed before they shuffle.
     """
     lines = known_lines(orders, items)
-    # The baskets feed three steps; checkpointing them to the shared folder computes
-    # the join and de-duplication once and cuts the lineage.
+    # Checkpointed to the shared folder, the baskets are computed once for both sides.
     basket = cut_lineage(lines.select(F.col("order_item_order_id").alias("oid"),
                                       F.col("order_item_product_id").alias("pid"))
                          .where(F.col("pid").isNotNull()).distinct())
-    freq = basket.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    # A small candidate set: the most frequent products; the pairs among them
-    # bound the top-th count from below.
-    seed = freq.orderBy(F.col("n").desc(), F.col("pid")).limit(2 * top)
-    seed_basket = basket.join(F.broadcast(seed.select("pid")), "pid")
-    seed_pairs = _pairs(seed_basket)
-    bound_rows = seed_pairs.orderBy(F.col("n_orders").desc()).limit(top).agg(
-        F.count(F.lit(1)).alias("k"), F.min("n_orders").alias("m")).collect()[0]
-    bound = int(bound_rows["m"]) if bound_rows["k"] == top else 1
-    keep = freq.where(F.col("n") >= bound).select("pid")
-    pairs = _pairs(basket.join(keep, "pid"))
+    pairs = _pairs(basket)
     order = [F.col("n_orders").desc(), F.col("product_a").asc(), F.col("product_b").asc()]
     return top_k(pairs, order, top, ["product_a", "product_b", "n_orders"])
 
