@@ -1,6 +1,6 @@
 """Command line: run the sender and receiver jobs with spark-submit or python -m docfold.
 
-    docfold consolidate --tables DIR --out DOCS        # dumps -> documents (Parquet)
+    docfold consolidate --tables DIR --out DOCS [--format json]   # dumps -> documents (Parquet)
     docfold provision   --database NAME --location DIR [--bucketed]
     docfold ingest      --documents DOCS --database NAME [--mode overwrite|upsert]
 
@@ -22,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     c = sub.add_parser("consolidate", help="fold the three dumps into documents")
     c.add_argument("--tables", required=True, help="folder with shop_customers/orders/order_items")
+    c.add_argument("--format", default="parquet", choices=["parquet", "json"], help="json: a JSON-lines folder for each table")
     c.add_argument("--out", required=True, help="document folder, replaced")
     c.add_argument("--childless", default="placeholder", choices=["placeholder", "empty"])
     v = sub.add_parser("provision", help="reset a warehouse database and create its tables")
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     from docfold.sources import parquet_files, tables
 
     if args.command == "consolidate":
-        counts = consolidate.consolidate(tables.read_dumps(spark, args.tables), args.out,
+        read = tables.read_json_dumps if args.format == "json" else tables.read_dumps
+        counts = consolidate.consolidate(read(spark, args.tables), args.out,
                                          childless=args.childless).counts
     elif args.command == "provision":
         bucket_by = {lv.name: lv.key for lv in model.RETAIL.levels} if args.bucketed else None

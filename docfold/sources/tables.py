@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docfold import model
+from docfold.sources.json_files import read_json_lines
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,13 @@ def read_dumps(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return out
 
 
+def read_json_dumps(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three dumps from JSON-lines folders ``<folder>/<table>``, read with the declared
+    schemas: nothing is inferred, so text that looks like a number stays text."""
+    return {entity: read_json_lines(spark, f"{folder.rstrip('/')}/{table}", model.RETAIL.schemas[entity])
+            for entity, table in model.DUMP_TABLES.items()}
+
+
 def read_warehouse_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The warehouse's current rows, keyed by entity, in warehouse types."""
     out = {}
