@@ -57,11 +57,24 @@ def describe(word: str) -> int:
     return xxhash.xxh3_64_intdigest(low) & ~15 | kind | ENDS * (word[-1] in ".!?:") | BLANK * (not core)
 
 
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The polynomial hash of every ``size`` neighbours, from hashes of runs that double in length."""
+    total, held = np.zeros(len(hashes) - size + 1, np.uint64), 0
+    run, length, factor = hashes, 1, SPREAD
+    while True:
+        if size & length:
+            total = total * np.uint64(factor) + run[held:held + len(total)] if held else run[:len(total)]
+            held += length
+        if held == size:
+            return total ^ total >> np.uint64(29)
+        run = run[:-length] * np.uint64(factor) + run[length:]
+        length, factor = 2 * length, factor * factor % (1 << 64)
+
+
 def windows(text: str, size: int, table: WordTable) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Window hashes by start, the text's words and their kinds; words of mere punctuation are left out.
 
-    A capital letter marks a name only inside a sentence. Windows with fewer than half
-    ordinary words get hash 0: they would match too much.
+    A capital letter marks a name only inside a sentence.
     """
     words = text.split()
     rows = table.look_up(words)
@@ -72,23 +85,20 @@ def windows(text: str, size: int, table: WordTable) -> tuple[np.ndarray, list[st
     if (rows & BLANK).any():
         full = rows & BLANK == 0
         hashes, kinds, words = hashes[full], kinds[full], [w for w, keep in zip(words, full) if keep]
-    n = len(words) - size + 1
-    if n < 1:
-        return np.empty(0, np.uint64), words, kinds
-    total = np.zeros(n, np.uint64)
-    for k in range(size):
-        total = total * np.uint64(SPREAD) + hashes[k:k + n]
-    total ^= total >> np.uint64(29)
+    return window_hashes(hashes, size) if len(words) >= size else np.empty(0, np.uint64), words, kinds
+
+
+def telling(kinds: np.ndarray, size: int) -> np.ndarray:
+    """Starts of the windows with at least half ordinary words; others would match too much."""
     ordinary = np.concatenate([[0], np.cumsum(kinds == WORD)])
-    total[2 * (ordinary[size:] - ordinary[:n]) < size] = 0
-    return total, words, kinds
+    return np.flatnonzero(2 * (ordinary[size:] - ordinary[:-size]) >= size)
 
 
 WINDOWS = "id bigint, at int, window bigint, n_windows int, slots array<string>"
 
 
 def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """The windows of ``texts(id, text)``, or those whose hash is in the sorted array ``wanted``.
+    """The telling windows of ``texts(id, text)``, or those whose hash is in the sorted array ``wanted``.
 
     ``slots`` has a string for each placeholder of the window: its kind, place and word.
     """
@@ -97,18 +107,19 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, only = WordTable(describe, np.uint64), None if sent is None else sent.value
         if only is not None:
-            # Most windows are told apart by a table of 2^22 flags, before the exact search.
-            flags = np.zeros(1 << 22, bool)
-            flags[only & np.uint64((1 << 22) - 1)] = True
+            # Most windows are told apart by a table of flags, at least 16 a hash, before the exact search.
+            low = np.uint64((1 << max(16, (16 * len(only)).bit_length())) - 1)
+            flags = np.zeros(int(low) + 1, bool)
+            flags[only & low] = True
         for batch in batches:
             out = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 hashes, words, kinds = windows(text.as_py(), size, table)
                 if only is None:
-                    hits = np.flatnonzero(hashes)
+                    hits = telling(kinds, size)
                 else:
-                    hits = np.flatnonzero(flags[hashes & np.uint64((1 << 22) - 1)] & (hashes != 0))
-                    hits = hits[np.isin(hashes[hits], only)]
+                    hits = np.flatnonzero(flags[hashes & low])
+                    hits = hits[np.searchsorted(only, hashes[hits], "right") > np.searchsorted(only, hashes[hits])]
                 for at in hits.tolist():
                     slots = [f"{kinds[k]} {k - at} {EDGE.sub('', words[k]).lower()}"
                              for k in range(at, at + size) if kinds[k] != WORD]
