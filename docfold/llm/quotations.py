@@ -88,17 +88,19 @@ def threads(links: DataFrame) -> DataFrame:
     """(conv_id, turn, thread, depth): the first message above each and how many replies lie between.
 
     Each round doubles the distance that a message looks up, so a chain of any length needs
-    as many rounds as its length has binary digits.
+    as many rounds as its length has binary digits. A message that has found the top of its
+    thread takes no part in later rounds.
     """
-    state = common.store(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), "threads")
-    while True:
-        above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
-        state = common.store(state.join(above, ["conv_id", "thread"], "left").select(
+    state = common.store(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+                                      F.lit(False).alias("settled")), "threads")
+    while not state.where("not settled").isEmpty():
+        above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"),
+                             F.col("depth").alias("more"), F.col("settled").alias("top"))
+        moved = state.where("not settled").join(above, ["conv_id", "thread"], "left").select(
             "conv_id", "turn", F.coalesce("up", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("up").isNotNull().alias("moved")), "threads")
-        if state.where("moved").isEmpty():
-            return state.drop("moved")
-        state = state.drop("moved")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("top", F.lit(True)).alias("settled"))
+        state = common.store(state.where("settled").unionByName(moved), "threads")
+    return state.drop("settled")
 
 
 def conversations(messages: DataFrame, *, template: str = "<|%s|>\n%s\n") -> DataFrame:
