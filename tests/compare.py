@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("shop_customers", "shop_orders", "shop_order_items", "customer_docs", "export_lines",
-          "wh_customers", "wh_orders", "wh_order_items")
+          "wh_customers", "wh_orders", "wh_order_items", "sender_batches", "sender_docs")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
