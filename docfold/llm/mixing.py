@@ -19,6 +19,8 @@ from docfold.llm import common
 
 #: Blocks of an order over which running totals are summed before they are taken within.
 BLOCKS = 4096
+#: Shares into which a source's queue is split where it meets what is known of the source.
+SHARES = 64
 
 
 def running_total(rows: DataFrame, group: list[str], block: str, order: list[str], value: str) -> DataFrame:
@@ -122,9 +124,13 @@ def _settle(queue: DataFrame, targets: DataFrame) -> DataFrame:
     sent = queue.where("due").groupBy(F.col("source").alias("by")).agg(F.sum("size").alias("sent"))
     gaps = targets.join(sent, targets["source"].eqNullSafe(sent["by"]), "left").select(
         F.col("source").alias("of"), (F.col("target") - F.coalesce("sent", F.lit(0))).alias("gap"))
+    # Every share of a source meets a copy of its gap, so a large source is not one task's work.
+    gaps = gaps.withColumn("gap_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shared = queue.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES)))
     change = F.when(F.col("due"), -F.col("size")).otherwise(F.col("size"))
     left = F.abs(F.col("gap") - change)
-    switched = (queue.join(gaps, queue["source"].eqNullSafe(gaps["of"])).where(left < F.abs("gap"))
+    met = shared.join(gaps, shared["source"].eqNullSafe(gaps["of"]) & (shared["share"] == gaps["gap_share"]))
+    switched = (met.where(left < F.abs("gap"))
                 .groupBy("of").agg(F.min(F.struct(left.alias("left"), F.col("doc_id"), F.col("round"))).alias("best"))
                 .select(F.col("best.doc_id").alias("doc_id"), F.col("best.round").alias("round"), F.lit(True).alias("switch")))
     return queue.join(switched, ["doc_id", "round"], "left").withColumn(
