@@ -19,9 +19,10 @@ matches as it goes; only a merge without conflicts is switched to.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,7 +143,6 @@ def write_table_version(spark: SparkSession, rows: DataFrame, database: str, tab
 
     The table is not touched; ``point_table_at`` switches it over. Returns the folder.
     """
-    import uuid
     details = _table_details(spark, database, table)
     current = details["Location"].rstrip("/")
     parent, name = current.rsplit("/", 1)
@@ -188,28 +188,31 @@ def table_schema(spark: SparkSession, database: str, table: str) -> T.StructType
     return spark.table(qualified(database, table)).schema
 
 
-def overwrite(spark: SparkSession, df: DataFrame, database: str, table: str, *,
-              only_partitions: bool = False) -> None:
-    """Replace all rows of a table with ``df``, bound by name.
-
-    With ``only_partitions``, only the partitions present in ``df`` are replaced.
-    """
+def overwrite(spark: SparkSession, df: DataFrame, database: str, table: str) -> None:
+    """Replace all rows of a table with ``df``, bound by name."""
     target = table_schema(spark, database, table)
     conformed = conform(df, target)
-    if not only_partitions and is_versioned(spark, database, table):
+    if is_versioned(spark, database, table):
         replace_table_data(spark, conformed, database, table)
-        return
-    writer = conformed.write
-    if not only_partitions:
-        writer.insertInto(qualified(database, table), overwrite=True)
-        return
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        writer.insertInto(qualified(database, table), overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    else:
+        conformed.write.insertInto(qualified(database, table), overwrite=True)
+
+
+def overwrite_partition(spark: SparkSession, df: DataFrame, database: str, table: str, value: str) -> None:
+    """Replace the rows of one partition of a Parquet table, partitioned by one text column, with ``df``.
+
+    The rows go to a fresh folder that the partition is then pointed at, so a failed load
+    changes nothing, and a load without rows leaves the partition empty.
+    """
+    [column] = partition_columns(spark, database, table)
+    fields = [f for f in table_schema(spark, database, table).fields if f.name != column]
+    version = f"{table_location(spark, database, table).rstrip('/')}__v{uuid.uuid4().hex[:12]}"
+    conform(df, T.StructType(fields)).write.parquet(version)
+    name, quoted = qualified(database, table), value.replace("\\", "\\\\").replace("'", "\\'")
+    partition = f"PARTITION (`{column}` = '{quoted}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{version}'")
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
 
 
 def append(spark: SparkSession, df: DataFrame, database: str, table: str) -> None:
@@ -237,37 +240,24 @@ class MergeCounts:
     updated: int
 
 
-def merge_conflicts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Target keys matched by two or more source rows (NULL keys never match)."""
-    multi = (source.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k"))
-             .agg(F.count(F.lit(1)).alias("n_source")).where("n_source > 1"))
-    tkeys = target.select(F.col(key).alias("__t")).where(F.col("__t").isNotNull()).distinct()
-    return multi.join(tkeys, multi["__k"] == tkeys["__t"], "left_semi")
-
-
 def _merge(target: DataFrame, source: DataFrame, key: str):
-    """The merged rows, plus observations filled when they are computed.
+    """The merged rows, plus an observation filled when they are computed.
 
-    ``matches`` counts target rows matched by a source row (``updated``) and those
-    matched by several (``conflicts``); ``inserts`` counts source rows that match no
-    target row. Source rows are counted per key map-side before they are joined back.
+    It counts target rows matched by a source row (``updated``), those matched by several
+    (``conflicts``) and source rows that match no target row (``inserted``). Both sides are
+    read once: source rows are counted per key in the partitioning that the join needs.
     """
     cols = target.columns
-    src = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols]).where(F.col(f"__s_{key}").isNotNull())
-    mult = src.groupBy(F.col(f"__s_{key}").alias("__mk")).agg(F.count(F.lit(1)).alias("__m"))
-    src = src.join(mult, src[f"__s_{key}"] == mult["__mk"]).drop("__mk")
-    matches, inserts = Observation(), Observation()
-    joined = target.join(src, target[key] == src[f"__s_{key}"], "left")
-    hit = F.col(f"__s_{key}").isNotNull()
-    joined = joined.observe(matches, F.count(F.when(hit, 1)).alias("updated"),
-                            F.count(F.when(hit & (F.col("__m") > 1), 1)).alias("conflicts"))
-    updated = joined.select(*[
-        (F.col(c) if c == key else F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(c))).alias(c)
-        for c in cols])
-    tkeys = target.select(F.col(key).alias("__t")).where(F.col("__t").isNotNull()).distinct()
-    inserted = (source.join(tkeys, source[key] == tkeys["__t"], "left_anti").select(*cols)
-                .observe(inserts, F.count(F.lit(1)).alias("inserted")))
-    return updated.unionByName(inserted), matches, inserts
+    src = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols]).withColumn(
+        "__m", F.count(F.lit(1)).over(Window.partitionBy(f"__s_{key}")))
+    old = target.withColumn("__t", F.lit(True))
+    is_old, is_new = F.col("__t").isNotNull(), F.col("__m").isNotNull()
+    seen = Observation()
+    joined = old.join(src, old[key] == src[f"__s_{key}"], "full_outer").observe(
+        seen, F.count(F.when(is_old & is_new, 1)).alias("updated"),
+        F.count(F.when(is_old & (F.col("__m") > 1), 1)).alias("conflicts"),
+        F.count(F.when(~is_old, 1)).alias("inserted"))
+    return joined.select(*[F.when(is_new, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in cols]), seen
 
 
 def merged_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -301,11 +291,11 @@ def prepare_upsert(spark: SparkSession, df: DataFrame, database: str, table: str
     schema = table_schema(spark, database, table)
     source = conform(df, schema)
     target = spark.table(qualified(database, table))
-    merged, matches, inserts = _merge(target, source, key)
+    merged, seen = _merge(target, source, key)
     version = write_table_version(spark, merged.select(*schema.fieldNames()), database, table)
-    m, i = matches.get, inserts.get
-    return PreparedMerge(table, version, int(m["conflicts"]),
-                         MergeCounts(inserted=int(i["inserted"]), updated=int(m["updated"])))
+    n = seen.get
+    return PreparedMerge(table, version, int(n["conflicts"]),
+                         MergeCounts(inserted=int(n["inserted"]), updated=int(n["updated"])))
 
 
 def upsert(spark: SparkSession, df: DataFrame, database: str, table: str, key: str) -> MergeCounts:

@@ -33,19 +33,23 @@ def identity_memberships(customers: DataFrame) -> DataFrame:
     rows = customers.where(F.col("customer_id").isNotNull())
     by_email = rows.select("customer_id", F.concat(F.lit("e"), email).alias("link"))
     by_address = rows.select("customer_id", F.concat(F.lit("a"), address).alias("link"))
-    return by_email.unionByName(by_address).where(F.col("link").isNotNull()).distinct()
+    # A 256-bit hash stands for the text, which may be long.
+    return by_email.unionByName(by_address).where(F.col("link").isNotNull()).select(
+        "customer_id", F.unhex(F.sha2("link", 256)).alias("link")).distinct()
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, *, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, over node-group memberships.
 
     ``nodes`` has column ``customer_id``; ``memberships`` has ``customer_id`` and
     ``link``. Returns ``customer_id`` and ``label``.
     """
-    members = cut_lineage(memberships.select("customer_id", "link"))
+    # A group with one member links nothing.
+    shared = memberships.groupBy("link").agg(F.count_distinct("customer_id").alias("n")).where("n > 1").select("link")
+    members = cut_lineage(memberships.join(shared, "link", "left_semi").select("customer_id", "link"))
     labels = cut_lineage(nodes.select("customer_id").distinct()
                          .withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
+    while True:
         group_min = (members.join(labels, "customer_id")
                      .groupBy("link").agg(F.min("label").alias("glabel")))
         offered = (members.join(group_min, "link")
@@ -65,7 +69,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, *, max_rounds
         labels = step.select("customer_id", "label")
         if moved == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:

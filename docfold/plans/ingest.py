@@ -320,11 +320,10 @@ def run_warehouse_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_accumulate_sender_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each sender's load side by side: loads replace only their own partition.
 
-    The tables carry a ``sender`` partition column and are overwritten with dynamic
-    partition overwrite, so loading one sender's batch never erases another's. The
-    current warehouse rows are loaded as sender 'warehouse', the received documents
-    as sender 'documents'; the documents are then loaded a second time to show that
-    a repeated batch replaces only itself.
+    The tables carry a ``sender`` partition column and each load replaces one partition, so
+    loading one sender's batch never erases another's. The current warehouse rows are loaded
+    as sender 'warehouse', the received documents as sender 'documents'; the documents are
+    then loaded a second time, which replaces only the first load.
     """
     schemas = {e: T.StructType(s.fields + [T.StructField("sender", T.StringType())])
                for e, s in model.WAREHOUSE_SCHEMAS.items()}
@@ -336,8 +335,7 @@ def run_accumulate_sender_loads(spark: SparkSession, tables_dir: str) -> DataFra
     batches += [("documents", docs_rows), ("documents", docs_rows)]
     for sender, frames in batches:
         for entity, df in frames.items():
-            wh.overwrite(spark, df.withColumn("sender", F.lit(sender)), db, entity,
-                         only_partitions=True)
+            wh.overwrite_partition(spark, df, db, entity, sender)
     frames = {e: spark.table(wh.qualified(db, e)) for e in schemas}
     result = None
     all_cols = [f for s in model.WAREHOUSE_SCHEMAS.values() for f in s.fields]
@@ -398,6 +396,15 @@ INGEST_SQL = INGEST_ROWS_CTE_SQL + """,
 t_c AS (SELECT * FROM src_c), t_o AS (SELECT * FROM src_o), t_i AS (SELECT * FROM src_i)
 """ + TAGGED_TABLES_SQL
 
+# Each sender's rows side by side.
+SENDER_LOADS_SQL = f"""
+SELECT 'documents' AS sender, * FROM ({INGEST_SQL})
+UNION ALL
+SELECT 'warehouse', * FROM (
+WITH t_c AS (SELECT * FROM wh_customers), t_o AS (SELECT * FROM wh_orders), t_i AS (SELECT * FROM wh_order_items)
+{TAGGED_TABLES_SQL})
+"""
+
 ROUND_TRIP_SQL = """
 WITH ro AS (SELECT * FROM shop_orders
             WHERE order_customer_id IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)),
