@@ -1,9 +1,10 @@
 """Substring de-duplication over sliding runs of sentences.
 
-At every sentence a run begins: the consecutive sentences it takes to reach ``min_words``
-words. Runs are hashed and counted across the corpus. Of each repeated run the first
-occurrence stays (smallest doc_id, then place in the text); the sentences that any other
-occurrence covers are removed. As runs overlap, a long repeated passage goes as a whole.
+At every sentence a run begins and a run ends: the fewest consecutive sentences that reach
+``min_words`` words from there on, and up to there. Runs are hashed and counted across the
+corpus. Of each repeated run the first occurrence stays (smallest doc_id, then place in the
+text); the sentences that any other occurrence covers are removed. Every sentence of a
+repeated passage lies in a run that does not leave the passage, so it goes as a whole.
 
 Counting a run takes its hash and smallest doc_id only and is summed before it shuffles, so
 a passage that a third of all documents share is one row from each task.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -41,21 +43,24 @@ def runs(text: str, min_words: int) -> tuple[list[tuple[int, int, int]], list[tu
     parts = sentences(text)
     sizes = [words.count(" ") + 1 for _, _, words in parts]
     hashes = [xxhash.xxh3_64_digest(words) for _, _, words in parts]
+    total = [0, *accumulate(sizes)]
+    spans, begin = set(), 0
+    for end in range(1, len(total)):
+        while total[end] - total[begin] >= min_words:
+            spans.add((begin, end))
+            begin += 1
+        # The last run that is long enough by this end is the shortest that ends here.
+        if begin:
+            spans.add((begin - 1, end))
     first, again, seen = [], [], set()
-    last, held = 0, 0
-    for i, (start, _, _) in enumerate(parts):
-        while last < len(parts) and held < min_words:
-            held += sizes[last]
-            last += 1
-        if held < min_words:
-            break
-        run = xxhash.xxh3_64_intdigest(b"".join(hashes[i:last])) - (1 << 63)
+    for begin, end in sorted(spans):
+        run = xxhash.xxh3_64_intdigest(b"".join(hashes[begin:end])) - (1 << 63)
+        span = (parts[begin][0], parts[end - 1][1])
         if run in seen:
-            again.append((start, parts[last - 1][1]))
+            again.append(span)
         else:
             seen.add(run)
-            first.append((run, start, parts[last - 1][1]))
-        held -= sizes[i]
+            first.append((run, *span))
     return first, again
 
 

@@ -112,6 +112,13 @@ def test_repeated_passage_stays_only_where_it_is_first(spark):
     assert got[9]["text"] == "" and got[9]["fingerprint"] == "own"
 
 
+def test_repeated_passage_goes_to_its_last_short_sentence(spark):
+    copied = [prose(40, 30).replace(".", "") + ".", prose(41, 10).replace(".", "") + ".", "The end."]
+    texts = [" ".join(copied), " ".join(copied), f"Own start. {' '.join(copied)} Own end."]
+    got = by_id(substrings.drop_repeats(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(3)] == [texts[0], "", "Own start. Own end."]
+
+
 def test_sentences_cover_the_text():
     text = "One two. Three?  Four\n\nfive 六。七 e.g. this"
     parts = substrings.sentences(text)
