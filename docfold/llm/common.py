@@ -28,6 +28,18 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+#: The column that ``keyed`` adds.
+ROW_KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row in the column ``ROW_KEY``.
+
+    Joins on it find each row once, also where a doc_id is repeated or NULL.
+    """
+    return store(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def utf8(text: Column | str) -> Column:
     """Text as UTF-8 bytes, NULL as no bytes. Python's ``bytes.split`` and
     ``bytes.lower`` then treat exactly the ASCII white space and the letters A-Z."""

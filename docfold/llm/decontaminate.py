@@ -184,8 +184,10 @@ def _values(slot):
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    found = leaks(docs, benchmark, **options).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(found, docs[options.get("id_col", "doc_id")] == found["leaked"], "left_anti")
+    docs = common.keyed(docs)
+    found = leaks(docs, benchmark, **options | {"id_col": common.ROW_KEY}).select(
+        F.col("doc_id").alias(common.ROW_KEY)).distinct()
+    return docs.join(found, common.ROW_KEY, "left_anti").drop(common.ROW_KEY)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

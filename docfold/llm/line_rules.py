@@ -65,7 +65,7 @@ def _facts(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFr
     read = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), text.alias("text"),
                        common.word_array(F.col(text_col)).alias("words"), lines.alias("lines"))
     return read.select(
-        "doc_id", "host",
+        F.monotonically_increasing_id().alias("row"), "doc_id", "host",
         F.size("words").cast("bigint").alias("n_words"),
         F.char_length(F.regexp_replace("text", common.WHITE, "")).cast("bigint").alias("word_chars"),
         F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]", "")).cast("bigint").alias("n_symbols"),
@@ -91,32 +91,33 @@ def judge(docs: DataFrame, *, min_words: int = 10, max_repeat_percent: int = 20,
     base_failed, boilerplate_words (words in lines that too many documents of the host
     share), boilerplate (hashes of those lines) and kept. A document is depleted, and
     rejected, if fewer than ``min_left_percent`` of its words remain. NULL texts have no words; a NULL
-    host is a host of its own; doc_id must be unique for the lines to be counted to it.
+    host is a host of its own; every row is judged by itself, also if its doc_id is repeated or NULL.
     """
     facts = common.store(_facts(docs, id_col, text_col, host_col), "line-facts")
-    lines = facts.select("doc_id", "host", F.explode("lines").alias("l")).select("doc_id", "host", "l.line", "l.words")
+    lines = facts.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
     frequent = frequent_lines(facts, max_documents)
     shared = (lines.join(frequent, lines["host"].eqNullSafe(frequent["on_host"]) & (lines["line"] == frequent["hit"]))
-              .groupBy(F.col("doc_id").alias("of"))
+              .groupBy(F.col("row").alias("of"))
               .agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     removed = F.coalesce("boilerplate_words", F.lit(0))
-    return facts.join(shared, facts["doc_id"] == shared["of"], "left").select(
+    return facts.join(shared, facts["row"] == shared["of"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         removed.alias("boilerplate_words"), F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
         (~failed & (100 * (F.col("n_words") - removed) >= min_left_percent * F.col("n_words"))).alias("kept"))
 
 
-def clean(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
+def clean(docs: DataFrame, *, text_col: str = "text", **rules) -> DataFrame:
     """The kept documents with their own columns, without the lines that too many documents
     of their host share. A column ``n_chars`` follows the text."""
-    verdict = judge(docs, id_col=id_col, text_col=text_col, **rules).where("kept").select(
+    docs = common.keyed(docs)
+    verdict = judge(docs, **rules | {"id_col": common.ROW_KEY, "text_col": text_col}).where("kept").select(
         F.col("doc_id").alias("kept_id"), F.col("boilerplate").alias("drop_lines"))
-    joined = docs.join(verdict, docs[id_col] == verdict["kept_id"])
+    joined = docs.join(verdict, docs[common.ROW_KEY] == verdict["kept_id"])
     lines = F.filter(F.split(docs[text_col], "\n"), lambda line: ~(
         line.rlike(common.WORD) & F.array_contains(verdict["drop_lines"], F.xxhash64(normal_line(line)))))
     text = F.when(F.size(verdict["drop_lines"]) == 0, docs[text_col]).otherwise(F.array_join(lines, "\n"))
-    return common.with_text(joined, docs, text, text_col)
+    return common.with_text(joined, docs, text, text_col).drop(common.ROW_KEY)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,34 +82,44 @@ def mix(docs: DataFrame, *, seed: int = 0, max_repeats: int = 2, id_col: str = "
 
     Returns doc_id, size (words), source_size, target (words of its source), copies (how
     often the mix takes the document) and taken (copies * size). NULL is a source of its
-    own; texts without words are never taken; reruns over the same documents agree.
+    own; texts without words are never taken; reruns over the same documents agree. Every
+    row is a document of its own, also if its doc_id is repeated or NULL.
     """
+    return _mix(docs, F.monotonically_increasing_id(), seed=seed, max_repeats=max_repeats, id_col=id_col,
+                text_col=text_col, source_col=source_col, **shares).drop("row")
+
+
+def _mix(docs: DataFrame, row: Column, *, seed: int = 0, max_repeats: int = 2, id_col: str = "doc_id",
+         text_col: str = "text", source_col: str = "source", **shares) -> DataFrame:
+    """``mix`` with a column ``row``, which tells the rows apart. The order goes by ``mark``,
+    the doc_id or else the text's hash, as row numbers depend on how the rows are dealt out."""
+    text = F.col(text_col)
     sized = common.store(docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
-        "sizes")
+        row.alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col).cast("bigint"), F.xxhash64(text)).alias("mark"),
+        F.col(source_col).alias("source"), word_count(text).alias("size")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = common.store(source_targets(sources, max_repeats=max_repeats, **shares), "targets")
 
     queued = (sized.where("size > 0")
               .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-              .withColumn("place", F.xxhash64("doc_id", "round", F.lit(seed)))
+              .withColumn("place", F.xxhash64("mark", "round", F.lit(seed)))
               # The blocks of a later round follow those of the earlier ones.
               .withColumn("block", F.col("round") * BLOCKS + F.shiftright("place", 52) + BLOCKS // 2))
-    sent = running_total(queued, ["source"], "block", ["place", "doc_id"], "size")
+    sent = running_total(queued, ["source"], "block", ["place", "mark", "size", "row"], "size")
     goal = targets.select(F.col("source").alias("of"), "target")
     timed = sent.join(goal, sent["source"].eqNullSafe(goal["of"])).where("target > 0").select(
-        "doc_id", "source", "round", "size", (F.col("total") / F.col("target")).alias("finish"))
+        "row", "mark", "source", "round", "size", (F.col("total") / F.col("target")).alias("finish"))
     # At time 1 every source has sent its target but for a part of one document, so the
     # budget ends shortly after. Nothing that finishes after time 2 can be due.
     timed = timed.where("finish <= 2").withColumn("slot", F.floor(F.col("finish") * BLOCKS))
     budget = targets.agg(F.sum("target").alias("budget"))
     queue = common.store(
-        running_total(timed, [], "slot", ["finish", "doc_id", "round"], "size").crossJoin(F.broadcast(budget))
-        .select("doc_id", "source", "round", "size", (F.col("total") <= F.col("budget") + 0.5).alias("due")), "queue")
-    taken = _settle(queue, targets).where("due").groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
-    known = sized.join(taken, "doc_id", "left")
+        running_total(timed, [], "slot", ["finish", "mark", "round", "row"], "size").crossJoin(F.broadcast(budget))
+        .select("row", "mark", "source", "round", "size", (F.col("total") <= F.col("budget") + 0.5).alias("due")), "queue")
+    taken = _settle(queue, targets).where("due").groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    known = sized.join(taken, "row", "left")
     return known.join(targets, known["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", known["source"], "size", "source_size", "target",
+        "row", "doc_id", known["source"], "size", "source_size", "target",
         F.coalesce("copies", F.lit(0)).alias("copies"),
         (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken"))
 
@@ -126,22 +136,24 @@ def _settle(queue: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("source").alias("of"), (F.col("target") - F.coalesce("sent", F.lit(0))).alias("gap"))
     # Every share of a source meets a copy of its gap, so a large source is not one task's work.
     gaps = gaps.withColumn("gap_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    shared = queue.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES)))
+    shared = queue.withColumn("share", F.pmod(F.hash("row"), F.lit(SHARES)))
     change = F.when(F.col("due"), -F.col("size")).otherwise(F.col("size"))
     left = F.abs(F.col("gap") - change)
     met = shared.join(gaps, shared["source"].eqNullSafe(gaps["of"]) & (shared["share"] == gaps["gap_share"]))
     switched = (met.where(left < F.abs("gap"))
-                .groupBy("of").agg(F.min(F.struct(left.alias("left"), F.col("doc_id"), F.col("round"))).alias("best"))
-                .select(F.col("best.doc_id").alias("doc_id"), F.col("best.round").alias("round"), F.lit(True).alias("switch")))
-    return queue.join(switched, ["doc_id", "round"], "left").withColumn(
+                .groupBy("of").agg(F.min(F.struct(left.alias("left"), F.col("mark"), F.col("round"), F.col("row"))).alias("best"))
+                .select(F.col("best.row").alias("row"), F.col("best.round").alias("round"), F.lit(True).alias("switch")))
+    return queue.join(switched, ["row", "round"], "left").withColumn(
         "due", F.col("due") != F.coalesce("switch", F.lit(False)))
 
 
-def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents the mix takes, with their own columns, as many rows as copies."""
-    copies = mix(docs, id_col=id_col, **options).where("copies > 0").select(
-        F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, docs[id_col] == copies["taken_id"]).select(*(docs[c] for c in docs.columns))
+    docs = common.keyed(docs)
+    copies = _mix(docs, F.col(common.ROW_KEY), **options).where("copies > 0").select(
+        F.col("row").alias("taken"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(copies, docs[common.ROW_KEY] == copies["taken"]).select(
+        *(docs[c] for c in docs.columns if c != common.ROW_KEY))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

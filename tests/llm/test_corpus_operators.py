@@ -236,6 +236,23 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {7, 8}
 
 
+def test_repeated_rows_do_not_multiply_and_rows_without_id_stay(spark):
+    item = prose(60, 40)
+    texts = [(1, prose(50, 60)), (1, prose(50, 60)), (None, prose(51, 60)), (None, prose(52, 60)), (3, prose(53, 60)), (None, item)]
+    docs = spark.createDataFrame([(i, t, "a", "own") for i, t in texts], DOCS)
+    bench = spark.createDataFrame([(5, item)], "item_id bigint, text string")
+    held = lambda frame: Counter((r["doc_id"], r["text"]) for r in frame.collect())
+    assert held(line_rules.clean(docs)) == held(docs)
+    assert len(line_rules.judge(docs).collect()) == len(texts)
+    assert held(simhash.drop_near_duplicates(docs)) == Counter(set(texts))
+    assert sum(held(substrings.drop_repeats(docs)).values()) == len(texts)
+    assert held(decontaminate.drop_leaked(docs, bench)) == Counter(texts[:-1])
+    taken = mixing.mix(docs).collect()
+    assert len(taken) == len(texts) and all(r["copies"] <= 2 for r in taken) and sum(r["copies"] for r in taken) in (8, 9, 10)
+    mixed = held(mixing.mixed_documents(docs))
+    assert sum(mixed.values()) == sum(r["copies"] for r in taken) and set(mixed) == set(texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, ["x"]).limit(0)
     trained = language_model.train(none)
