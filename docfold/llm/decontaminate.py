@@ -3,9 +3,9 @@
 Texts are read as templates: a number, a name and a unit each become a typed placeholder.
 Windows of consecutive template words are hashed and joined with those of the benchmark.
 Matching windows that lie at the same distance from each other in both texts form one
-alignment. It counts as a leak if it covers enough of the item and its slots are consistent:
-wherever the item has one value, the document has one value too, and the other way round.
-A re-parameterised question passes that check; chance matches of placeholders do not.
+alignment. It counts as a leak if it covers enough of the item and its names are consistent:
+wherever the item has one name, the document has one name too, and the other way round.
+Numbers and units may fall together or differ, as they do when a question gets new values.
 
 The hashes of the benchmark's windows go to every task as a filter, so only matching windows
 leave it. Their number is checked first; a benchmark beyond the bound is joined unfiltered.
@@ -166,9 +166,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 8, min_s
     aligned = met.groupBy("doc_id", "item_id", "shift").agg(
         (F.count_distinct("item_at") / F.max("item_windows")).alias("share"),
         F.array_distinct(F.flatten(F.collect_set(F.transform("slots", _values)))).alias("slots"))
-    ours, theirs = F.size(F.array_distinct("slots.ours")), F.size(F.array_distinct("slots.theirs"))
+    names = F.filter("slots", lambda s: s["theirs"].startswith(f"{NAME} "))
+    ours, theirs = F.size(F.array_distinct(names["ours"])), F.size(F.array_distinct(names["theirs"]))
     n = F.size("slots")
-    return (aligned.where((F.col("share") >= min_share) & (ours == n) & (theirs == n))
+    return (aligned.where((F.col("share") >= min_share) & (ours == F.size(names)) & (theirs == F.size(names)))
             .select("doc_id", "item_id", "share", n.alias("n_slots"),
                     F.size(F.filter("slots", lambda s: s["ours"] != s["theirs"])).alias("n_changed"))
             .groupBy("doc_id", "item_id")

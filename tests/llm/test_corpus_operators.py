@@ -236,6 +236,15 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {7, 8}
 
 
+def test_numbers_of_a_changed_question_may_fall_together_or_differ(spark):
+    items = ["The shop around the corner sold 3 pens and 5 cups to every visitor who came in during the morning",
+             "A farmer with a red barn counted 3 goats and 3 hens beside the fence on the way to the market"]
+    texts = [items[0].replace("3", "4").replace("5", "4"), items[1].replace("3 goats", "4 goats").replace("3 hens", "7 hens")]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = by_id(decontaminate.leaks(documents(spark, texts), bench))
+    assert {k: (r["item_id"], r["n_changed"]) for k, r in got.items()} == {0: (0, 2), 1: (1, 2)}
+
+
 def test_repeated_rows_do_not_multiply_and_rows_without_id_stay(spark):
     item = prose(60, 40)
     texts = [(1, prose(50, 60)), (1, prose(50, 60)), (None, prose(51, 60)), (None, prose(52, 60)), (3, prose(53, 60)), (None, item)]
