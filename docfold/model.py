@@ -4,6 +4,10 @@ A hierarchy is an ordered list of levels, root first. Each level names its table
 key, the column that points at its parent's key, the array that holds its rows
 inside the parent document, and its payload columns. The retail model is one such
 hierarchy: customers 1:N orders 1:N order items.
+
+A level hangs below the one before it unless it names another parent, so a hierarchy may
+branch: in ``AFTER_SALES`` an order holds both its items, which hold their returns, and
+its payments.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ class Level:
     ``columns`` lists the payload in output order, the key included. ``parent_key``
     is the column of this level that equals the parent's ``key``; it is ``None``
     for the root. ``array`` is the name of the array column that carries this
-    level's rows inside its parent's document.
+    level's rows inside its parent's document. ``parent`` names the level above; by
+    default it is the one before this in the hierarchy.
     """
 
     name: str
@@ -30,6 +35,7 @@ class Level:
     array: str | None = None
     count_name: str | None = None
     pos_name: str | None = None
+    parent: str | None = None
 
     @property
     def n_column(self) -> str:
@@ -50,7 +56,7 @@ class Level:
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """Root-first chain of levels; level i+1 is the child of level i."""
+    """Levels, root first: a chain, or a tree where levels name their parents."""
 
     levels: tuple[Level, ...]
     schemas: dict = field(default_factory=dict, compare=False, hash=False)
@@ -63,6 +69,12 @@ class Hierarchy:
         for child in self.levels[1:]:
             if child.parent_key is None or child.array is None:
                 raise ValueError(f"level {child.name} needs a parent_key and an array name")
+            if self.parent(child) not in self.levels[:self.levels.index(child)]:
+                raise ValueError(f"level {child.name} comes before its parent")
+        for level in self.levels:
+            names = [*level.columns, *(child.array for child in self.children(level))]
+            if len(set(names)) < len(names):
+                raise ValueError(f"level {level.name}: an array has the name of another array or column")
         seen: dict[str, str] = {}
         for level in self.levels:
             for c in level.columns:
@@ -82,9 +94,31 @@ class Hierarchy:
                 return lv
         raise KeyError(name)
 
+    def parent(self, level: Level) -> Level | None:
+        """The level above; ``None`` for the root."""
+        if level.parent is not None:
+            return self.level(level.parent)
+        at = self.levels.index(level)
+        return self.levels[at - 1] if at else None
+
+    def children(self, level: Level) -> list[Level]:
+        """The levels directly below, in declared order."""
+        return [lv for lv in self.levels[1:] if self.parent(lv) == level]
+
     def array_path(self, depth: int) -> list[str]:
-        """Array names from the root down to level ``depth``."""
-        return [lv.array for lv in self.levels[1:depth + 1]]
+        """Names of the arrays that lead from the root to level number ``depth``."""
+        level, path = self.levels[depth], []
+        while level != self.root:
+            path.append(level.array)
+            level = self.parent(level)
+        return path[::-1]
+
+    def chain(self) -> tuple[Level, ...]:
+        """The levels, if each has one child at most. Wide rows need that: joining two
+        kinds of children to one parent would pair each of one kind with each of the other."""
+        if any(len(self.children(lv)) > 1 for lv in self.levels):
+            raise ValueError("a hierarchy that branches has no wide rows")
+        return self.levels
 
 
 # Column types of the three retail dumps, in declared order.
@@ -142,6 +176,31 @@ RETAIL = Hierarchy(
              "order_items": ORDER_ITEMS_SCHEMA},
 )
 
+PAYMENTS_SCHEMA = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("payment_order_id", T.LongType()),
+    T.StructField("payment_method", T.StringType()),
+    T.StructField("payment_amount", T.DoubleType()),
+])
+RETURNS_SCHEMA = T.StructType([
+    T.StructField("return_id", T.LongType()),
+    T.StructField("return_order_item_id", T.LongType()),
+    T.StructField("return_quantity", T.LongType()),
+    T.StructField("return_reason", T.StringType()),
+])
+
+#: Orders with what happened to them afterwards: returned items, and payments.
+AFTER_SALES = Hierarchy(
+    levels=(
+        *RETAIL.levels,
+        Level("returns", "return_id", tuple(RETURNS_SCHEMA.fieldNames()), parent_key="return_order_item_id",
+              array="returns"),
+        Level("payments", "payment_id", tuple(PAYMENTS_SCHEMA.fieldNames()), parent_key="payment_order_id",
+              array="payments", parent="orders"),
+    ),
+    schemas=RETAIL.schemas | {"returns": RETURNS_SCHEMA, "payments": PAYMENTS_SCHEMA},
+)
+
 WAREHOUSE_SCHEMAS = {
     "customers": WH_CUSTOMERS_SCHEMA,
     "orders": WH_ORDERS_SCHEMA,
@@ -152,6 +211,7 @@ WAREHOUSE_SCHEMAS = {
 # warehouse's current state, as stored in a tables folder.
 DUMP_TABLES = {"customers": "shop_customers", "orders": "shop_orders",
                "order_items": "shop_order_items"}
+AFTER_SALES_TABLES = DUMP_TABLES | {"returns": "shop_returns", "payments": "shop_payments"}
 WAREHOUSE_TABLES = {"customers": "wh_customers", "orders": "wh_orders",
                     "order_items": "wh_order_items"}
 DOCUMENTS_TABLE = "customer_docs"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold.functions.columns import has_map, placeholder
-from docfold.model import Hierarchy, RETAIL
+from docfold.model import Hierarchy, Level, RETAIL
 from docfold.operators.unnest import distinct_rows
 
 CHILDLESS_MODES = ("placeholder", "empty", "null")
@@ -68,37 +68,32 @@ def nest_tables(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL, *,
                 childless: str = "placeholder", distinct_levels=None) -> DataFrame:
     """One document per root row, built bottom-up from normalized tables.
 
-    ``distinct_levels`` names the levels whose identical rows collapse; by default
-    every level but the leaf, so repeated leaf rows stay. Children whose parent key
-    is NULL or matches no parent are dropped (they belong to no document).
+    A level with several kinds of children gets an array for each. ``distinct_levels`` names
+    the levels whose identical rows collapse; by default those with children, so repeated
+    leaf rows stay. Children whose parent key is NULL or matches no parent are dropped
+    (they belong to no document; ``unplaced_rows`` finds them).
     """
-    levels = hierarchy.levels
     if distinct_levels is None:
-        distinct_levels = {lv.name for lv in levels[:-1]}
-    children = None  # (DataFrame[__pk, __arr], child level)
-    for depth in range(len(levels) - 1, -1, -1):
-        lv = levels[depth]
-        rows = tables[lv.name].select(*lv.columns)
-        if lv.name in distinct_levels:
+        distinct_levels = {lv.name for lv in hierarchy.levels if hierarchy.children(lv)}
+
+    def nested(level: Level) -> DataFrame:
+        rows = tables[level.name].select(*level.columns)
+        if level.name in distinct_levels:
             # Partial aggregation collapses repeated rows before they are shuffled.
             rows = distinct_rows(rows)
-        payload = [F.col(c) for c in lv.columns]
-        if children is not None:
-            arrays, child_lv = children
-            elem_type = arrays.schema["__arr"].dataType.elementType
-            joined = rows.join(arrays, rows[lv.key] == arrays["__pk"], "left")
-            payload.append(fill_childless(F.col("__arr"), elem_type, childless).alias(child_lv.array))
-            rows = joined.select(*payload)
-            payload = [F.col(c) for c in rows.columns]
-        if depth == 0:
-            return rows
-        element = F.struct(*payload)
-        element_type = rows.select(element.alias("e")).schema["e"].dataType
-        arrays = (rows.where(F.col(lv.parent_key).isNotNull())
-                  .groupBy(F.col(lv.parent_key).alias("__pk"))
-                  .agg(sorted_collect(element, F.col(lv.key), element_type).alias("__arr")))
-        children = (arrays, lv)
-    raise AssertionError("unreachable")
+        for child in hierarchy.children(level):
+            below = nested(child)
+            element = F.struct(*below.columns)
+            element_type = below.select(element.alias("e")).schema["e"].dataType
+            arrays = (below.where(F.col(child.parent_key).isNotNull())
+                      .groupBy(F.col(child.parent_key).alias("__pk"))
+                      .agg(sorted_collect(element, F.col(child.key), element_type).alias("__arr")))
+            # Every join is on the level's key, so its rows are shuffled once for all arrays.
+            rows = rows.join(arrays, rows[level.key] == arrays["__pk"], "left").select(
+                *rows.columns, fill_childless(F.col("__arr"), element_type, childless).alias(child.array))
+        return rows
+
+    return nested(hierarchy.root)
 
 
 def nest_wide(wide: DataFrame, group_columns: list[str], element_columns: list[str],

@@ -48,7 +48,7 @@ def explode_children(docs: DataFrame, hierarchy: Hierarchy = RETAIL, *,
 def flatten_documents(docs: DataFrame, hierarchy: Hierarchy = RETAIL, *,
                       outer: bool = False) -> DataFrame:
     """One wide row per leaf element, with every level's fields as columns."""
-    levels = hierarchy.levels
+    levels = hierarchy.chain()
     explode = F.explode_outer if outer else F.explode
     keep = list(levels[0].columns)
     cur = docs.select(*keep, F.col(levels[1].array).alias("__a"))
@@ -71,7 +71,7 @@ def document_rows(docs: DataFrame, hierarchy: Hierarchy = RETAIL, *, outer: bool
     array yields one row whose position and fields are NULL; a NULL element counts
     as all fields NULL. ``types`` optionally casts output columns by name.
     """
-    levels = hierarchy.levels
+    levels = hierarchy.chain()
     explode = F.posexplode_outer if outer else F.posexplode
     keep: list[str] = list(levels[0].columns)
     cur = docs.select(*keep, F.col(levels[1].array).alias("__a"))
@@ -131,14 +131,14 @@ def level_rows(docs: DataFrame, hierarchy: Hierarchy, depth: int) -> DataFrame:
     Only the level's own leaf fields are extracted (``arrays_zip`` over field
     arrays), so a columnar reader skips the payload of other levels.
     """
-    levels = hierarchy.levels
-    lv = levels[depth]
+    lv = hierarchy.levels[depth]
     if depth == 0:
         return docs.select(*lv.columns)
     # Arrays of the level's element structs, one array per parent element.
-    cur = docs.select(F.col(levels[1].array).alias("__a"))
-    for d in range(2, depth + 1):
-        cur = cur.select(F.explode(F.col("__a")[levels[d].array]).alias("__a"))
+    first, *below = hierarchy.array_path(depth)
+    cur = docs.select(F.col(first).alias("__a"))
+    for array in below:
+        cur = cur.select(F.explode(F.col("__a")[array]).alias("__a"))
     zipped = F.arrays_zip(*[F.col("__a")[c].alias(c) for c in lv.columns])
     return cur.select(F.inline(zipped)).select(*lv.columns)
 
@@ -146,8 +146,7 @@ def level_rows(docs: DataFrame, hierarchy: Hierarchy, depth: int) -> DataFrame:
 def level_schema(docs_schema: T.StructType, hierarchy, depth: int) -> T.StructType | None:
     """The struct type of level ``depth``'s elements inside the documents."""
     st = docs_schema
-    for d in range(1, depth + 1):
-        name = hierarchy.levels[d].array
+    for name in hierarchy.array_path(depth):
         if name not in st.fieldNames():
             return None
         dt = st[name].dataType

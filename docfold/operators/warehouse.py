@@ -1,8 +1,9 @@
 """Warehouse tables: provisioning, conforming, overwrite, upsert and append loads.
 
-Tables are Parquet tables in a session-catalog database with an explicit location on
-shared storage. Loads bind columns by name, then narrow values to the declared types
-(double to float, bigint to int); an integer that does not fit fails the load before
+Tables lie in a session-catalog database with an explicit location on shared storage,
+as Parquet unless they were created in another format (``TEXT_STORAGE`` for delimited
+text), which loads keep. Loads bind columns by name, then narrow values to the declared
+types (double to float, bigint to int); an integer that does not fit fails the load before
 anything is written.
 
 A full replacement never deletes the table's files first: the new rows are written
@@ -30,6 +31,13 @@ from docfold.model import WAREHOUSE_SCHEMAS
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
+#: Delimited text in which every value reads back as it was: fields are quoted, so they may hold
+#: delimiters and line breaks, and NULL is a character that no valid text contains. A file is
+#: read by one task, as a line break need not end a row; loads write one file a task.
+TEXT_STORAGE = r"""USING csv OPTIONS (
+    sep ',', quote '"', escape '\\', charToEscapeQuoteEscaping '\\', quoteAll 'true', nullValue '\uffff',
+    multiLine 'true', lineSep '\n', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"""
+
 
 class MergeConflict(RuntimeError):
     """Several source rows match one target row; nothing was changed."""
@@ -43,11 +51,11 @@ def qualified(database: str, table: str) -> str:
 def provision(spark: SparkSession, database: str, location: str,
               schemas: dict[str, T.StructType] = WAREHOUSE_SCHEMAS, *,
               partition_by: tuple[str, ...] = (), bucket_by: dict[str, str] | None = None,
-              buckets: int | None = None) -> None:
+              buckets: int | None = None, storage: str = "USING parquet") -> None:
     """Drop ``database`` with all its tables if present, then create it empty.
 
-    Each table is created from its schema as a Parquet table under ``location``,
-    optionally partitioned, or bucketed and sorted by its key (``bucket_by`` maps a
+    Each table is created from its schema under ``location``, in the format that
+    ``storage`` names, optionally partitioned, or bucketed and sorted by its key (``bucket_by`` maps a
     table to its key column). A bucketed table is read already hash-partitioned by
     its key, so merges and anti joins on the key shuffle only the other side.
     """
@@ -60,7 +68,7 @@ def provision(spark: SparkSession, database: str, location: str,
         if key:
             n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             layout += f" CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n} BUCKETS"
-        spark.sql(f"CREATE TABLE {qualified(database, table)} ({cols}) USING parquet{layout}")
+        spark.sql(f"CREATE TABLE {qualified(database, table)} ({cols}) {storage}{layout}")
 
 
 def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
@@ -130,47 +138,66 @@ def table_location(spark: SparkSession, database: str, table: str) -> str:
 
 
 def is_versioned(spark: SparkSession, database: str, table: str) -> bool:
-    """Whether loads write a new version folder: unpartitioned Parquet tables only.
+    """Whether loads write a new version folder: all tables without partitions."""
+    return not partition_columns(spark, database, table)
 
-    Spark itself replaces the rows of other tables, in their own format and layout.
-    """
-    return (_table_details(spark, database, table).get("Provider", "").lower() == "parquet"
-            and not partition_columns(spark, database, table))
+
+def _content(schema: T.StructType) -> list[Column]:
+    """Aggregates that are equal for equal rows in any order: their number and a sum of hashes."""
+    return [F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*schema.fieldNames()).cast("decimal(20,0)")).alias("digest")]
 
 
 def write_table_version(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
     """Write ``rows`` (already in the table's schema) into a new version folder.
 
-    The table is not touched; ``point_table_at`` switches it over. Returns the folder.
+    The folder has the table's format, options and buckets. The table is not touched;
+    ``point_tables_at`` switches it over. Text does not carry types, so text files are read
+    back and compared with what was written. Returns the folder.
     """
     details = _table_details(spark, database, table)
-    current = details["Location"].rstrip("/")
-    parent, name = current.rsplit("/", 1)
-    base = name.split("__v", 1)[0]
-    tag = uuid.uuid4().hex[:12]
-    version = f"{parent}/{base}__v{tag}"
-    bucket_cols = _column_list(details.get("Bucket Columns"))
-    if bucket_cols:
-        # Bucketed files are written through a catalog entry of the same layout;
-        # the entry is dropped afterwards (the files stay, it is external). Rows
-        # hash-partitioned like the buckets give one file per bucket; for rows that
-        # already are (a merge joined on the key), Spark drops the repartition.
-        n = int(details["Num Buckets"])
-        stage = qualified(database, f"{base}__stage_{tag}")
-        (rows.repartition(n, *bucket_cols).write.format("parquet").option("path", version)
-         .bucketBy(n, *bucket_cols)
-         .sortBy(*_column_list(details.get("Sort Columns")) or bucket_cols)
-         .saveAsTable(stage))
+    parent, name = details["Location"].rstrip("/").rsplit("/", 1)
+    base, tag = name.split("__v", 1)[0], uuid.uuid4().hex[:12]
+    version, stage = f"{parent}/{base}__v{tag}", qualified(database, f"{base}__stage_{tag}")
+    if bucket_cols := _column_list(details.get("Bucket Columns")):
+        # One file per bucket; for rows that are dealt out like the buckets already (a merge
+        # joined on the key), Spark drops the repartition.
+        rows = rows.repartition(int(details["Num Buckets"]), *bucket_cols)
+    is_text = details["Provider"].lower() in ("csv", "json")
+    written = Observation()
+    if is_text:
+        rows = rows.observe(written, *_content(rows.schema))
+    # A catalog entry like the table, for the time of writing; its files stay when it goes.
+    spark.sql(f"CREATE TABLE {stage} LIKE {qualified(database, table)} LOCATION '{version}'")
+    try:
+        rows.write.insertInto(stage)
+        if is_text and spark.table(stage).agg(*_content(rows.schema)).first().asDict() != written.get:
+            raise ValueError(f"{table}: some values would not read back as they are")
+    finally:
         spark.sql(f"DROP TABLE {stage}")
-    else:
-        rows.write.mode("errorifexists").parquet(version)
     return version
 
 
-def point_table_at(spark: SparkSession, database: str, table: str, version: str) -> None:
-    """Make a written version folder the table's data (one catalog update)."""
-    spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(qualified(database, table))
+def point_tables_at(spark: SparkSession, database: str, versions: dict[str, str]) -> None:
+    """Make written version folders the data of their tables: one catalog update a table.
+
+    If one fails, the tables before it go back to the folders they had.
+    """
+    before = {table: table_location(spark, database, table) for table in versions}
+
+    def point(table: str, folder: str) -> None:
+        spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(qualified(database, table))
+
+    done = []
+    try:
+        for table, version in versions.items():
+            done.append(table)
+            point(table, version)
+    except Exception:
+        for table in done:
+            point(table, before[table])
+        raise
 
 
 def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
@@ -179,7 +206,7 @@ def replace_table_data(spark: SparkSession, rows: DataFrame, database: str, tabl
     The table points at the new folder only if the write succeeded.
     """
     version = write_table_version(spark, rows, database, table)
-    point_table_at(spark, database, table, version)
+    point_tables_at(spark, database, {table: version})
     return version
 
 
@@ -287,7 +314,7 @@ def prepare_upsert(spark: SparkSession, df: DataFrame, database: str, table: str
     inserted rows and target rows matched more than once. The table is untouched.
     """
     if not is_versioned(spark, database, table):
-        raise ValueError(f"{table}: only unpartitioned Parquet tables can be merged into")
+        raise ValueError(f"{table}: only unpartitioned tables can be merged into")
     schema = table_schema(spark, database, table)
     source = conform(df, schema)
     target = spark.table(qualified(database, table))
@@ -307,7 +334,7 @@ def upsert(spark: SparkSession, df: DataFrame, database: str, table: str, key: s
     prepared = prepare_upsert(spark, df, database, table, key)
     if prepared.conflicts:
         raise MergeConflict(f"{table}: a target row matches several source rows on {key}")
-    point_table_at(spark, database, table, prepared.version)
+    point_tables_at(spark, database, {table: prepared.version})
     return prepared.counts
 
 

@@ -13,13 +13,17 @@ on the key (``upsert``), or add only new keys (``append_new``).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold import model, runtime
+from docfold.operators import ranges
 from docfold.operators import warehouse as wh
 from docfold.operators.unnest import level_schema, split_documents
 from docfold.sources import tables as tbl
@@ -89,6 +93,14 @@ class IngestResult:
         return spark.createDataFrame(rows, "stage string, entity string, n_rows bigint")
 
 
+def _each(spark: SparkSession, tables: Iterable[str], load: Callable) -> dict:
+    """The result of ``load`` for every table. The loads run side by side, so that the last
+    tasks of one leave no executor idle."""
+    tables = list(tables)
+    with ThreadPoolExecutor(max(1, len(tables))) as threads:
+        return dict(zip(tables, threads.map(inheritable_thread_target(spark)(load), tables)))
+
+
 def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.RETAIL, *,
            mode: str = "overwrite", drop: str = "any",
            keys: dict[str, str] | None = None) -> IngestResult:
@@ -98,7 +110,7 @@ def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.
     each level's key; raises ``MergeConflict`` before any write when a target row
     matches several source rows).
     """
-    targets = {lv.name: wh.table_schema(spark, database, lv.name) for lv in hierarchy.levels}
+    targets = {lv.name: ranges.contents(spark, database, lv.name).schema for lv in hierarchy.levels}
     check_targets(docs, hierarchy, targets)
     doc_obs = Observation("documents_read")
     # Documents are counted in the pass over their own columns only: an observation
@@ -109,30 +121,30 @@ def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.
     result = IngestResult(database)
     keys = keys or {lv.name: lv.key for lv in hierarchy.levels}
     if mode == "overwrite":
-        # New versions of all tables are written before any table is switched to its own,
-        # so a load that fails leaves them as they were. Tables in other formats follow.
-        versions, others = {}, {}
+        # New versions of all tables are written before any table is switched to its own, so a
+        # load that fails leaves them as they were. Tables with partitions follow.
         observed = {e: Observation(f"split_{e}") for e in split}
-        for entity, rows in split.items():
-            rows = rows.observe(observed[entity], F.count(F.lit(1)).alias("n"))
-            if wh.is_versioned(spark, database, entity):
-                versions[entity] = wh.write_table_version(spark, wh.conform(rows, targets[entity]), database, entity)
-            else:
-                others[entity] = rows
-        for entity, version in versions.items():
-            wh.point_table_at(spark, database, entity, version)
-        for entity, rows in others.items():
-            wh.overwrite(spark, rows, database, entity)
+        rows = {e: r.observe(observed[e], F.count(F.lit(1)).alias("n")) for e, r in split.items()}
+        versioned = [e for e in rows if wh.is_versioned(spark, database, e)]
+        wh.point_tables_at(spark, database, _each(spark, versioned, lambda e: wh.write_table_version(
+            spark, wh.conform(rows[e], targets[e]), database, e)))
+        for entity in rows.keys() - versioned:
+            wh.overwrite(spark, rows[entity], database, entity)
         result.counts |= {("split", e): obs.get["n"] for e, obs in observed.items()}
+    elif mode == "upsert" and all(ranges.layout(spark, database, e) for e in split):
+        merges = list(_each(spark, split, lambda e: ranges.prepare_merge(spark, split[e], database, e)).values())
+        ranges.apply_merges(spark, database, merges)
+        result.counts |= {("inserted", m.table): m.counts.inserted for m in merges}
+        result.counts |= {("updated", m.table): m.counts.updated for m in merges}
     elif mode == "upsert":
         # Every table's merged version is written first; the tables are switched over
         # only if no table has a conflict, so the load is all or nothing.
-        prepared = {e: wh.prepare_upsert(spark, rows, database, e, keys[e]) for e, rows in split.items()}
+        prepared = _each(spark, split, lambda e: wh.prepare_upsert(spark, split[e], database, e, keys[e]))
         clashes = [e for e, p in prepared.items() if p.conflicts]
         if clashes:
             raise wh.MergeConflict(f"{', '.join(clashes)}: a target row matches several source rows")
+        wh.point_tables_at(spark, database, {e: p.version for e, p in prepared.items()})
         for entity, p in prepared.items():
-            wh.point_table_at(spark, database, entity, p.version)
             result.counts[("inserted", entity)] = p.counts.inserted
             result.counts[("updated", entity)] = p.counts.updated
     else:
@@ -146,7 +158,7 @@ def ingest(spark: SparkSession, docs: DataFrame, database: str, hierarchy=model.
 def warehouse_contents(spark: SparkSession, database: str,
                        schemas: dict[str, T.StructType] = model.WAREHOUSE_SCHEMAS) -> DataFrame:
     """All three tables stacked and tagged by entity."""
-    frames = {e: spark.table(wh.qualified(database, e)) for e in schemas}
+    frames = {e: ranges.contents(spark, database, e) for e in schemas}
     return wh.tagged_union(frames, schemas)
 
 
@@ -169,8 +181,17 @@ def new_warehouse(spark: SparkSession, purpose: str, *, bucketed: bool = False,
 
 def seed_warehouse(spark: SparkSession, database: str, current: dict[str, DataFrame]) -> None:
     """Load the warehouse's current rows (a snapshot) into ``database``'s tables."""
-    for entity, df in current.items():
-        wh.overwrite(spark, df, database, entity)
+    _each(spark, current, lambda e: wh.overwrite(spark, current[e], database, e))
+
+
+def merge_warehouse(spark: SparkSession, purpose: str, current: dict[str, DataFrame], *,
+                    range_width: int = 100_000) -> str:
+    """A new warehouse with the given rows, in tables that merges rewrite by ranges of their key."""
+    db = runtime.unique_name(f"wh_{purpose}")
+    ranges.provision(spark, db, runtime.run_folder(spark, f"warehouse-{purpose}"),
+                     {e: model.WAREHOUSE_SCHEMAS[e] for e in current}, {e: model.RETAIL.level(e).key for e in current}, range_width)
+    _each(spark, current, lambda e: ranges.append(spark, current[e], db, e))
+    return db
 
 
 def run_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,14 +201,22 @@ def run_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse_contents(spark, db)
 
 
+def run_ingest_into_text_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the received documents into tables of delimited text that hold the current rows."""
+    db = runtime.unique_name("wh_text")
+    wh.provision(spark, db, runtime.run_folder(spark, "warehouse-text"), storage=wh.TEXT_STORAGE)
+    seed_warehouse(spark, db, tbl.read_warehouse_snapshot(spark, tables_dir))
+    ingest(spark, tbl.read_documents_table(spark, tables_dir), db)
+    return warehouse_contents(spark, db)
+
+
 def run_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the received documents into the current warehouse tables by key.
 
     When a target row matches several source rows the merge is refused and the
     tables keep their current rows.
     """
-    db = new_warehouse(spark, "upsert", bucketed=True)
-    seed_warehouse(spark, db, tbl.read_warehouse_snapshot(spark, tables_dir))
+    db = merge_warehouse(spark, "upsert", tbl.read_warehouse_snapshot(spark, tables_dir))
     try:
         ingest(spark, tbl.read_documents_table(spark, tables_dir), db, mode="upsert")
     except wh.MergeConflict:
@@ -196,15 +225,14 @@ def run_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert_one(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    db = new_warehouse(spark, f"upsert_{entity}", bucketed=True)
     current = tbl.read_warehouse_snapshot(spark, tables_dir)
-    wh.overwrite(spark, current[entity], db, entity)
+    db = merge_warehouse(spark, f"upsert_{entity}", {entity: current[entity]})
     source = load_rows(tbl.read_documents_table(spark, tables_dir))[entity]
     try:
-        wh.upsert(spark, source, db, entity, model.RETAIL.level(entity).key)
+        ranges.apply_merges(spark, db, [ranges.prepare_merge(spark, source, db, entity)])
     except wh.MergeConflict:
         pass
-    return spark.table(wh.qualified(db, entity))
+    return ranges.contents(spark, db, entity)
 
 
 def run_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

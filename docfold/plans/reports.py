@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold.functions.columns import month_of, order_day, order_timestamp
-from docfold.operators.ranking import top_k
+from docfold.operators.ranking import share_scores, top_k
 from docfold.runtime import cut_lineage
 from docfold.sources import tables as tbl
 
@@ -113,6 +113,17 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame, items: DataF
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "first_order_day", "last_order_day")
 
 
+def customer_rfm_segments(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ordering customer: last order day, orders and revenue (rounded to cents), each scored
+    from 1 to 5 by the share of customers that have no more of it."""
+    per = order_facts(orders, items).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("day").alias("last_order_day"), F.count(F.lit(1)).alias("n_orders"),
+        F.round(F.sum("revenue"), 2).alias("revenue"))
+    # Both the scores and the result need the customers; the join behind them runs once.
+    per = cut_lineage(per.withColumn("__day", F.unix_date("last_order_day")))
+    return share_scores(per, {"recency": "__day", "frequency": "n_orders", "monetary": "revenue"}).drop("__day")
+
+
 def revenue_rollup_by_state_city(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue and orders per (state, city), per state, and in total."""
     place = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"),
@@ -314,6 +325,12 @@ def run_customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return customer_order_summary(w["customers"], w["orders"], w["order_items"])
 
 
+def run_customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every warehouse customer with an order."""
+    w = _wh(spark, tables_dir)
+    return customer_rfm_segments(w["orders"], w["order_items"])
+
+
 def run_revenue_rollup_by_state_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue rolled up from city to state to a grand total."""
     w = _wh(spark, tables_dir)
@@ -420,6 +437,16 @@ SELECT row_number() OVER (ORDER BY units DESC, product_id ASC NULLS FIRST)::INTE
 FROM p ORDER BY rank LIMIT 100
 """
 
+CUSTOMER_RFM_SEGMENTS_SQL = ORDER_MODEL_CTE_SQL + """,
+p AS (SELECT customer_id, max(day) AS last_order_day, count(*)::BIGINT AS n_orders, round(sum(revenue), 2) AS revenue
+      FROM f WHERE customer_id IS NOT NULL GROUP BY customer_id),
+n AS (SELECT *, count(*) OVER () AS n, count(*) OVER (ORDER BY last_order_day NULLS FIRST) AS r,
+             count(*) OVER (ORDER BY n_orders) AS q, count(*) OVER (ORDER BY revenue) AS m FROM p)
+SELECT customer_id, last_order_day, n_orders, revenue, ((5 * r + n - 1) // n)::INTEGER AS recency,
+       ((5 * q + n - 1) // n)::INTEGER AS frequency, ((5 * m + n - 1) // n)::INTEGER AS monetary
+FROM n
+"""
+
 CUSTOMER_ORDER_SUMMARY_SQL = ORDER_MODEL_CTE_SQL + """,
 pc AS (SELECT customer_id, count(*) AS n_orders, sum(n_lines) AS n_lines, sum(revenue) AS revenue,
               min(day) AS first_order_day, max(day) AS last_order_day

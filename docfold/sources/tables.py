@@ -13,11 +13,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_dumps(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The retailer's three dumps, keyed by entity, cast to the declared schemas."""
-    schemas = model.RETAIL.schemas
+def read_dumps(spark: SparkSession, folder: str, tables: dict[str, str] = model.DUMP_TABLES) -> dict[str, DataFrame]:
+    """The retailer's dumps, keyed by entity, cast to the declared schemas."""
+    schemas = model.AFTER_SALES.schemas
     out = {}
-    for entity, table in model.DUMP_TABLES.items():
+    for entity, table in tables.items():
         df = read_table(spark, folder, table)
         out[entity] = conform_columns(df, schemas[entity])
     return out

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("shop_customers", "shop_orders", "shop_order_items", "customer_docs", "export_lines",
-          "wh_customers", "wh_orders", "wh_order_items", "sender_batches", "sender_docs")
+          "wh_customers", "wh_orders", "wh_order_items", "sender_batches", "sender_docs",
+          "shop_payments", "shop_returns")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
