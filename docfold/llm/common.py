@@ -29,15 +29,20 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 
 
 #: The column that ``keyed`` adds.
-ROW_KEY = "row_key"
+ROW_KEY = "__row"
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number for each row in the column ``ROW_KEY``.
+def keyed(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with a number for each row in the column ``ROW_KEY``, in the order of their ids.
 
-    Joins on it find each row once, also where a doc_id is repeated or NULL.
+    Joins on it find each row once. Where every row has an id of its own, that is the number.
+    Only documents with repeated or NULL ids are stored once more, with numbers.
     """
-    return store(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+    number = F.col(id_col).cast("bigint")
+    shared = docs.groupBy(number.alias("id")).count().where("id IS NULL OR count > 1")
+    if shared.isEmpty():
+        return docs.withColumn(ROW_KEY, number)
+    return store(docs.orderBy(F.col(id_col).asc_nulls_last()).withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
 
 
 def utf8(text: Column | str) -> Column:

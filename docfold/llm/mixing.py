@@ -147,10 +147,10 @@ def _settle(queue: DataFrame, targets: DataFrame) -> DataFrame:
         "due", F.col("due") != F.coalesce("switch", F.lit(False)))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents the mix takes, with their own columns, as many rows as copies."""
-    docs = common.keyed(docs)
-    copies = _mix(docs, F.col(common.ROW_KEY), **options).where("copies > 0").select(
+    docs = common.keyed(docs, id_col)
+    copies = _mix(docs, F.col(common.ROW_KEY), id_col=id_col, **options).where("copies > 0").select(
         F.col("row").alias("taken"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     return docs.join(copies, docs[common.ROW_KEY] == copies["taken"]).select(
         *(docs[c] for c in docs.columns if c != common.ROW_KEY))

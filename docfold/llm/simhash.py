@@ -113,13 +113,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents without all but the first of each near-duplicate group, with their own
     columns. The first has the smallest doc_id, NULL last; of rows that share it one stays."""
-    docs = common.keyed(docs)
-    groups = near_duplicates(docs, id_col=common.ROW_KEY, **options).select(
-        F.col("doc_id").alias(common.ROW_KEY), "component_id")
-    ids = docs.select(common.ROW_KEY, F.col(id_col).alias("id"))
-    first = groups.join(ids, common.ROW_KEY).groupBy("component_id").agg(
-        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", common.ROW_KEY)).alias("first"))
-    return docs.join(first.select(f"first.{common.ROW_KEY}"), common.ROW_KEY, "left_semi").drop(common.ROW_KEY)
+    docs = common.keyed(docs, id_col)
+    groups = near_duplicates(docs, id_col=common.ROW_KEY, **options)
+    # Few rows go, so they are what is sent around. The first of a group has its smallest number.
+    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(common.ROW_KEY))
+    return docs.join(later, common.ROW_KEY, "left_anti").drop(common.ROW_KEY)
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

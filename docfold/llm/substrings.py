@@ -16,10 +16,12 @@ import re
 from collections.abc import Iterator
 from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from docfold.llm import common
 
@@ -107,23 +109,33 @@ def repeated_spans(docs: DataFrame, *, min_words: int = 25, id_col: str = "doc_i
         F.array_sort(F.collect_set("span")).alias("spans"))
 
 
+@F.pandas_udf(StringType())
+def without_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Texts without the characters in their spans, which are sorted by start and may overlap."""
+    def cut(text: str | None, spans: Iterator[tuple[int, int]]) -> str | None:
+        kept, at = [], 0
+        for start, end in spans:
+            kept.append(text[at:start])
+            at = max(at, end)
+        return "".join([*kept, text[at:]])
+
+    return pd.Series([None if t is None else cut(t, zip(s, e)) for t, s, e in zip(texts, starts, ends)], dtype=object)
+
+
 def drop_repeats(docs: DataFrame, *, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated run of sentences removed but for its first occurrence.
 
     All documents and columns stay; ``n_chars`` follows the text. A text that holds nothing
     of its own becomes empty; NULL stays NULL. Case and white space do not tell runs apart.
-    doc_id must be unique.
+    Every row is a document of its own, also if its doc_id is repeated or NULL (which comes last).
     """
-    spans = repeated_spans(docs, min_words=min_words, id_col=id_col, text_col=text_col)
-    joined = docs.join(spans, docs[id_col] == spans["of"], "left")
-    text = docs[text_col]
-    cut = F.aggregate(
-        "spans", F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
-        lambda a, s: F.struct(
-            F.concat(a["kept"], F.substring(text, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))).alias("kept"),
-            F.greatest(a["at"], s["end"]).alias("at")),
-        lambda a: F.concat(a["kept"], F.substring(text, a["at"] + 1, F.char_length(text))))
-    return common.with_text(joined, docs, F.when(F.col("spans").isNull(), text).otherwise(cut), text_col)
+    docs = common.keyed(docs, id_col)
+    spans = repeated_spans(docs, min_words=min_words, id_col=common.ROW_KEY, text_col=text_col)
+    spans = spans.select(F.col("of").alias("__of"), F.col("spans").alias("__spans"))
+    joined = docs.join(spans, docs[common.ROW_KEY] == spans["__of"], "left")
+    text, spans = docs[text_col], F.col("__spans")
+    left = without_spans(F.when(spans.isNotNull(), text), spans["start"], spans["end"])
+    return common.with_text(joined, docs, F.when(spans.isNull(), text).otherwise(left), text_col).drop(common.ROW_KEY)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

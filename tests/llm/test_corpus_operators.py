@@ -274,3 +274,72 @@ def test_held_out_rows_follow_the_checksum(spark):
     ids = spark.range(50)
     for rule, base, rest in ((language_model.held_out, 10, 0), (quality_model.held_out, 3, 1)):
         assert [r[0] for r in ids.where(rule(ids["id"])).collect()] == [i for i in range(50) if zlib.crc32(str(i).encode()) % base == rest]
+
+
+def plain_boilerplate(texts, hosts, limit=10, percent=1, short=5):
+    """Lines that too many documents of a host share, where near copies count as one."""
+    normal = lambda line: re.sub(r"\d+", "0", re.sub(r"[\x20\x09-\x0D]+", " ", line.lower())).strip(" ")
+    lines = [[(normal(x), len(x.split())) for x in (t or "").split("\n") if x.split()] for t in texts]
+    held = Counter((h, line) for h, some in zip(hosts, lines) for line in {x for x, _ in some})
+    allowed = {h: max(limit, n * percent / 100) for h, n in Counter(hosts).items()}
+    count = Counter()
+    for h, some in zip(hosts, lines):
+        often = [(held[h, x], w) for x, w in some if held[h, x] > allowed[h] and w >= short]
+        total = sum(w for _, w in some)
+        reached, typical = total - sum(w for _, w in often), 1
+        for n, w in sorted(often):
+            if 2 * reached < total:
+                reached, typical = reached + w, n
+        for line in {x for x, w in some if w >= short and held[h, x] > allowed[h]}:
+            count[h, line] += 1 / typical
+    frequent = {key for key, n in count.items() if n > allowed[key[0]] + 1e-6}
+    return ["\n".join(x for x in (t or "").split("\n") if (h, normal(x)) not in frequent) for t, h in zip(texts, hosts)]
+
+
+def test_near_copies_and_headings_stay_and_notices_go(spark):
+    notice = "Reprinted with the kind permission of the publisher, number 7"
+    lines = [prose(100 + k, 12) for k in range(14)]
+    copies = ["\n".join([*lines[:k], lines[k].replace("w", "v", 1), *lines[k + 1:]]) for k in range(12)]
+    different = [f"Introduction\n{prose(200 + k, 20)}\n{notice}{k}\n{prose(300 + k, 20)}\nThank you for reading." for k in range(12)]
+    texts, hosts = copies + different + [notice, None, ""], ["a"] * 12 + ["b"] * 12 + ["b", "b", None]
+    cleaned = by_id(line_rules.clean(documents(spark, texts, hosts)))
+    assert sorted(cleaned) == list(range(24))
+    want = plain_boilerplate(texts, hosts)
+    assert [cleaned[k]["text"] for k in range(24)] == want[:24]
+    assert want[:12] == copies and all(notice not in t and t.startswith("Intro") and t.endswith("reading.") for t in want[12:24])
+    # In a large host the limit is a share of its documents.
+    assert by_id(line_rules.clean(documents(spark, texts, hosts), max_percent=60))[13]["text"] == want[13]
+    assert by_id(line_rules.clean(documents(spark, texts, hosts), max_percent=95))[13]["text"] == texts[13]
+
+
+def test_rows_that_share_an_id_are_cut_by_themselves(spark):
+    passage, own = prose(400, 63), prose(401, 63)
+    rows = [(1, passage), (1, own), (1, f"{own} {passage}"), (None, passage), (None, prose(402, 30))]
+    docs = spark.createDataFrame([(i, t, "a", "own") for i, t in rows], DOCS).withColumnRenamed("fingerprint", "spans")
+    got = Counter((r["doc_id"], r["text"]) for r in substrings.drop_repeats(docs.coalesce(1)).collect())
+    assert got[None, ""] == 1 and got[None, rows[4][1]] == 1 and sum(got.values()) == 5
+    assert sum(len(t.split()) for _, t in got.elements()) == 156  # each passage is left once
+
+
+def test_long_text_with_many_repeats_is_cut_in_one_pass(spark):
+    some = [prose(500 + k, 27).replace(".", "") + "." for k in range(40)]
+    text = " ".join(f"{some[k % 40]} {prose(1000 + k, 26)}." for k in range(4000))
+    got = by_id(substrings.drop_repeats(documents(spark, [" ".join(some), text])))
+    assert not any(s in got[1]["text"] for s in some) and len(got[1]["text"].split()) == 4000 * 26
+
+
+def test_leaks_of_numbers_short_items_and_longer_names(spark):
+    items = ["Sort 12 7 30 5 81 44 9 63 and 2 18 77 21 then add 5 6 7 8 and 90 13 to it",
+             "What is the capital of Peru?",
+             "A girl from the village told Ann that the old bridge near the mill would be closed until spring because of the flood",
+             "Yes.", "The gardener of the old palace had promised that he would be ready in time and planted many rows of white roses "
+             "behind the long wall before the first of the guests arrived there for the feast"]
+    texts = [f"We ask: {items[0]} now.", f"A quiz. {items[1]} Lima.", items[2].replace("Ann", "Mary Ann"), "Yes. It is so.",
+             items[4].replace("white roses", "very fine white roses"), items[0].replace("12 7", "1 2").replace("81", "3"), prose(9, 300),
+             "What is the capital of France?"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    for limit in (1000, 0):
+        got = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(documents(spark, texts), bench, filter_limit=limit).collect()}
+        assert {(0, 0), (1, 1), (2, 2), (4, 4)} <= got <= {(0, 0), (1, 1), (2, 2), (4, 4), (5, 0)}
+    assert decontaminate.leaks(documents(spark, texts).limit(0), bench).count() == 0
+    assert decontaminate.leaks(documents(spark, texts), bench.limit(0)).count() == 0
