@@ -27,7 +27,7 @@ from docfold.llm import common
 #: A comment, an element whose content is no markup, a tag, text, or a stray sign.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|math|select|object|video|audio|canvas)\b"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select|object|video|audio|canvas)\b"
     r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>"
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
@@ -46,7 +46,8 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"tbody"}, {"table"})}
 P_SCOPE = frozenset(("table", "td", "th", "button", "caption"))
 
-#: Elements, roles and words in a class or id that mark parts which are not the article.
+#: Elements, roles and names in a class or id that mark parts which are not the article. A name marks
+#: one only if all of its words do or say nothing: "ad-box" does, "ad-hoc" and "has-sidebar" do not.
 NOISE_TAGS = frozenset("nav footer aside form button dialog menu search fieldset label".split())
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 NOISE_WORDS = frozenset(
@@ -54,7 +55,10 @@ NOISE_WORDS = frozenset(
     "navigation breadcrumb breadcrumbs pagination pager footer header masthead cookie cookies consent gdpr notice popup modal "
     "overlay newsletter subscribe subscription signup login share sharing social related recommended recommendations toolbar "
     "widget widgets skip search".split())
-COMMENT_WORDS = frozenset("comment comments disqus respond replies discussion".split())
+COMMENT_WORDS = frozenset("comment comments disqus respond replies".split())
+PLAIN_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content div form global group icons inner left link links list "
+    "main page panel posts primary right secondary section site slot small stories thread to top unit user wrap wrapper".split())
 
 
 class Page:
@@ -116,18 +120,29 @@ class Page:
         if more and "=" in more and tag not in ("article", "main"):
             for name, *values in NAMED.findall(more):
                 value = "".join(values)
-                words = {w.lower() for w in PART.findall(value)}
-                if words & COMMENT_WORDS:
-                    return 2
-                if name.lower() == "role" and value.lower() in NOISE_ROLES or name.lower() != "role" and words & NOISE_WORDS:
+                for words in (set(map(str.lower, PART.findall(part))) for part in value.split()):
+                    marks = words - PLAIN_WORDS
+                    if marks and marks <= COMMENT_WORDS:
+                        return 2
+                    if marks and name.lower() != "role" and marks <= NOISE_WORDS | COMMENT_WORDS:
+                        level = 1
+                if name.lower() == "role" and value.lower() in NOISE_ROLES:
                     level = 1
         return level
 
     def dropped(self) -> list[bool]:
         """For each element whether it is, or lies in, a part that is not the article."""
         holds = [tag in ("article", "main", "h1") for tag in self.tags]
+        plain, linked = [0] * len(self.tags), [tag == "a" for tag in self.tags]
+        for at in range(1, len(self.tags)):
+            linked[at] |= linked[self.parents[at]]
+        for at, text in self.pieces:
+            plain[at] += len(text.strip()) if text and not linked[at] else 0
         for at in range(len(self.tags) - 1, 0, -1):
             holds[self.parents[at]] |= holds[at]
+            plain[self.parents[at]] += plain[at]
+        # What holds most of the page's text is no side matter, whatever its name.
+        holds = [h or 2 * n > plain[0] for h, n in zip(holds, plain)]
         out = [False] * len(self.tags)
         for at in range(1, len(self.tags)):
             out[at] = out[self.parents[at]] or self.noise[at] == 2 or self.noise[at] == 1 and not holds[at]

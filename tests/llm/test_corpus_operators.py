@@ -168,6 +168,20 @@ def test_article_without_what_surrounds_it():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep" and html_text.main_text('<p class="x>open <b>text') == "open text"
 
 
+@pytest.mark.parametrize("wrapper", ["div class=has-sidebar", "form", 'div class="post comments-open"', "section", "article", "main"])
+@pytest.mark.parametrize("title", ["<h1>Bridges</h1>", "<h2 id=related-work>Bridges</h2>"])
+def test_names_do_not_cost_an_article_its_text(wrapper, title):
+    """Pages without an article element, or with names in it that sound like side matter."""
+    parts = ["The first bridge was made of wood, and it stood for a hundred years before the flood took it away.",
+             "An ad-hoc repair was tried.", "The discussion went on for years, with x + 1 votes against the plan, and many in favour of it.",
+             "In the end a bridge of stone was built, which can still be crossed on foot by anyone today."]
+    page = f"""<body><div id=nav><a href=1>Home</a> <a href=2>News</a></div><div class="cookie-notice">We use cookies.</div>
+      <{wrapper}>{title}<p>{parts[0]}</p><p class="ad-hoc">{parts[1]}</p><section id="discussion"><p>The discussion went on for years,
+      with <math><mi>x</mi> + <mn>1</mn></math> votes against the plan, and many in favour of it.</p></section><p>{parts[3]}</p></{wrapper.split()[0]}>
+      <div class="ad-box">Buy a boat now!</div><ul class="comment-list"><li>I like this bridge a lot.</ul><footer>Imprint</footer></body>"""
+    assert html_text.main_text(page) == "\n\n".join(["Bridges", *parts])
+
+
 def test_replies_find_what_they_quote(spark):
     mails = [(1, 0, "user", "How do I boil an egg? I have no pot."), (1, 1, "assistant", "> How do I boil\n> an egg?\n\nIn a kettle."),
              (1, 2, "user", "A new matter altogether."),
