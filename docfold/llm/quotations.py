@@ -24,8 +24,8 @@ from docfold.llm import common
 from docfold.llm.substrings import sentences
 
 QUOTE = re.compile(r"\s{0,3}((?:>\s?)+)")
-#: A line such as "On Monday, A wrote:" right above a quote.
-ATTRIBUTION = re.compile(r".{0,200}:\s*$")
+#: A line such as "On Monday, A wrote:" right above a quote, in four languages.
+ATTRIBUTION = re.compile(r".{0,200}\b(wrote|writes|schrieb|schreibt|a écrit|écrit|escribió|escribe)\b.{0,80}:\s*$", re.I)
 
 
 def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
@@ -50,24 +50,25 @@ def passage_hashes(text: str) -> set[int]:
     return {xxhash.xxh3_64_intdigest(words) - (1 << 63) for _, _, words in sentences(" ".join(text.split()))}
 
 
-PARSED = "conv_id bigint, turn bigint, role string, text string, own array<bigint>, quotes array<struct<level: int, passage: bigint>>"
+PARSED = "conv_id bigint, turn bigint, role string, text string, whole string, own array<bigint>, quotes array<struct<level: int, passage: bigint>>"
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Messages with their own text, its passages, and the passages they quote by level."""
+    """Messages with their own text, the ``whole`` one if they quote, and the passages of both kinds."""
     quotes = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, own, quoted = [], [], []
+            texts, whole, own, quoted = [], [], [], []
             for text in batch.column(3).to_pylist():
                 kept, found = split_quotes(text)
                 texts.append(kept)
+                whole.append(text if found else None)
                 own.append(sorted(passage_hashes(kept)))
                 quoted.append([{"level": level, "passage": p} for level, q in found for p in sorted(passage_hashes(q))])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(texts, pa.string()), pa.array(own, pa.list_(pa.int64())), pa.array(quoted, quotes)],
-                ["conv_id", "turn", "role", "text", "own", "quotes"])
+                [*batch.columns[:3], pa.array(texts, pa.string()), pa.array(whole, pa.string()), pa.array(own, pa.list_(pa.int64())), pa.array(quoted, quotes)],
+                ["conv_id", "turn", "role", "text", "whole", "own", "quotes"])
 
     return messages.select(
         F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), F.col("role").cast("string"),
@@ -109,12 +110,14 @@ def conversations(messages: DataFrame, *, template: str = "<|%s|>\n%s\n") -> Dat
     Returns conv_id, thread (turn of the thread's first message), turn, depth, reply_to
     (NULL if the message quotes none), role, text and formatted, the message in the chat
     ``template``. Equal rows are one message; rows that share conv_id and turn share their
-    place. A message without conv_id or turn is a thread of its own; a NULL text is empty
+    place. Lines that only look like a quote, as no earlier message says them, stay in the text of a
+    message that quotes nothing else. A message without conv_id or turn is a thread of its own; a NULL text is empty
     and a NULL role is written as unknown.
     """
     parsed = common.store(parse(messages), "messages")
     links = common.store(answered(parsed), "replies")
     placed = threads(links).join(links, ["conv_id", "turn"])
-    return parsed.join(placed, ["conv_id", "turn"], "left").select(
+    text = F.when(F.col("reply_to").isNull(), F.coalesce("whole", "text")).otherwise(F.col("text"))
+    return parsed.join(placed, ["conv_id", "turn"], "left").withColumn("text", text).select(
         "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", F.coalesce("depth", F.lit(0)).alias("depth"),
         "reply_to", "role", "text", F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("formatted"))

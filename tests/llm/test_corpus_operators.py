@@ -185,11 +185,13 @@ def test_names_do_not_cost_an_article_its_text(wrapper, title):
 def test_replies_find_what_they_quote(spark):
     mails = [(1, 0, "user", "How do I boil an egg? I have no pot."), (1, 1, "assistant", "> How do I boil\n> an egg?\n\nIn a kettle."),
              (1, 2, "user", "A new matter altogether."),
-             (1, 3, "user", "You wrote:\n> > How do I boil an egg?\n> In a kettle.\nThat is odd."), (2, 0, None, None), (None, None, "user", "> x")]
+             (1, 3, "user", "You wrote:\n> > How do I boil an egg?\n> In a kettle.\nThat is odd."), (2, 0, None, None), (None, None, "user", "> x"),
+             (3, 0, "user", "Try this:\n>>> print(1)"), (3, 1, "user", "My answer is no, and here is the reason:\n> Try this:\nIt fails.")]
     rows = quotations.conversations(spark.createDataFrame(mails, "conv_id bigint, turn bigint, role string, text string")).collect()
     got = {(r["conv_id"], r["turn"]): (r["thread"], r["depth"], r["reply_to"], r["text"]) for r in rows}
     assert got == {(1, 0): (0, 0, None, mails[0][3]), (1, 1): (0, 1, 0, "In a kettle."), (1, 2): (2, 0, None, mails[2][3]),
-                   (1, 3): (0, 2, 1, "That is odd."), (2, 0): (0, 0, None, ""), (None, None): (None, 0, None, "")}
+                   (1, 3): (0, 2, 1, "That is odd."), (2, 0): (0, 0, None, ""), (None, None): (None, 0, None, "> x"),
+                   (3, 0): (0, 0, None, "Try this:\n>>> print(1)"), (3, 1): (0, 1, 0, "My answer is no, and here is the reason:\nIt fails.")}
 
 
 def test_token_counts_match_the_exact_tokenizer(spark):
