@@ -83,6 +83,43 @@ def changed_documents(batches: DataFrame, docs: DataFrame) -> DataFrame:
             .where("differs").select("sender_id", "customer_id", change.alias("change")))
 
 
+#: Seconds of a time bucket in which orders meet versions: 30 days.
+BUCKET = 30 * 24 * 3600
+
+
+def _utc_time(text: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' in UTC, a date alone as midnight, anything else as NULL."""
+    whole = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
+    return F.try_to_timestamp(F.concat(whole, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+
+
+def orders_with_customer_version(batches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each order of the senders' documents with the customer row that was current at its time.
+
+    An order that no version fits has a row with NULLs. Versions are entered in every time bucket
+    that they touch, and an order looks in its own, so neither a customer with very many versions
+    nor one with very many orders makes all of one meet all of the other.
+    """
+    placed = docs.join(batches.select("batch_id", "sender_id"), "batch_id")
+    fields = F.arrays_zip(F.col("orders.order_id").alias("order_id"), F.col("orders.order_date").alias("order_date"))
+    orders = placed.select("sender_id", "customer_id", F.explode(fields).alias("o")).select(
+        "sender_id", "customer_id", "o.order_id", "o.order_date").where("order_id IS NOT NULL").distinct()
+    time = _utc_time(F.col("order_date"))
+    bucket = lambda t: F.floor(F.unix_timestamp(t) / BUCKET)
+    timed = orders.withColumn("time", time).withColumn("bucket", bucket(F.col("time")))
+    # A version that is still current reaches up to the last order.
+    last = timed.agg(F.max("bucket")).first()[0]
+    versions = customer_version_history(batches, docs).drop("n_batches")
+    until = F.least(F.coalesce(bucket(F.col("valid_to")), F.lit(last)), F.lit(last))
+    entered = versions.withColumn("from", bucket(F.col("valid_from"))).where(F.col("from") <= until).select(
+        *(F.col(c).alias(f"v_{c}") for c in versions.columns), F.explode(F.sequence("from", until)).alias("v_bucket"))
+    fits = ((timed["sender_id"] == entered["v_sender_id"]) & (timed["customer_id"] == entered["v_customer_id"])
+            & (timed["bucket"] == entered["v_bucket"]) & (entered["v_valid_from"] <= timed["time"])
+            & (entered["v_valid_to"].isNull() | (entered["v_valid_to"] > timed["time"])))
+    return timed.join(entered, fits, "left").select(
+        *orders.columns, *(F.col(f"v_{c}").alias(c) for c in versions.columns if c not in ("sender_id", "customer_id")))
+
+
 def _received(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return tuple(tbl.read_table(spark, tables_dir, t) for t in ("sender_batches", "sender_docs"))
 
@@ -97,6 +134,11 @@ def run_customer_version_history(spark: SparkSession, tables_dir: str) -> DataFr
     return customer_version_history(*_received(spark, tables_dir))
 
 
+def run_orders_with_customer_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sender's orders with the customer record of their time."""
+    return orders_with_customer_version(*_received(spark, tables_dir))
+
+
 def run_changed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that need sending again since each sender's last batch."""
     return changed_documents(*_received(spark, tables_dir))
@@ -129,6 +171,18 @@ SELECT runs.sender_id, c.customer_id, c.customer_fname, c.customer_lname, c.cust
 FROM runs LEFT JOIN b ON b.sender_id = runs.sender_id AND b.place = last + 1
 """
 
+ORDERS_WITH_CUSTOMER_VERSION_SQL = f"""
+WITH versions AS ({CUSTOMER_VERSION_HISTORY_SQL}),
+e AS (SELECT DISTINCT sender_id, customer_id, o.order_id, o.order_date
+      FROM (SELECT batch_id, customer_id, unnest(orders) AS o FROM sender_docs) JOIN sender_batches USING (batch_id)
+      WHERE o.order_id IS NOT NULL),
+t AS (SELECT *, coalesce(try_strptime(order_date, '%Y-%m-%d %H:%M:%S'), try_strptime(order_date, '%Y-%m-%d')) AS placed FROM e)
+SELECT t.sender_id, t.customer_id, order_id, order_date, customer_fname, customer_lname, customer_email, customer_password,
+       customer_street, customer_city, customer_state, customer_zipcode, valid_from, valid_to
+FROM t LEFT JOIN versions v ON v.sender_id = t.sender_id AND v.customer_id = t.customer_id
+     AND valid_from::TIMESTAMP <= placed AND (valid_to IS NULL OR valid_to::TIMESTAMP > placed)
+"""
+
 CHANGED_DOCUMENTS_SQL = """
 WITH b AS (SELECT *, row_number() OVER (PARTITION BY sender_id ORDER BY sent_at DESC, batch_id DESC) AS age
            FROM sender_batches),
