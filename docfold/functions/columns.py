@@ -64,6 +64,13 @@ def no_null_or_nan(schema: T.StructType, prefix: str | None = None) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+def one_zero(field: T.StructField) -> Column:
+    """The column of ``field`` with -0.0 written as 0.0: the two are equal, but their text is not."""
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return (F.col(field.name) + F.lit(0).cast(field.dataType)).alias(field.name)
+    return F.col(field.name)
+
+
 def size_or_null(c: Column) -> Column:
     """Element count of an array, NULL for a NULL array, whatever the ANSI setting."""
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.size(c))

@@ -47,3 +47,9 @@ def test_spend_of_an_order_without_a_date_counts_first(spark):
                                   "order_item_product_price float, order_item_quantity int, order_item_subtotal float")
     got = {r["order_id"]: r["cumulative_revenue"] for r in reports.running_customer_spend(orders, items).collect()}
     assert got == {1: 2.0, 2: 5.0}
+
+
+def test_both_zeros_are_one_value(spark):
+    rows = exports.record_rows(lines(spark, ['{"order_item_id":4,"order_item_subtotal":-0.0}', '{"order_item_id":4,"order_item_subtotal":0.0}',
+                                             '{"order_item_id":4,"order_item_subtotal":1.0}']))
+    assert rows.select("fingerprint").distinct().count() == 2
