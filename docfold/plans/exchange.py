@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold import model, runtime
+from docfold.operators import clustering
 from docfold.operators.unnest import document_rows
 from docfold.plans.consolidate import FLAT_TYPES
 from docfold.sources import json_files, parquet_files
@@ -44,3 +45,11 @@ def run_json_multiline_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The received documents after a round trip through multi-line JSON arrays."""
     docs = tbl.read_documents_table(spark, tables_dir)
     return json_array_round_trip(spark, docs, runtime.run_folder(spark, "json-arrays"))
+
+
+def run_cluster_exchange_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order items in exchange files clustered by order and product; what each file spans."""
+    columns = ["order_item_order_id", "order_item_product_id"]
+    folder = runtime.run_folder(spark, "clustered-items")
+    clustering.write_clustered(tbl.read_dumps(spark, tables_dir)["order_items"], folder, columns)
+    return clustering.file_spans(spark, folder, columns)
