@@ -1,12 +1,12 @@
-"""Score texts with an interpolated modified Kneser-Ney word-pair model of the corpus.
+"""Score texts with an interpolated modified Kneser-Ney n-gram model of the corpus.
 
-Counting: tasks count the word pairs they read, and the partial counts meet in shards by a
-hash of the pair, so frequent words spread over all shards. A shard writes its pairs as two
-sorted arrays (hash, count). What the model needs of each word (its own count, the number of
-different words before it, and the counts of what follows it) is summed in shards by word
-and stored the same way. The number of shards follows the size of the corpus.
+Counting: tasks count the runs of ``order`` words that they read, and the partial counts meet in
+shards by a hash of the run, so frequent words spread over all shards. A shard writes its runs as
+sorted arrays of hashes and counts. It then passes on what the model needs of the shorter runs:
+how often and after how many different words a run occurs, and how much follows it. These meet in
+shards of their own, down to single words. The number of shards follows the size of the corpus.
 
-Scoring: each worker maps the arrays into memory and looks up the pairs of its documents.
+Scoring: each worker maps the arrays into memory and looks up the runs of its documents.
 Only the pages that are searched are read, and the system can drop them at any time.
 
 The arrays are files in the session's shared folder, which must be mounted on the workers:
@@ -30,34 +30,46 @@ from docfold import runtime
 from docfold.llm import common
 from docfold.llm.words import WordTable
 
+#: Words that the model looks at together: each word and those just before it.
+ORDER = 3
 #: Two strings that are never words stand for the start and the end of a text. They are
 #: the first words of every table, so these are their row numbers too.
 START, END, MARKS = 0, 1, (b"", b"\n")
-#: Words are told apart by 48 bits of their hash, pairs by 64.
+#: Words are told apart by 48 bits of their hash, runs of words by 64.
 WORD_BYTES = 6
-#: Bytes of training text for one shard of pairs.
+#: Bytes of training text for one shard.
 SHARD_BYTES = 16 << 20
 #: Words that a task counts or scores at once.
 COUNT_WORDS, SCORE_WORDS = 3 << 20, 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-WORD_FIELDS = ("count", "before", "follow", "one", "two", "more")
+#: What is known of a run of words: its occurrences, the number of different words before it, the
+#: sum of what follows it, and the runs one word longer that count once, twice, and more often.
+#: Runs of full length only have their occurrences.
+FIELDS = ("count", "before", "follow", "one", "two", "more")
 PIECES = "shard int, words binary, values binary"
-#: The shard number of rows that carry totals over pairs.
-TOTALS = -1
-#: Tokens, different items, and items counted once to four times.
-SUMMARY_FIELDS = ["kind", "tokens", "types", "n1", "n2", "n3", "n4"]
-SUMMARY = "kind string, tokens bigint, types bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
+#: Per length of a run: tokens, different runs, and runs that count once to four times.
+SUMMARY_FIELDS = ["length", "tokens", "types", "n1", "n2", "n3", "n4"]
+SUMMARY = "length int, tokens bigint, types bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first * MIX + second) * MIX
+def extended(hashes: np.ndarray | np.uint64, words: np.ndarray) -> np.ndarray:
+    """The hashes of runs, each with one more word at its end. An empty run has zero."""
+    mixed = (hashes * MIX + words) * MIX
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def shard_of(hashes: np.ndarray, shards: int, bits: int = 64) -> np.ndarray:
+def run_hash(words: np.ndarray) -> np.ndarray:
+    """The hash of each column of ``words``, which has a row for each place in the run."""
+    hashes = np.uint64(0)
+    for row in words:
+        hashes = extended(hashes, row)
+    return hashes
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards hold ranges of hashes, so a sorted array is cut where they end."""
-    return ((hashes >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def word_hash(word: bytes) -> int:
@@ -65,7 +77,7 @@ def word_hash(word: bytes) -> int:
 
 
 def _pack(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+    return np.ascontiguousarray(hashes, "<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -75,19 +87,20 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 class Block:
-    """Consecutive texts as one array of word numbers, each text closed by its end."""
+    """Consecutive texts as one array of word numbers. Each text is closed by its end, and has
+    enough starts before it that every word has a full run."""
 
-    def __init__(self, ids: list, texts: list[np.ndarray], table: WordTable):
+    def __init__(self, ids: list, texts: list[np.ndarray], table: WordTable, order: int):
         self.ids, self.table = ids, table
         self.sizes = np.array([len(t) for t in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.words = np.concatenate(texts)
-        self.before = np.empty_like(self.words)
-        self.before[1:] = self.words[:-1]
-        self.before[self.starts] = START
+        starts = np.full(order - 1, START, np.int32)
+        self.words = np.concatenate([part for text in texts for part in (starts, text)])
+        #: Where the words and ends lie among the starts.
+        self.at = np.arange(self.sizes.sum()) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), self.sizes)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Block]:
+def blocks(batches: Iterator[pa.RecordBatch], size: int, order: int) -> Iterator[Block]:
     """The texts of (id, text) batches in blocks of about ``size`` words; A-Z are lower-cased."""
     table, ids, texts, held = WordTable(word_hash, np.uint64), [], [], 0
     table.numbers(MARKS)
@@ -99,91 +112,98 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Block]:
             texts.append(table.numbers(words).astype(np.int32))
             held += len(words)
             if held >= size:
-                yield Block(ids, texts, table)
+                yield Block(ids, texts, table, order)
                 ids, texts, held = [], [], 0
                 if len(table) > table.limit:
                     table.clear()
                     table.numbers(MARKS)
     if ids:
-        yield Block(ids, texts, table)
+        yield Block(ids, texts, table, order)
+
+
+def _summed(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different runs in the order of their hashes, with the sums of their values (a row for each field)."""
+    hashes = run_hash(words)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
+    if len(starts):
+        values = np.stack([np.add.reduceat(row[order], starts) for row in values])
+    return hashes[starts], words[:, order[starts]], values
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted different keys and the column sums of their values."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(values[order], starts, axis=0)
+def _pieces(hashes: np.ndarray, words: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple]:
+    """Runs and their values as one row for each shard that has any."""
+    shard = shard_of(hashes, shards).astype(np.uint16 if shards < 1 << 16 else np.int64)
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1))
+    for s in np.flatnonzero(np.diff(ends)):
+        part = order[ends[s]:ends[s + 1]]
+        yield int(s), b"".join(_pack(row[part]) for row in words), values[:, part].astype("<i8").tobytes()
 
 
-def _count_pairs(shards: int):
+def _count_runs(order: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, COUNT_WORDS):
-            # Sorted by number, the pairs with one first word lie together, which packs best.
-            pairs, counts = np.unique(block.before.astype(np.int64) << 32 | block.words, return_counts=True)
-            first, second = block.table.rows[pairs >> 32], block.table.rows[pairs & 0xFFFFFFFF]
-            shard = shard_of(pair_hash(first, second), shards).astype(np.uint16 if shards < 1 << 16 else np.int64)
-            order = np.argsort(shard, kind="stable")
-            ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            for s in range(shards):
-                part = order[ends[s]:ends[s + 1]]
-                if len(part):
-                    row = (s, _pack(first[part]) + _pack(second[part]), counts[part].astype("<u4").tobytes())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.binary()))],
-                        ["shard", "words", "values"])
+        for block in blocks(batches, COUNT_WORDS, order):
+            places = [block.words[block.at - back] for back in range(order - 1, -1, -1)]
+            # Each run gets a number by its first words and its last. Sorted by these, the runs that
+            # start alike lie together, which packs best.
+            number = places[0]
+            for place in places[1:]:
+                _, first, number, counts = np.unique(number.astype(np.int64) << 32 | place, return_index=True,
+                                                     return_inverse=True, return_counts=True)
+            words = np.stack([block.table.rows[place[first]] for place in places])
+            for row in _pieces(run_hash(words), words, counts[None], shards):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.binary()))],
+                    ["shard", "words", "values"])
     return run
 
 
-def _write(folder: str, name: str, shard: int, array: np.ndarray) -> None:
+def _write(folder: str, name: str, array: np.ndarray) -> None:
     """Write one array of the model; a repeated task replaces the file with an equal one."""
-    path = f"{folder}/{name}-{shard}.npy"
-    part = f"{path}.{os.getpid()}-{os.urandom(4).hex()}"
+    part = f"{folder}/{name}.{os.getpid()}-{os.urandom(4).hex()}"
     with open(part, "wb") as out:
         np.save(out, array)
-    os.replace(part, path)
+    os.replace(part, f"{folder}/{name}.npy")
 
 
-def _store_pairs(folder: str, shards: int):
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        shard = int(frame["shard"].iloc[0])
-        pairs = np.concatenate([_unpack(b).reshape(2, -1) for b in frame["words"]], axis=1)
-        counts = np.concatenate([np.frombuffer(b, "<u4") for b in frame["values"]])
-        hashes = pair_hash(*pairs)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        counts = np.add.reduceat(counts[order].astype(np.int64), starts)
-        hashes, (first, second) = hashes[starts], pairs[:, order[starts]]
-        _write(folder, "pairs", shard, hashes)
-        _write(folder, "pair-counts", shard, counts.astype("<u4"))
-        one = np.ones_like(counts)
-        none = 0 * one
-        left = _sum_by(first, np.stack([none, none, counts, counts == 1, counts == 2, counts > 2], axis=1))
-        right = _sum_by(second, np.stack([counts, one, none, none, none, none], axis=1))
-        keys, values = _sum_by(np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]]))
-        ends = np.searchsorted(shard_of(keys, shards, 8 * WORD_BYTES), np.arange(shards + 1))
-        rows = [(s, _pack(keys[a:b]), values[a:b].T.astype("<u4").tobytes()) for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-        totals = np.array([counts.sum(), len(counts), *((counts == k).sum() for k in (1, 2, 3, 4))], "<i8")
-        return pd.DataFrame([*rows, (TOTALS, b"", totals.tobytes())], columns=["shard", "words", "values"])
-    return run
+def _store_runs(folder: str, length: int, order: int, shards: int):
+    """Store a shard's runs of ``length`` words, and pass on what they say of shorter ones.
 
+    Rows with a negative shard carry the totals over the runs of one length.
+    """
+    fields = FIELDS[:1] if length == order else FIELDS
 
-def _store_words(folder: str):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         shard = int(frame["shard"].iloc[0])
-        if shard == TOTALS:
-            totals = sum(np.frombuffer(b, "<i8") for b in frame["values"])
-            return pd.DataFrame([("pairs", *map(int, totals))], columns=SUMMARY_FIELDS)
-        keys, values = _sum_by(
-            np.concatenate([_unpack(b) for b in frame["words"]]),
-            np.concatenate([np.frombuffer(b, "<u4").reshape(len(WORD_FIELDS), -1) for b in frame["values"]], axis=1).T.astype(np.int64))
-        _write(folder, "words", shard, keys)
-        _write(folder, "word-counts", shard, values)
-        # The start of a text is no word: nothing comes before it.
-        before = values[:, 1]
-        levels = [int((before == k).sum()) for k in (1, 2, 3, 4)]
-        return pd.DataFrame([("words", int(values[:, 0].sum()), int((before > 0).sum()), *levels)], columns=SUMMARY_FIELDS)
+        if shard < 0:
+            rows = [(shard, b"", sum(np.frombuffer(b, "<i8") for b in frame["values"]).tobytes())]
+        else:
+            words = np.concatenate([_unpack(b).reshape(length, -1) for b in frame["words"]], axis=1)
+            values = np.concatenate([np.frombuffer(b, "<i8").reshape(len(fields), -1) for b in frame["values"]], axis=1)
+            hashes, words, values = _summed(words, values)
+            # Each field takes as many bytes as its greatest value needs.
+            stored = np.empty(len(hashes), [(f, np.min_scalar_type(int(v.max()))) for f, v in zip(fields, values)])
+            for field, row in zip(fields, values):
+                stored[field] = row
+            _write(folder, f"runs-{length}-{shard}", hashes)
+            _write(folder, f"facts-{length}-{shard}", stored)
+            # Shorter runs count by the different words before them. Only starts have none.
+            counts = values[0 if length == order else 1]
+            seen = np.flatnonzero(counts)
+            occurrences, counts, words = values[0, seen], counts[seen], words[:, seen]
+            totals = [occurrences.sum(), len(seen), *((counts == k).sum() for k in (1, 2, 3, 4))]
+            rows = [(-length, b"", np.array(totals, "<i8").tobytes())]
+            if length > 1:
+                one, none = np.ones_like(counts), np.zeros_like(counts)
+                before = np.stack([none, none, counts, counts == 1, counts == 2, counts > 2])
+                after = np.stack([occurrences, one, none, none, none, none])
+                rows += _pieces(*_summed(np.concatenate([words[:-1], words[1:]], axis=1),
+                                         np.concatenate([before, after], axis=1)), shards)
+        if length > 1:
+            return pd.DataFrame(rows, columns=["shard", "words", "values"])
+        return pd.DataFrame([(-s, *np.frombuffer(v, "<i8").tolist()) for s, _, v in rows], columns=SUMMARY_FIELDS)
     return run
 
 
@@ -197,11 +217,14 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array([0, *(min(max(d, 0.1), k) for k, d in zip((0.9, 1.9, 2.9), found))])
 
 
-def train(docs: DataFrame, *, text_col: str = "text") -> dict:
+def train(docs: DataFrame, *, text_col: str = "text", order: int = ORDER) -> dict:
     """Count the model on ``docs`` and return what ``score`` needs: the folder with its arrays,
-    numbers of shards, totals and discounts. NULL texts count as empty."""
+    the number of shards, and totals and discounts for each length of a run. NULL texts count as
+    empty. ``order`` is at least 2."""
+    if order < 2:
+        raise ValueError("a word needs at least one word before it")
     spark = docs.sparkSession
-    folder = urlsplit(runtime.run_folder(spark, "word-pairs"))
+    folder = urlsplit(runtime.run_folder(spark, "language-model"))
     if folder.scheme not in ("", "file"):
         raise ValueError(f"the model's arrays are mapped into memory and need a mounted folder, not {folder.scheme}://")
     folder = unquote(folder.path)
@@ -209,60 +232,63 @@ def train(docs: DataFrame, *, text_col: str = "text") -> dict:
     texts = docs.select(F.lit(0).alias("id"), common.utf8(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    pieces = texts.mapInArrow(_count_pairs(shards), PIECES)
-    by_word = pieces.groupBy("shard").applyInPandas(_store_pairs(folder, shards), PIECES)
-    found = by_word.groupBy("shard").applyInPandas(_store_words(folder), SUMMARY)
-    sums = {r["kind"]: r[1:] for r in found.groupBy("kind").agg(*(F.sum(c) for c in SUMMARY_FIELDS[1:])).collect()}
-    (n_tokens, pair_types, *pair_levels), (_, word_types, *word_levels) = (sums.get(k, (0,) * 6) for k in ("pairs", "words"))
-    return {"folder": folder, "shards": shards, "tokens": n_tokens, "pair_types": pair_types, "word_types": word_types,
-            "word_levels": [*word_levels[:2], word_types - sum(word_levels[:2])],
-            "pair_discounts": discounts(*pair_levels), "word_discounts": discounts(*word_levels)}
+    found = texts.mapInArrow(_count_runs(order, shards), PIECES)
+    for length in range(order, 0, -1):
+        found = found.groupBy("shard").applyInPandas(_store_runs(folder, length, order, shards), PIECES if length > 1 else SUMMARY)
+    sums = {r[0]: r[1:] for r in found.groupBy("length").agg(*(F.sum(c) for c in SUMMARY_FIELDS[1:])).collect()}
+    totals = [sums.get(length, (0,) * 6) for length in range(1, order + 1)]
+    return {"folder": folder, "shards": shards, "order": order, "tokens": totals[0][0], "types": [t[1] for t in totals],
+            "word_levels": [*totals[0][2:4], totals[0][1] - sum(totals[0][2:4])], "discounts": [discounts(*t[2:]) for t in totals]}
 
 
 class Model:
-    """Looks words and pairs up in the arrays of a trained model."""
+    """Looks runs of words up in the arrays of a trained model."""
 
     def __init__(self, trained: dict):
         self.trained = trained
 
-    def _find(self, name: str, keys: np.ndarray, bits: int, columns: tuple) -> np.ndarray:
-        """The stored values of ``keys``; zeros for unknown ones."""
+    def _find(self, length: int, hashes: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
+        """The stored ``fields`` of runs; zeros for unknown ones."""
         # In sorted order the searches go through the mapped pages from front to back.
-        order = np.argsort(keys)
-        keys = keys[order]
-        found = np.zeros((len(keys), *columns), np.int64)
+        keys, place = np.unique(hashes, return_inverse=True)
+        found = np.zeros((len(fields), len(keys)), np.int64)
         shards = self.trained["shards"]
-        ends = np.searchsorted(shard_of(keys, shards, bits), np.arange(shards + 1))
+        ends = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
         for shard in np.flatnonzero(np.diff(ends)):
-            path = f"{self.trained['folder']}/{{}}-{shard}.npy"
-            if not os.path.exists(path.format(f"{name}s")):  # nothing was counted in this range
+            path = f"{self.trained['folder']}/{{}}-{length}-{shard}.npy"
+            if not os.path.exists(path.format("facts")):  # nothing was counted in this range
                 continue
-            stored, values = (np.load(path.format(n), mmap_mode="r") for n in (f"{name}s", f"{name}-counts"))
-            a, b = ends[shard], ends[shard + 1]
-            at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
-            known = stored[at] == keys[a:b]
-            found[order[a:b][known]] = values[at[known]]
-        return found
+            stored, facts = (np.load(path.format(n), mmap_mode="r") for n in ("runs", "facts"))
+            part = keys[ends[shard]:ends[shard + 1]]
+            at = np.minimum(np.searchsorted(stored, part), len(stored) - 1)
+            known = np.flatnonzero(stored[at] == part)
+            rows = facts[at[known]]
+            for field, row in zip(fields, found):
+                row[ends[shard] + known] = rows[field]
+        return [row[place] for row in found]
 
     def log10(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each word's probability after the one before it, and its training count."""
+        """log10 of each word's probability after those before it, and its training count."""
         t = self.trained
-        used = np.flatnonzero(np.bincount(block.words, minlength=len(block.table)))
-        used = np.union1d(used, [START])
-        facts = np.zeros((len(block.table), len(WORD_FIELDS)), np.int64)
-        facts[used] = self._find("word", block.table.rows[used], 8 * WORD_BYTES, (len(WORD_FIELDS),))
-        d, e = t["pair_discounts"], t["word_discounts"]
+        words = block.table.rows[block.words]
+        hashes = extended(np.uint64(0), words)
+        occurrences, preceded, *after = self._find(1, hashes, FIELDS)
         # How many different words come before a word, with the discounted rest spread evenly
         # over the vocabulary and one unknown word.
-        types, preceded = max(t["pair_types"], 1), facts[:, 1]
-        rest = (np.array(t["word_levels"]) * e[1:]).sum() / types if t["pair_types"] else 1.0
-        low = (preceded - e[np.minimum(preceded, 3)]) / types + rest / (t["word_types"] + 1)
-        follow, spread = facts[:, 2], facts[:, 3:] @ d[1:]
-        hashes = pair_hash(block.table.rows[block.before], block.table.rows[block.words])
-        counts = self._find("pair", hashes, 64, ())
-        before, lower = follow[block.before], low[block.words]
-        high = (counts - d[np.minimum(counts, 3)] + spread[block.before] * lower) / np.maximum(before, 1)
-        return np.log10(np.where(before > 0, high, lower)), facts[block.words, 0]
+        pairs, d = max(t["types"][1], 1), t["discounts"][0]
+        rest = (np.array(t["word_levels"]) * d[1:]).sum() / pairs if t["types"][1] else 1.0
+        likely = (preceded - d[np.minimum(preceded, 3)]) / pairs + rest / (t["types"][0] + 1)
+        # Each longer run corrects the one without its first word. What is known of the words
+        # before a word was looked up at the place before it.
+        for length in range(2, t["order"] + 1):
+            d = t["discounts"][length - 1]
+            follow, *levels = (np.roll(row, 1) for row in after)
+            hashes = extended(np.roll(hashes, 1), words)
+            counts, *after = self._find(length, hashes, FIELDS[1:] if length < t["order"] else FIELDS[:1])
+            spread = sum(n * off for n, off in zip(levels, d[1:]))
+            longer = (counts - d[np.minimum(counts, 3)] + spread * likely) / np.maximum(follow, 1)
+            likely = np.where(follow > 0, longer, likely)
+        return np.log10(likely[block.at]), occurrences[block.at]
 
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -273,24 +299,24 @@ def score(docs: DataFrame, trained: dict, *, id_col: str = "doc_id", text_col: s
 
     Returns doc_id, n_tokens (words and the end), n_known (tokens seen in training),
     train_tokens, base_score (single words with 0.1 added to each count) and score (the
-    model). An empty or NULL text has its end as only token.
+    model). An empty or NULL text has its end as only token; a NULL id stays NULL.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, n, v = Model(trained), trained["tokens"], trained["word_types"]
-        for block in blocks(batches, SCORE_WORDS):
+        model, n, v = Model(trained), trained["tokens"], trained["types"][0]
+        for block in blocks(batches, SCORE_WORDS, trained["order"]):
             logs, counts = model.log10(block)
             base = np.log10((counts + 0.1) / (n + 0.1 * (v + 1)))
-            columns = (np.array(block.ids, np.int64), block.sizes, np.add.reduceat((counts > 0).astype(np.int64), block.starts),
+            columns = (pa.array(block.ids, pa.int64()), block.sizes, np.add.reduceat((counts > 0).astype(np.int64), block.starts),
                        np.full(len(block.ids), n), np.add.reduceat(base, block.starts), np.add.reduceat(logs, block.starts))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [
                 "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), common.utf8(text_col).alias("text")).mapInArrow(run, SCORES)
 
 
 def held_out(doc_id: Column) -> Column:
-    """A tenth of the documents, by their id, is never learnt from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0
+    """A tenth of the documents, by their id, is never learnt from. Those without an id are."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,32 +125,50 @@ def test_sentences_cover_the_text():
     assert "".join(text[a:b] for a, b, _ in parts) == text and len(parts) == 6
 
 
-def test_model_matches_plain_kneser_ney(spark):
-    texts = [*ODD_TEXTS[:6], *(prose(k, 120, 60) for k in range(30))]
-    trained = language_model.train(documents(spark, texts[:30]))
+def plain_discounts(counts):
+    n1, n2, n3, n4 = (sum(n == k for n in counts.values()) for k in (1, 2, 3, 4))
+    if not (n1 and n2 and n3):
+        return {0: 0, 1: .5, 2: .5, 3: .5}
+    y = n1 / (n1 + 2 * n2)
+    free = {1: 1 - 2 * y * n2 / n1, 2: 2 - 3 * y * n3 / n2, 3: 3 - 4 * y * n4 / n3}
+    return {0: 0} | {k: min(max(d, .1), k - .1) for k, d in free.items()}
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_model_matches_plain_kneser_ney(spark, order):
+    texts = [*ODD_TEXTS[:6], *(prose(k, 120, 12) for k in range(30))]
+    trained = language_model.train(documents(spark, texts[:30]), order=order)
     got = by_id(language_model.score(documents(spark, texts), trained))
-    split = lambda t: [w.decode() for w in (t or "").encode().lower().split()] + ["</s>"]
-    pairs = Counter(p for t in texts[:30] for p in zip(["<s>", *split(t)], split(t)))
-    follow, before, words = defaultdict(list), Counter(), Counter()
-    for (a, b), n in pairs.items():
-        follow[a].append(n)
-        before[b] += 1
-        words[b] += n
-    levels = lambda c: [sum(n == k for n in c.values()) for k in (1, 2, 3, 4)]
-    d, e = language_model.discounts(*levels(pairs)), language_model.discounts(*levels(before))
-    rest = sum(e[min(n, 3)] for n in before.values()) / len(pairs) / (len(before) + 1)
-    low = lambda w: (before[w] - e[min(before[w], 3)]) / len(pairs) + rest
-    def p(a, b):
-        n = pairs[a, b]
-        return ((n - d[min(n, 3)] + sum(d[min(k, 3)] for k in follow[a]) * low(b)) / sum(follow[a])) if a in follow else low(b)
+    split = lambda t: ["<s>"] * (order - 1) + [w.decode() for w in (t or "").encode().lower().split()] + ["</s>"]
+    runs = lambda t: [tuple(split(t)[k:k + order]) for k in range(len(split(t)) - order + 1)]
+    # Counts of full runs, and for shorter ones the number of different words before them.
+    counts = {order: Counter(r for t in texts[:30] for r in runs(t))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(r[1:] for r in counts[k + 1])
+    off = {k: plain_discounts(c) for k, c in counts.items()}
+    follow = defaultdict(list)
+    for c in counts.values():
+        for r, n in c.items():
+            follow[r[:-1], len(r)].append(n)
+    def p(r):
+        k, n = len(r), counts[len(r)][r]
+        after = follow.get((r[:-1], k))
+        lower = p(r[1:]) if k > 1 else 1 / (len(counts[1]) + 1)
+        return (n - off[k][min(n, 3)] + sum(off[k][min(m, 3)] for m in after) * lower) / sum(after) if after else lower
+    words = Counter(r[-1] for t in texts[:30] for r in runs(t))
     total = sum(words.values())
     for i, t in enumerate(texts):
-        tokens = split(t)
+        tokens = split(t)[order - 1:]
         assert got[i]["n_tokens"] == len(tokens) and got[i]["n_known"] == sum(w in words for w in tokens)
-        assert got[i]["score"] == pytest.approx(sum(np.log10(p(a, b)) for a, b in zip(["<s>", *tokens], tokens)))
+        assert got[i]["score"] == pytest.approx(sum(np.log10(p(r)) for r in runs(t)))
         assert got[i]["base_score"] == pytest.approx(sum(np.log10((words[w] + .1) / (total + .1 * (len(words) + 1))) for w in tokens))
-    vocabulary = [*words, "never seen"]
-    assert sum(p("<s>", w) for w in vocabulary) == pytest.approx(1)
+    assert sum(p((*["<s>"] * (order - 1), w)) for w in [*words, "never seen"]) == pytest.approx(1)
+
+
+def test_model_scores_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (None, None)], "doc_id bigint, text string")
+    got = language_model.score(docs, language_model.train(docs)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in got) == [(0, 1), (0, 4), (1, 4)]
 
 
 def test_article_without_what_surrounds_it():
