@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ from docfold import runtime
 from docfold.llm import common
 from docfold.llm.words import WordTable
 
-#: Words that the model looks at together: each word and those just before it.
-ORDER = 3
+#: Words that the model looks at together: each word and those just before it. A longer run tells
+#: more, but nearly every run of three words is a new one, so the arrays and what is shuffled for
+#: them grow to more than twice those of pairs.
+ORDER = 2
 #: Two strings that are never words stand for the start and the end of a text. They are
 #: the first words of every table, so these are their row numbers too.
 START, END, MARKS = 0, 1, (b"", b"\n")
@@ -40,7 +43,7 @@ WORD_BYTES = 6
 #: Bytes of training text for one shard.
 SHARD_BYTES = 16 << 20
 #: Words that a task counts or scores at once.
-COUNT_WORDS, SCORE_WORDS = 3 << 20, 1 << 20
+COUNT_WORDS, SCORE_WORDS = 2 << 20, 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: What is known of a run of words: its occurrences, the number of different words before it, the
@@ -86,6 +89,32 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _pack_runs(words: np.ndarray) -> bytes:
+    """Runs, sorted by their words, in a few bytes each: a table of their words, and the steps
+    from one run's places in it to the next."""
+    table, places = np.unique(words, return_inverse=True)
+    places = places.reshape(words.shape).astype(np.min_scalar_type(len(table)))
+    steps = np.diff(places, axis=1, prepend=places.dtype.type(0))
+    return zstandard.compress(np.uint32(len(table)).tobytes() + _pack(table) + steps.tobytes(), 1)
+
+
+def _unpack_runs(packed: bytes, length: int) -> np.ndarray:
+    data = zstandard.decompress(packed)
+    size = int(np.frombuffer(data, np.uint32, 1)[0])
+    table, steps = data[4:4 + size * WORD_BYTES], data[4 + size * WORD_BYTES:]
+    steps = np.frombuffer(steps, np.min_scalar_type(size)).reshape(length, -1)
+    # Steps back are stored as what they are in unsigned numbers, and add up all the same.
+    return _unpack(table)[np.cumsum(steps, axis=1, dtype=steps.dtype)]
+
+
+def _pack_values(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype("<i8").tobytes(), 1)
+
+
+def _unpack_values(packed: bytes, fields: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<i8").reshape(fields, -1)
+
+
 class Block:
     """Consecutive texts as one array of word numbers. Each text is closed by its end, and has
     enough starts before it that every word has a full run."""
@@ -139,20 +168,21 @@ def _pieces(hashes: np.ndarray, words: np.ndarray, values: np.ndarray, shards: i
     ends = np.searchsorted(shard[order], np.arange(shards + 1))
     for s in np.flatnonzero(np.diff(ends)):
         part = order[ends[s]:ends[s + 1]]
-        yield int(s), b"".join(_pack(row[part]) for row in words), values[:, part].astype("<i8").tobytes()
+        yield int(s), _pack_runs(words[:, part]), _pack_values(values[:, part])
 
 
 def _count_runs(order: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, COUNT_WORDS, order):
-            places = [block.words[block.at - back] for back in range(order - 1, -1, -1)]
-            # Each run gets a number by its first words and its last. Sorted by these, the runs that
-            # start alike lie together, which packs best.
+            rows, ranks = np.unique(block.table.rows[:len(block.table)], return_inverse=True)
+            ranked = ranks[block.words]
+            places = [ranked[block.at - back] for back in range(order - 1, -1, -1)]
+            # Each run gets a number by its first words and its last, so the runs come sorted by their words.
             number = places[0]
             for place in places[1:]:
-                _, first, number, counts = np.unique(number.astype(np.int64) << 32 | place, return_index=True,
+                _, first, number, counts = np.unique(number << 32 | place, return_index=True,
                                                      return_inverse=True, return_counts=True)
-            words = np.stack([block.table.rows[place[first]] for place in places])
+            words = np.stack([rows[place[first]] for place in places])
             for row in _pieces(run_hash(words), words, counts[None], shards):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.binary()))],
@@ -168,24 +198,31 @@ def _write(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
+def fields_of(length: int, order: int) -> tuple[str, ...]:
+    """What the model keeps of runs of ``length`` words."""
+    return FIELDS if length == 1 else FIELDS[:1] if length == order else FIELDS[1:]
+
+
 def _store_runs(folder: str, length: int, order: int, shards: int):
     """Store a shard's runs of ``length`` words, and pass on what they say of shorter ones.
 
     Rows with a negative shard carry the totals over the runs of one length.
     """
     fields = FIELDS[:1] if length == order else FIELDS
+    kept = fields_of(length, order)
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         shard = int(frame["shard"].iloc[0])
         if shard < 0:
-            rows = [(shard, b"", sum(np.frombuffer(b, "<i8") for b in frame["values"]).tobytes())]
+            rows = [(shard, b"", _pack_values(sum(_unpack_values(b, 1) for b in frame["values"])))]
         else:
-            words = np.concatenate([_unpack(b).reshape(length, -1) for b in frame["words"]], axis=1)
-            values = np.concatenate([np.frombuffer(b, "<i8").reshape(len(fields), -1) for b in frame["values"]], axis=1)
+            words = np.concatenate([_unpack_runs(b, length) for b in frame["words"]], axis=1)
+            values = np.concatenate([_unpack_values(b, len(fields)) for b in frame["values"]], axis=1)
             hashes, words, values = _summed(words, values)
             # Each field takes as many bytes as its greatest value needs.
-            stored = np.empty(len(hashes), [(f, np.min_scalar_type(int(v.max()))) for f, v in zip(fields, values)])
-            for field, row in zip(fields, values):
+            facts = {f: v for f, v in zip(fields, values) if f in kept}
+            stored = np.empty(len(hashes), [(f, np.min_scalar_type(int(v.max()))) for f, v in facts.items()])
+            for field, row in facts.items():
                 stored[field] = row
             _write(folder, f"runs-{length}-{shard}", hashes)
             _write(folder, f"facts-{length}-{shard}", stored)
@@ -194,16 +231,18 @@ def _store_runs(folder: str, length: int, order: int, shards: int):
             seen = np.flatnonzero(counts)
             occurrences, counts, words = values[0, seen], counts[seen], words[:, seen]
             totals = [occurrences.sum(), len(seen), *((counts == k).sum() for k in (1, 2, 3, 4))]
-            rows = [(-length, b"", np.array(totals, "<i8").tobytes())]
+            rows = [(-length, b"", _pack_values(np.array(totals)))]
             if length > 1:
                 one, none = np.ones_like(counts), np.zeros_like(counts)
                 before = np.stack([none, none, counts, counts == 1, counts == 2, counts > 2])
                 after = np.stack([occurrences, one, none, none, none, none])
-                rows += _pieces(*_summed(np.concatenate([words[:-1], words[1:]], axis=1),
-                                         np.concatenate([before, after], axis=1)), shards)
+                hashes, words, values = _summed(np.concatenate([words[:-1], words[1:]], axis=1),
+                                                np.concatenate([before, after], axis=1))
+                order_of_words = np.lexsort(words[::-1])
+                rows += _pieces(hashes[order_of_words], words[:, order_of_words], values[:, order_of_words], shards)
         if length > 1:
             return pd.DataFrame(rows, columns=["shard", "words", "values"])
-        return pd.DataFrame([(-s, *np.frombuffer(v, "<i8").tolist()) for s, _, v in rows], columns=SUMMARY_FIELDS)
+        return pd.DataFrame([(-s, *_unpack_values(v, 1)[0].tolist()) for s, _, v in rows], columns=SUMMARY_FIELDS)
     return run
 
 
@@ -247,8 +286,9 @@ class Model:
     def __init__(self, trained: dict):
         self.trained = trained
 
-    def _find(self, length: int, hashes: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
-        """The stored ``fields`` of runs; zeros for unknown ones."""
+    def _find(self, length: int, hashes: np.ndarray) -> list[np.ndarray]:
+        """What is kept of runs of ``length`` words, field by field; zeros for unknown ones."""
+        fields = fields_of(length, self.trained["order"])
         # In sorted order the searches go through the mapped pages from front to back.
         keys, place = np.unique(hashes, return_inverse=True)
         found = np.zeros((len(fields), len(keys)), np.int64)
@@ -272,7 +312,7 @@ class Model:
         t = self.trained
         words = block.table.rows[block.words]
         hashes = extended(np.uint64(0), words)
-        occurrences, preceded, *after = self._find(1, hashes, FIELDS)
+        occurrences, preceded, *after = self._find(1, hashes)
         # How many different words come before a word, with the discounted rest spread evenly
         # over the vocabulary and one unknown word.
         pairs, d = max(t["types"][1], 1), t["discounts"][0]
@@ -284,7 +324,7 @@ class Model:
             d = t["discounts"][length - 1]
             follow, *levels = (np.roll(row, 1) for row in after)
             hashes = extended(np.roll(hashes, 1), words)
-            counts, *after = self._find(length, hashes, FIELDS[1:] if length < t["order"] else FIELDS[:1])
+            counts, *after = self._find(length, hashes)
             spread = sum(n * off for n, off in zip(levels, d[1:]))
             longer = (counts - d[np.minimum(counts, 3)] + spread * likely) / np.maximum(follow, 1)
             likely = np.where(follow > 0, longer, likely)
