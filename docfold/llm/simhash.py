@@ -85,7 +85,9 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = 2) -> DataFrame:
     right = postings.select("list", "held", F.col("node").alias("b"), F.col("fingerprint").alias("fb"))
     fa, fb = F.col("fa"), F.col("fb")
     tally = sum((_byte(fa, p) == _byte(fb, p)).cast("int") for p in range(BYTES))
-    return (left.join(right, ["list", "held"])
+    # A node has many postings, which Spark's size estimate leaves out: unhinted, it would
+    # take them for a small table and gather all of them to broadcast.
+    return (left.join(right.hint("merge"), ["list", "held"])
             .where((fa < fb) & (tally >= shared) & (F.bit_count(fa.bitwiseXOR(fb)) <= max_bits))
             .select("a", "b").distinct())
 

@@ -71,3 +71,10 @@ def test_merge_reads_the_bucketed_table_without_shuffling_it(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     scans = [p for p in plan.split("\n(") if p.split(")", 1)[1].strip().startswith("Scan parquet spark_catalog")]
     assert scans and all("Bucketed: true" in p for p in scans)
+
+
+def test_postings_of_fingerprints_are_never_broadcast(spark):
+    from docfold.llm import simhash
+    nodes = spark.range(100).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    plan = _formatted(simhash.fingerprint_links(nodes))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
