@@ -377,3 +377,12 @@ def test_leaks_of_numbers_short_items_and_longer_names(spark):
         assert {(0, 0), (1, 1), (2, 2), (4, 4)} <= got <= {(0, 0), (1, 1), (2, 2), (4, 4), (5, 0)}
     assert decontaminate.leaks(documents(spark, texts).limit(0), bench).count() == 0
     assert decontaminate.leaks(documents(spark, texts), bench.limit(0)).count() == 0
+
+
+def test_near_duplicates_gather_no_postings(spark):
+    """Groups are found where the driver may receive little: postings stay on the executors."""
+    nodes = spark.range(3000).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    near = nodes.unionByName(nodes.selectExpr("node + 3000 AS node", "fingerprint ^ 5 AS fingerprint"))
+    links = simhash.fingerprint_links(near)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(k, k + 3000) for k in range(3000)}
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
