@@ -33,14 +33,18 @@ def pack(columns, name: str) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns]).alias(name)
 
 
-def sorted_collect(element: Column, sort_key: Column, element_type: T.DataType | None = None) -> Column:
+def sorted_collect(element: Column, sort_key: Column, element_type: T.DataType | None = None, *,
+                   key_first: bool = False) -> Column:
     """Collect ``element`` values into an array ordered by ``sort_key`` (NULL first).
 
-    Ties on the key fall back to comparing the whole element. Elements holding maps
+    Ties on the key fall back to comparing the whole element; with ``key_first`` the key is
+    the element's first field, so that comparison alone gives the order. Elements holding maps
     are not orderable; they are sorted with a comparator on the key and then on the
     element's JSON text.
     """
     if element_type is None or not has_map(element_type):
+        if key_first:
+            return F.sort_array(F.collect_list(element))
         tagged = F.collect_list(F.struct(sort_key.alias("k"), element.alias("v")))
         return F.transform(F.sort_array(tagged), lambda x: x["v"])
     tagged = F.collect_list(F.struct(sort_key.alias("k"), F.to_json(element).alias("t"), element.alias("v")))
@@ -85,9 +89,11 @@ def nest_tables(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL, *,
             below = nested(child)
             element = F.struct(*below.columns)
             element_type = below.select(element.alias("e")).schema["e"].dataType
-            arrays = (below.where(F.col(child.parent_key).isNotNull())
+            # Plain rows are shuffled, as arrays collected before the shuffle would take more room.
+            arrays = (below.where(F.col(child.parent_key).isNotNull()).repartition(F.col(child.parent_key))
                       .groupBy(F.col(child.parent_key).alias("__pk"))
-                      .agg(sorted_collect(element, F.col(child.key), element_type).alias("__arr")))
+                      .agg(sorted_collect(element, F.col(child.key), element_type,
+                                          key_first=below.columns[0] == child.key).alias("__arr")))
             # Every join is on the level's key, so its rows are shuffled once for all arrays.
             rows = rows.join(arrays, rows[level.key] == arrays["__pk"], "left").select(
                 *rows.columns, fill_childless(F.col("__arr"), element_type, childless).alias(child.array))
@@ -107,12 +113,18 @@ def nest_wide(wide: DataFrame, group_columns: list[str], element_columns: list[s
     element = F.struct(*[F.col(c) for c in element_columns])
     element_type = wide.select(element.alias("e")).schema["e"].dataType
     return (wide.groupBy(*group_columns)
-            .agg(sorted_collect(element, F.col(sort_key), element_type).alias(array_name)))
+            .agg(sorted_collect(element, F.col(sort_key), element_type,
+                                key_first=element_columns[0] == sort_key).alias(array_name)))
 
 
 def nest_items(wide: DataFrame, hierarchy: Hierarchy = RETAIL) -> DataFrame:
-    """Wide customer-order-item rows to one row per customer and order row."""
+    """Wide customer-order-item rows to one row per customer and order row.
+
+    The rows of a customer row are brought together, so ``nest_orders`` need not move them again.
+    """
     cust, order, item = hierarchy.levels
+    if hashable := [c for c in cust.columns if not has_map(wide.schema[c].dataType)]:
+        wide = wide.repartition(*hashable)
     return nest_wide(wide, [*cust.columns, *order.columns], list(item.columns),
                      item.array, item.key)
 

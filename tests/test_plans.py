@@ -78,3 +78,26 @@ def test_postings_of_fingerprints_are_never_broadcast(spark):
     nodes = spark.range(100).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
     plan = _formatted(simhash.fingerprint_links(nodes))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_nesting_wide_rows_takes_one_shuffle(spark):
+    from docfold.operators.nest import nest_items, nest_orders
+    columns = ", ".join(f"CAST(id AS {f.dataType.simpleString()}) AS {f.name}" for s in RETAIL.schemas.values() for f in s.fields)
+    docs = nest_orders(nest_items(spark.range(9).selectExpr(*columns.split(", "))))
+    assert docs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def _arrays_shuffled(df) -> bool:
+    """Whether arrays are collected before a shuffle, so that partly built ones travel."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    return any("Exchange" in above and "partial_collect_list" in below for above, below in zip(plan, plan[1:]))
+
+
+def _dumps(spark):
+    """Empty dumps: enough to plan with."""
+    return {name: spark.createDataFrame([], RETAIL.schemas[name]) for name in RETAIL.schemas}
+
+
+def test_nesting_shuffles_plain_rows(spark):
+    tables = {name: rows.repartition(3) for name, rows in _dumps(spark).items()}
+    assert not _arrays_shuffled(build_documents(tables))
