@@ -101,3 +101,9 @@ def _dumps(spark):
 def test_nesting_shuffles_plain_rows(spark):
     tables = {name: rows.repartition(3) for name, rows in _dumps(spark).items()}
     assert not _arrays_shuffled(build_documents(tables))
+
+
+def test_parts_shuffle_plain_rows(spark):
+    from docfold.plans.parts import build_parts
+    columns = {name: [f"CAST(id AS {f.dataType.simpleString()}) AS {f.name}" for f in s.fields] for name, s in RETAIL.schemas.items()}
+    assert not _arrays_shuffled(build_parts({name: spark.range(9).selectExpr(*c) for name, c in columns.items()}))
