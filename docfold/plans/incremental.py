@@ -68,7 +68,11 @@ def update_documents(spark: SparkSession, earlier: dict[str, DataFrame], later:
     with other values adds a document, and those with its key are rebuilt with it.
     """
     root = hierarchy.root
-    keys = runtime.cut_lineage(affected_keys(earlier, later, hierarchy))
+    # Stored as a file, the keys have a known size. Where they are few, they are sent to the documents.
+    folder = runtime.run_folder(spark, "affected-keys")
+    affected = affected_keys(earlier, later, hierarchy)
+    affected.write.parquet(folder)
+    keys = spark.read.schema(affected.schema).parquet(folder)
     known = {lv.name: earlier[lv.name].unionByName(later[lv.name]) for lv in hierarchy.levels}
     known[root.name] = known[root.name].join(keys, known[root.name][root.key] == keys["key"], "left_semi")
     docs = nest_tables(by_placement(known, hierarchy)[0], hierarchy)

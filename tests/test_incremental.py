@@ -47,3 +47,14 @@ def test_only_affected_documents_and_ranges_are_written_again(spark):
         (1, None, False), (12, 80, True), (25, 70, False), (38, None, True), (None, None, False)}
     again = incremental.update_documents(spark, earlier, make(), db)
     assert again.rebuilt == 0 and places() == after
+
+
+def test_few_affected_keys_are_sent_to_the_documents(spark):
+    """The rows are made up. Telling which documents were rebuilt must not shuffle all of them."""
+    make = lambda *ids: {e: spark.createDataFrame([(k, *[None] * 8) for k in ids] if e == "customers" else [], s)
+                         for e, s in RETAIL.schemas.items()}
+    db = incremental.create_documents(spark, make(1, 2))
+    rows = incremental.flat_documents(spark, db, incremental.update_documents(spark, make(1, 2), make(3), db))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {(r["customer_id"], r["rebuilt"]) for r in rows.collect()} == {(1, False), (2, False), (3, True)}
