@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 
 from docfold.llm.common import store
 
+#: The most links whose minima Spark may broadcast. It judges by the size of the files, and
+#: links to few nodes compress to almost nothing.
+BROADCAST_LINKS = 200_000
 
-def _toward_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
-    """Link the neighbours of each node ``a`` to the smallest node among them and ``a``."""
+
+def _toward_smallest(links: DataFrame, both_ways: bool, merge: bool = False) -> DataFrame:
+    """Link the neighbours of each node ``a`` to the smallest node among them and ``a``.
+
+    With ``merge`` nothing is broadcast.
+    """
     pairs = links
     if both_ways:
         pairs = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = pairs.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    met = pairs.join(least, "a")
+    met = pairs.join(least.hint("merge") if merge else least, "a")
     if both_ways:
         moved = met.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
@@ -46,4 +53,5 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
-        links = store(_toward_smallest(_toward_smallest(links, True), False), "links")
+        merge = state[0] > BROADCAST_LINKS
+        links = store(_toward_smallest(_toward_smallest(links, True, merge), False, merge), "links")

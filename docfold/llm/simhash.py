@@ -106,9 +106,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     # A repeated doc_id may carry several texts and so be the node of several fingerprints;
     # its rows are then one node.
     found = components(fingerprint_links(nodes, max_bits))
-    groups = nodes.join(found, "node", "left").select(
+    # All of these tables grow with the documents. They compress so well that Spark would take
+    # them for small and gather them to broadcast.
+    groups = nodes.join(found.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -17,6 +17,7 @@ import xxhash
 
 from docfold.llm import (decontaminate, html_text, language_model, line_rules, mixing, quality_model, quotations,
                          simhash, substrings, token_counts)
+from docfold.llm import components as linked
 from docfold.llm.components import components
 
 DOCS = "doc_id bigint, text string, source string, fingerprint string"
@@ -386,3 +387,15 @@ def test_near_duplicates_gather_no_postings(spark):
     links = simhash.fingerprint_links(near)
     assert {tuple(sorted(r)) for r in links.collect()} == {(k, k + 3000) for k in range(3000)}
     assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_broadcast_no_table_that_grows(spark, monkeypatch):
+    """Neither the documents nor the links between them are gathered on Spark's driver."""
+    texts = spark.range(60).selectExpr("id AS doc_id", "concat('one two three four ', id % 20) AS text")
+    plan = simhash.near_duplicates(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    monkeypatch.setattr(linked, "BROADCAST_LINKS", 0)
+    links = spark.range(1, 9).selectExpr("id AS a", "id - id % 4 AS b")
+    assert {tuple(r) for r in components(links).collect()} == {(1, 0), (2, 0), (3, 0), (5, 4), (6, 4), (7, 4)}
+    step = linked._toward_smallest(links, True, merge=True)
+    assert "BroadcastExchange" not in step._jdf.queryExecution().executedPlan().toString()
