@@ -65,3 +65,10 @@ def test_a_filter_on_either_column_reads_few_files(spark, tmp_path):
         assert sum(read) / len(read) < len(files) / 3
     clustering.write_clustered(spark.createDataFrame([], ITEMS), str(tmp_path / "empty"), columns)
     assert spark.read.parquet(str(tmp_path / "empty")).count() == 0
+
+
+def test_documents_are_packed_for_the_way(spark, tmp_path):
+    from docfold.sources import parquet_files
+    parquet_files.write_documents(spark.range(9), str(tmp_path / "docs"))
+    assert list((tmp_path / "docs").glob("*.zstd.parquet")) and not list((tmp_path / "docs").glob("*.snappy.parquet"))
+    assert parquet_files.read_documents(spark, str(tmp_path / "docs")).count() == 9
