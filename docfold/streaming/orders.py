@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from docfold import model
 from docfold.sources import export_lines as ex
-from docfold.streaming.common import EXPORT_LINE_SCHEMA, drain, file_stream, read_batches, write_batch
+from docfold.streaming.common import drain, export_stream, read_batches, write_batch
 
 #: How far apart an order and its item may be exported, and how late a file may land.
 WAIT, LATENESS = "12 hours", "1 hour"
@@ -35,7 +35,7 @@ def consolidate_landed(spark: SparkSession, landing: str, out: str, checkpoint:
     Files must land in the order of their export, give or take ``lateness``.
     """
     def lines() -> DataFrame:
-        return file_stream(spark, landing, EXPORT_LINE_SCHEMA, files_per_batch=files_per_batch)
+        return export_stream(spark, landing, files_per_batch)
 
     def started(df: DataFrame, name: str):
         def each_batch(batch: DataFrame, batch_id: int) -> None:
