@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from docfold import model
 from docfold.sources import export_lines as ex
-from docfold.streaming.common import drain, export_stream, read_batches, write_batch
+from docfold.streaming.common import drain, export_stream, read_batches, start, write_batch
 
 #: How far apart an order and its item may be exported, and how late a file may land.
 WAIT, LATENESS = "12 hours", "1 hour"
@@ -40,8 +40,7 @@ def consolidate_landed(spark: SparkSession, landing: str, out: str, checkpoint:
     def started(df: DataFrame, name: str):
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             write_batch(batch.distinct(), f"{out}/{name}", batch_id)
-        return (df.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{checkpoint}/{name}")
-                .trigger(availableNow=True).start())
+        return start(spark, df.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{checkpoint}/{name}"))
 
     orders = _timed_records(lines(), "orders", "order_time").where("order_id IS NOT NULL").withWatermark("order_time", lateness)
     items = _timed_records(lines(), "order_items", "item_time").where("order_item_order_id IS NOT NULL").withWatermark("item_time", lateness)
