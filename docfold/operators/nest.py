@@ -89,8 +89,11 @@ def nest_tables(tables: dict[str, DataFrame], hierarchy: Hierarchy = RETAIL, *,
             below = nested(child)
             element = F.struct(*below.columns)
             element_type = below.select(element.alias("e")).schema["e"].dataType
-            # Plain rows are shuffled, as arrays collected before the shuffle would take more room.
-            arrays = (below.where(F.col(child.parent_key).isNotNull()).repartition(F.col(child.parent_key))
+            # Plain rows are shuffled, as arrays collected before the shuffle would take more room. Each task
+            # sorts them, their arrays and their parents at once. Below the root, where nothing is written yet,
+            # the partitions have a fixed number, so that they are not merged into ones that spill.
+            number = [] if level == hierarchy.root else [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
+            arrays = (below.where(F.col(child.parent_key).isNotNull()).repartition(*number, F.col(child.parent_key))
                       .groupBy(F.col(child.parent_key).alias("__pk"))
                       .agg(sorted_collect(element, F.col(child.key), element_type,
                                           key_first=below.columns[0] == child.key).alias("__arr")))

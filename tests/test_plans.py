@@ -107,3 +107,9 @@ def test_parts_shuffle_plain_rows(spark):
     from docfold.plans.parts import build_parts
     columns = {name: [f"CAST(id AS {f.dataType.simpleString()}) AS {f.name}" for f in s.fields] for name, s in RETAIL.schemas.items()}
     assert not _arrays_shuffled(build_parts({name: spark.range(9).selectExpr(*c) for name, c in columns.items()}))
+
+
+def test_items_are_nested_in_partitions_that_are_not_merged(spark):
+    shuffles = [p.split("\n")[0] for p in _formatted(build_documents(_dumps(spark))).split("Arguments: hashpartitioning(")[1:]]
+    fixed = [s for s in shuffles if "REPARTITION_BY_NUM" in s]
+    assert len(fixed) == 1 and fixed[0].startswith("order_item_order_id")
